@@ -167,23 +167,20 @@ def overview_approx(df: DataFrame, columns: list[str] | None = None,
                     rsd: float = 0.01) -> DataFrame:
     """Totals and nulls exactly, distinct non-null values by HyperLogLog++.
 
-    One aggregate pass and no shuffle of values: each column's sketch is
-    merged across tasks, so the job stays cheap on tables too large for exact
-    distinct counting.  ``rsd`` is the target relative standard deviation.
+    The table is unpivoted inside each task to (feature, value) and grouped by
+    feature, so each group carries one sketch: partial sketches are merged
+    across tasks and no value is shuffled.  (One aggregation row holding a
+    sketch per column is far slower: its buffer grows with columns ×
+    registers.)  ``rsd`` is the target relative standard deviation.
     """
     columns = list(columns or df.columns)
-    structs = []
-    for i, name in enumerate(columns):
-        c = clean(df, name)
-        dt = _field(df, name)
-        if isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
-            c = F.to_json(c)
-        structs.append(F.struct(F.lit(name).alias("feature"), F.lit(i).alias("position"),
-                                F.count(F.lit(1)).alias("total"),
-                                F.count_if(c.isNull()).alias("n_null"),
-                                F.approx_count_distinct(c, rsd).alias("approx_distinct")))
-    return (df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
-            .orderBy("position").drop("position"))
+    order = {c: i for i, c in enumerate(columns)}
+    long = unpivot_values(df, columns)
+    out = long.groupBy("feature").agg(F.count(F.lit(1)).alias("total"),
+                                      F.count_if(F.col("value").isNull()).alias("n_null"),
+                                      F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    pos = F.create_map(*[F.lit(x) for kv in order.items() for x in kv])
+    return out.orderBy(pos[F.col("feature")]).select("feature", "total", "n_null", "approx_distinct")
 
 
 def column_value_profile(df: DataFrame, columns: list[str] | None = None,
