@@ -55,23 +55,18 @@ def correlation_with_label(df: DataFrame, columns: dict[str, Column], label: Col
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def cramers_v(df: DataFrame, target: Column, columns: dict[str, Column],
-              max_values: int = 100, null_label: str = "null") -> DataFrame:
-    """Bias-corrected Cramér's V of a target against each column (Yates on 2×2 tables)."""
-    t = F.coalesce(target.cast("string"), F.lit(null_label))
-    pairs = F.array(*[F.struct(F.lit(k).alias("feature"),
-                               F.coalesce(v.cast("string"), F.lit(null_label)).alias("value"))
-                      for k, v in columns.items()])
-    observed = (df.select(F.explode(pairs).alias("p"), t.alias("t"))
-                .groupBy(F.col("p.feature").alias("feature"), F.col("p.value").alias("value"), "t")
-                .agg(F.count(F.lit(1)).alias("o")))
+def cramers_v_long(long: DataFrame, max_values: int = 100) -> DataFrame:
+    """Bias-corrected Cramér's V per feature from a long (feature, value, t) table.
+
+    Contingency counts come from one ``groupBy``; margins and the densified
+    cell grid (at most ``max_values`` × classes per feature) are small.
+    """
+    observed = long.groupBy("feature", "value", "t").agg(F.count(F.lit(1)).alias("o"))
     rows = observed.groupBy("feature", "value").agg(F.sum("o").alias("row_sum"))
     cols = observed.groupBy("feature", "t").agg(F.sum("o").alias("col_sum"))
     sizes = (rows.groupBy("feature").agg(F.count(F.lit(1)).alias("r"), F.sum("row_sum").alias("n"))
              .join(cols.groupBy("feature").agg(F.count(F.lit(1)).alias("k")), "feature")
              .filter(F.col("r") <= max_values))
-    # Every (value, target) cell of a kept feature, zero cells included: at
-    # most max_values × classes per feature.
     cells = (rows.join(sizes, "feature").join(cols, "feature")
              .join(observed, ["feature", "value", "t"], "left")
              .withColumn("o", F.coalesce("o", F.lit(0)))
@@ -90,18 +85,24 @@ def cramers_v(df: DataFrame, target: Column, columns: dict[str, Column],
     return chi.select("feature", F.col("r").cast("bigint").alias("n_values"), v.alias("v"))
 
 
-def correlation_ratio(df: DataFrame, target: Column, columns: dict[str, Column]) -> DataFrame:
-    """η = between-group over total sum of squares per numeric column, with rows used.
+def cramers_v(df: DataFrame, target: Column, columns: dict[str, Column],
+              max_values: int = 100, null_label: str = "null") -> DataFrame:
+    """Bias-corrected Cramér's V of a target against each column (Yates on 2×2 tables)."""
+    t = F.coalesce(target.cast("string"), F.lit(null_label))
+    pairs = F.array(*[F.struct(F.lit(k).alias("feature"),
+                               F.coalesce(v.cast("string"), F.lit(null_label)).alias("value"))
+                      for k, v in columns.items()])
+    long = df.select(F.explode(pairs).alias("p"), t.alias("t")).select("p.feature", "p.value", "t")
+    return cramers_v_long(long, max_values)
+
+
+def correlation_ratio_long(long: DataFrame) -> DataFrame:
+    """η (between over total sum of squares) per feature from a long (feature, g, x) table.
 
     Per group only count, mean and population variance are aggregated; the
     total sum of squares is rebuilt from them (within + between), which is
     numerically stable and needs no second pass over the rows.
     """
-    g = target
-    long = (df.select(g.alias("g"), F.explode(F.array(*[
-        F.struct(F.lit(k).alias("feature"), v.cast("double").alias("x")) for k, v in columns.items()])).alias("p"))
-        .select("g", "p.feature", "p.x"))
-    all_rows = F.broadcast(df.agg(F.count(F.lit(1)).alias("_all")))
     per_group = (long.filter(F.col("g").isNotNull() & F.col("x").isNotNull())
                  .groupBy("feature", "g")
                  .agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("m"), F.var_pop("x").alias("v")))
@@ -113,8 +114,18 @@ def correlation_ratio(df: DataFrame, target: Column, columns: dict[str, Column])
                 F.sum(F.col("n") * F.col("v")).alias("within"), F.sum("n").alias("rows_used")))
     ratio = F.when(F.col("between") == 0, F.lit(0.0)).otherwise(
         F.try_divide(F.col("between"), F.col("between") + F.col("within")))
+    return out.select("feature", ratio.alias("ratio"), "rows_used")
+
+
+def correlation_ratio(df: DataFrame, target: Column, columns: dict[str, Column]) -> DataFrame:
+    """Correlation ratio of numeric columns against a categorical target, with rows used."""
+    long = (df.select(target.alias("g"), F.explode(F.array(*[
+        F.struct(F.lit(k).alias("feature"), v.cast("double").alias("x")) for k, v in columns.items()])).alias("p"))
+        .select("g", "p.feature", "p.x"))
+    all_rows = F.broadcast(df.agg(F.count(F.lit(1)).alias("_all")))
+    out = correlation_ratio_long(long)
     names = df.sparkSession.createDataFrame([(k,) for k in columns], "feature string")
     return (names.join(out, "feature", "left").crossJoin(all_rows)
-            .select("feature", F.coalesce(ratio, F.lit(0.0)).alias("ratio"),
+            .select("feature", F.coalesce("ratio", F.lit(0.0)).alias("ratio"),
                     F.coalesce("rows_used", F.lit(0)).cast("bigint").alias("rows_used"),
                     (100 * F.coalesce("rows_used", F.lit(0)) / F.col("_all")).alias("pct_rows")))

@@ -128,3 +128,27 @@ def churn_split(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stratified, repeatable 80/20 train/validation assignment of subscribers by churn label."""
     df = _subs(spark, sf_dir).select("user_id", "is_churned")
     return M.exact_split(df, KEY, 0.8, M.SEED, strata=TARGET)
+
+
+def quality_toxic_confusion(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Confusion table of two label columns (quality as truth, toxic as prediction) with margins
+    and recall- / precision-style shares."""
+    from sightline.operators.crosstab import margins
+
+    df = read_table(spark, sf_dir, "labels")
+    yt = F.coalesce(F.col("quality").cast("string"), F.lit("null"))
+    yp = F.coalesce(F.col("toxic").cast("string"), F.lit("null"))
+    m = margins(df, yt, yp)
+    return m.select(F.col("c1").alias("y_true"), F.col("c2").alias("y_pred"), "count",
+                    (F.col("count") / F.col("row_total")).alias("row_share"),
+                    (F.col("count") / F.col("col_total")).alias("col_share"))
+
+
+QUALITY_TOXIC_CONFUSION_SQL = """
+WITH b AS (SELECT coalesce(CAST(quality AS VARCHAR), 'null') AS t, coalesce(CAST(toxic AS VARCHAR), 'null') AS p FROM labels),
+c AS (SELECT coalesce(t, 'Total') AS y_true, coalesce(p, 'Total') AS y_pred, count(*) AS count FROM b GROUP BY CUBE (t, p))
+SELECT y_true, y_pred, count,
+       count * 1.0 / max(CASE WHEN y_pred = 'Total' THEN count END) OVER (PARTITION BY y_true) AS row_share,
+       count * 1.0 / max(CASE WHEN y_true = 'Total' THEN count END) OVER (PARTITION BY y_pred) AS col_share
+FROM c
+"""
