@@ -30,10 +30,11 @@ def margins(df: DataFrame, c1: Column, c2: Column, total_label: str = "Total") -
                      "count", "g1", "g2"))
     by_c1 = Window.partitionBy("c1")
     by_c2 = Window.partitionBy("c2")
+    grand = F.broadcast(base.agg(F.count(F.lit(1)).alias("grand")))
     return (cubed
             .withColumn("row_total", F.max(F.when(F.col("g2") == 1, F.col("count"))).over(by_c1))
             .withColumn("col_total", F.max(F.when(F.col("g1") == 1, F.col("count"))).over(by_c2))
-            .withColumn("grand", F.max(F.when((F.col("g1") == 1) & (F.col("g2") == 1), F.col("count"))).over(Window.partitionBy()))
+            .crossJoin(grand)
             .drop("g1", "g2"))
 
 

@@ -126,8 +126,9 @@ def histogram_given_edges(df: DataFrame, x: Column, edges: list[float]) -> DataF
 def kde_grid(df: DataFrame, x: Column, n_points: int = 100) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth on an even grid of n points.
 
-    Every task expands its own rows against the grid and partially sums
-    them, so only n_points partial sums per task are shuffled.
+    Rows are first reduced to (distinct value, rows); every task expands its
+    values against the grid and partially sums them, so only n_points partial
+    sums per task are shuffled.
     """
     vals = df.select(x.cast("double").alias("x")).filter(F.col("x").isNotNull())
     params = F.broadcast(vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
@@ -135,13 +136,17 @@ def kde_grid(df: DataFrame, x: Column, n_points: int = 100) -> DataFrame:
                          .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2)))
     step = (F.col("hi") - F.col("lo")) / (n_points - 1)
     norm = F.col("n") * F.col("h") * math.sqrt(2 * math.pi)
-    expanded = (vals.crossJoin(params)
-                .select("x", "lo", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))).alias("k"),
+    # Equal values contribute equally: weight each distinct value by its rows
+    # (partial aggregation keeps this shuffle at the number of distinct values).
+    weighted = vals.groupBy("x").agg(F.count(F.lit(1)).alias("w"))
+    expanded = (weighted.crossJoin(params)
+                .select("x", "w", "lo", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(n_points - 1))).alias("k"),
                         step.alias("step"), norm.alias("norm")))
     g = F.col("lo") + F.col("k") * F.col("step")
     return (expanded.groupBy("k")
             .agg(F.first(g).alias("g"),
-                 F.sum(F.exp(-0.5 * F.pow((g - F.col("x")) / F.col("h"), 2)) / F.col("norm")).alias("density"))
+                 F.sum(F.col("w") * F.exp(-0.5 * F.pow((g - F.col("x")) / F.col("h"), 2)) / F.col("norm"))
+                 .alias("density"))
             .select(F.col("k").cast("int").alias("k"), "g", "density")
             .orderBy("k"))
 
