@@ -64,3 +64,21 @@ def blank_to(c: Column, label: str) -> Column:
 def safe_div(a: Column, b: Column) -> Column:
     """a / b, NULL when b is NULL or 0."""
     return F.when(b != 0, a / b)
+
+
+def row_fingerprint(df: DataFrame, columns: list[str]) -> Column:
+    """128-bit fingerprint of a row's values, for distinct counts without shuffling whole rows.
+
+    Two xxhash64 chains with different leading salts; each value is preceded by
+    its NULL flag so that NULLs in different positions never hash alike, and
+    floating values are normalised (-0.0 → 0.0; every NaN hashes as one NaN)
+    so that the fingerprint equals exactly when Spark's grouping would.
+    Collision probability for n rows is about n² / 2^129.
+    """
+    parts = []
+    for c in columns:
+        v = F.col(c)
+        if is_float(df, c):
+            v = F.when(v == 0, F.lit(0.0).cast(df.schema[c].dataType)).otherwise(v)
+        parts += [v.isNull(), v]
+    return F.struct(F.xxhash64(F.lit(0x5EED1), *parts).alias("h1"), F.xxhash64(F.lit(0x5EED2), *parts).alias("h2"))

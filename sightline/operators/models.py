@@ -83,16 +83,20 @@ def cap_text_column(df: DataFrame, column: str, n: int = 10, others: str = "Othe
 
 
 def screen_predictors(df: DataFrame, predictors: list[str], max_null_share: float = 0.8) -> list[str]:
-    """Drop predictors that are mostly missing or constant (one bounded metadata row to the driver)."""
+    """Drop predictors that are mostly missing or constant (one bounded metadata row to the driver).
+
+    A column has more than one distinct non-null value exactly when its
+    minimum differs from its maximum, so one plain aggregate decides both.
+    """
     if not predictors:
         return []
     aggs = []
     for c in predictors:
         v = clean(df, c)
-        aggs += [F.count_if(v.isNull()).alias(f"n_{c}"), F.approx_count_distinct(v, 0.01).alias(f"d_{c}")]
+        aggs += [F.count_if(v.isNull()).alias(f"n_{c}"), (F.min(v) != F.max(v)).alias(f"d_{c}")]
     row = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs).first()
     rows = row["_rows"] or 1
-    return [c for c in predictors if row[f"n_{c}"] / rows <= max_null_share and row[f"d_{c}"] > 1]
+    return [c for c in predictors if row[f"n_{c}"] / rows <= max_null_share and bool(row[f"d_{c}"])]
 
 
 def feature_frame(df: DataFrame, target: Column, predictors: list[str], text_top: int = 10,
@@ -103,7 +107,9 @@ def feature_frame(df: DataFrame, target: Column, predictors: list[str], text_top
     out = df.select(target.alias("label"), *[clean(df, c).cast("double").alias(c) for c in nums], *texts, *carry)
     for c in texts:
         out = cap_text_column(out, c, text_top)
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep") for c in texts]
+    stages = []
+    if texts:
+        stages.append(StringIndexer(inputCols=texts, outputCols=[f"{c}__idx" for c in texts], handleInvalid="keep"))
     imputed = [f"{c}__imp" for c in nums]
     if nums:
         stages.append(Imputer(inputCols=nums, outputCols=imputed, strategy="mean"))
@@ -136,7 +142,11 @@ def gbt_importance(df: DataFrame, target: str, predictors: list[str], binary: bo
     est_cls = GBTClassifier if binary else GBTRegressor
     est = est_cls(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,
                   maxBins=64, checkpointInterval=_ckpt(spark))
-    model = Pipeline(stages=stages + [est]).fit(frame)
+    frame = frame.persist()
+    try:
+        model = Pipeline(stages=stages + [est]).fit(frame)
+    finally:
+        frame.unpersist()
     imp = model.stages[-1].featureImportances.toArray().tolist()
     total = sum(imp)
     rows = [(n, float(v / total) if total > 0 else 1.0 / len(names)) for n, v in zip(names, imp)]
@@ -155,10 +165,14 @@ def gbt_validation_auc(df: DataFrame, target: str, key: list[str], predictors: l
     frame, stages, _ = feature_frame(split, F.col(target).cast("double"), predictors, carry=("split",))
     est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,
                         maxBins=64, checkpointInterval=_ckpt(spark))
-    model = Pipeline(stages=stages + [est]).fit(frame.filter(F.col("split") == "train"))
-    scored = model.transform(frame.filter(F.col("split") == "valid")).select("label", "rawPrediction")
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
-                                        metricName="areaUnderROC", numBins=0).evaluate(scored)
+    frame = frame.persist()
+    try:
+        model = Pipeline(stages=stages + [est]).fit(frame.filter(F.col("split") == "train"))
+        scored = model.transform(frame.filter(F.col("split") == "valid")).select("label", "rawPrediction")
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                            metricName="areaUnderROC", numBins=0).evaluate(scored)
+    finally:
+        frame.unpersist()
     n = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     rows = [("n_train", float(n.get("train", 0))), ("n_valid", float(n.get("valid", 0))),
             ("auc", float(auc)), ("baseline_auc", 0.5)]
@@ -175,6 +189,7 @@ def gbt_regression_metrics(df: DataFrame, target: str, key: list[str], predictor
     frame, stages, _ = feature_frame(split, F.col("_y"), predictors, carry=("split",))
     est = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,
                        maxBins=64, checkpointInterval=_ckpt(spark))
+    frame = frame.persist()
     model = Pipeline(stages=stages + [est]).fit(frame.filter(F.col("split") == "train"))
     train_mean = F.broadcast(frame.filter(F.col("split") == "train").agg(F.avg("label").alias("_m")))
     pred = model.transform(frame).crossJoin(train_mean)

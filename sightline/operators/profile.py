@@ -14,14 +14,12 @@ Two building blocks carry every profile:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.functions.columns import (EMPTY_TEXTS, DATETIME_TYPES, NUMERIC_TYPES,
-                                         clean, role_of, safe_div)
+                                         clean, role_of, row_fingerprint, safe_div)
 
 
 def _field(df: DataFrame, name: str) -> T.DataType:
@@ -238,10 +236,13 @@ def bad_rate(df: DataFrame, column: str, label: str, bad_value=1) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
-    """rows, distinct whole rows (NULLs and NaNs equal) and duplicates of one table."""
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return grouped.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-                       F.count(F.lit(1)).alias("distinct_rows")).select(
+    """rows, distinct whole rows (NULLs and NaNs equal) and duplicates of one table.
+
+    Distinct rows are counted on 128-bit row fingerprints, so the shuffle
+    carries 16 bytes per row instead of whole rows.
+    """
+    fp = row_fingerprint(df, df.columns)
+    return df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(fp).alias("distinct_rows")).select(
         F.lit(name).alias("table_name"), "rows", "distinct_rows",
         (F.col("rows") - F.col("distinct_rows")).alias("duplicates"))
 
@@ -249,25 +250,27 @@ def duplicate_rows(df: DataFrame, name: str) -> DataFrame:
 def candidate_key(df: DataFrame, name: str) -> DataFrame:
     """Shortest leading run of columns as distinct as the whole rows.
 
-    Distinct prefixes are derived from each other: the distinct rows are
-    grouped by one column fewer at each step, so every shuffle works on
-    already de-duplicated data, and all prefix counts come out of one job.
+    Distinct counts treat NULLs (and NaNs) as equal values: every prefix is
+    counted by its 128-bit fingerprint, which is never NULL itself.  The whole-row count and
+    the first column come out of one job; only when the first column falls
+    short are all longer prefixes counted, together, in a second job.  The
+    prefix counts are monotone in k, so the first match is the answer.
     """
     cols = df.columns
-    level = df.groupBy(*cols).agg(F.lit(1).alias("_one")).drop("_one")
-    counts = [level.agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(len(cols)))]
-    for k in range(len(cols) - 1, 0, -1):
-        level = level.groupBy(*cols[:k]).agg(F.lit(1).alias("_one")).drop("_one")
-        counts.append(level.agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(k)))
-    allc = reduce(DataFrame.unionByName, counts)
-    full = allc.filter(F.col("k") == len(cols)).select(F.col("n").alias("n_rows_distinct"))
-    best = (allc.crossJoin(F.broadcast(full))
-            .filter(F.col("n") == F.col("n_rows_distinct"))
-            .agg(F.min("k").alias("prefix_len"), F.first("n_rows_distinct").alias("n_rows_distinct")))
-    names = F.array(*[F.lit(c) for c in cols])
-    return best.select(F.lit(name).alias("table_name"),
-                       F.slice(names, 1, F.col("prefix_len")).alias("key_columns"),
-                       F.col("prefix_len").cast("int").alias("prefix_len"), "n_rows_distinct")
+
+    def prefix(k: int) -> Column:
+        return row_fingerprint(df, cols[:k])
+
+    first = df.agg(F.count_distinct(prefix(len(cols))).alias("n"), F.count_distinct(prefix(1)).alias("k1")).first()
+    n, best = first["n"], len(cols)
+    if first["k1"] == n:
+        best = 1
+    elif len(cols) > 2:
+        rest = df.agg(*[F.count_distinct(prefix(k)).alias(f"k{k}") for k in range(2, len(cols))]).first()
+        best = next((k for k in range(2, len(cols)) if rest[f"k{k}"] == n), len(cols))
+    spark = df.sparkSession
+    return spark.createDataFrame([(name, cols[:best], best, n)],
+                                 "table_name string, key_columns array<string>, prefix_len int, n_rows_distinct bigint")
 
 
 # Text that looks like a calendar date, optionally followed by a time.
