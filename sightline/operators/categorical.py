@@ -147,6 +147,11 @@ def keep_frequent_groups(df: DataFrame, column: str, min_count: int) -> DataFram
     return df.join(sizes, df[column].eqNullSafe(sizes["_g"]), "left_semi")
 
 
+def threshold_first(df: DataFrame, score: str, threshold: float, position: str) -> DataFrame:
+    """Stable partition: rows scoring at least ``threshold`` first, original order kept within each part."""
+    return df.orderBy((F.col(score) >= threshold).desc(), F.col(position))
+
+
 COUNT_PERCENTILES = [0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99]
 
 

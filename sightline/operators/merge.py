@@ -36,6 +36,17 @@ def merge_tables(frames: dict[str, DataFrame], keys: list[str], how: str = "left
     return out
 
 
+def all_features(tables: dict[str, tuple[DataFrame, list[str]]], keys: list[str], how: str = "left",
+                 first: str | None = None) -> DataFrame:
+    """Merge every table whose declared key set equals ``keys`` (``first`` leads the merge)."""
+    chosen = {name: df for name, (df, k) in tables.items() if sorted(k) == sorted(keys)}
+    if not chosen:
+        raise ValueError(f"no table is keyed by {keys}")
+    if first in chosen:
+        chosen = {first: chosen[first], **{n: d for n, d in chosen.items() if n != first}}
+    return merge_tables(chosen, keys, how)
+
+
 def drop_sparse(df: DataFrame, keys: list[str], threshold: float = 0.9) -> DataFrame:
     """Drop non-key columns whose share of nulls (NaN included) exceeds the threshold.
 

@@ -95,6 +95,34 @@ def nice_histogram(df: DataFrame, x: Column, max_bins: int = 50, dense: bool = T
             .orderBy("bin"))
 
 
+def trim_by_range(df: DataFrame, x: Column, lo: float | None, hi: float | None,
+                  inclusive: str = "both") -> DataFrame:
+    """Rows whose value lies in [lo, hi] (inclusivity both / left / right / neither); a missing bound is open."""
+    v = x.cast("double")
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & ((v >= lo) if inclusive in ("both", "left") else (v > lo))
+    if hi is not None:
+        cond = cond & ((v <= hi) if inclusive in ("both", "right") else (v < hi))
+    return df.filter(cond)
+
+
+# Aggregates selectable for the values falling in each histogram bin.
+BIN_AGGREGATES = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "avg": F.avg}
+
+
+def binned_aggregate(df: DataFrame, x: Column, value: Column, how: str = "sum", max_bins: int = 50) -> DataFrame:
+    """Nice bins of x with an aggregate (count, sum, min, max or avg) of ``value`` per bin."""
+    vals = df.select(x.cast("double").alias("x"), value.alias("v")).filter(F.col("x").isNotNull())
+    params = F.broadcast(nice_bin_params(vals, "x", max_bins))
+    return (vals.crossJoin(params)
+            .groupBy(B.closed_bin(F.col("x"), F.col("start"), F.col("width"), F.col("nbins")).alias("bin"))
+            .agg(BIN_AGGREGATES[how]("v").alias(how), F.first("start").alias("start"), F.first("width").alias("width"))
+            .select("bin", _edge(F.col("start"), F.col("bin"), F.col("width")).alias("lo"),
+                    _edge(F.col("start"), F.col("bin") + 1, F.col("width")).alias("hi"), how)
+            .orderBy("bin"))
+
+
 def histogram_by_group(df: DataFrame, x: Column, group: Column, max_bins: int = 50) -> DataFrame:
     """Histograms of x per group on one shared nice bin width (non-empty cells only)."""
     vals = df.select(x.cast("double").alias("x"), group.alias("category")).filter(F.col("x").isNotNull())

@@ -30,88 +30,105 @@ def _is_text(dt: T.DataType) -> bool:
     return isinstance(dt, T.StringType)
 
 
-def column_counts(df: DataFrame, columns: list[str] | None = None,
-                  zero_text: bool = True) -> DataFrame:
-    """Per-column counts and ranges from one aggregate.
-
-    Output columns: feature, role, total, n_null, n_zero, n_negative, n_empty,
-    num_min, num_max, mean, std, var_pop, time_min, time_max, position.
-    ``zero_text`` counts the text '0' as a zero.
-    """
-    columns = list(columns or df.columns)
-    structs = []
-    for i, name in enumerate(columns):
-        dt = _field(df, name)
-        role = role_of(dt)
-        c = clean(df, name)
-        zero = F.lit(0).cast("bigint")
-        negative = F.lit(0).cast("bigint")
-        empty = F.lit(0).cast("bigint")
-        num_min = num_max = mean = std = var = F.lit(None).cast("double")
-        t_min = t_max = F.lit(None).cast("timestamp")
-        if isinstance(dt, NUMERIC_TYPES):
-            x = c.cast("double")
-            zero = F.count_if(x == 0)
-            negative = F.count_if(x < 0)
-            num_min, num_max = F.min(x), F.max(x)
-            mean, std, var = F.avg(x), F.stddev_samp(x), F.var_pop(x)
-        elif isinstance(dt, DATETIME_TYPES):
-            t_min, t_max = F.min(c).cast("timestamp"), F.max(c).cast("timestamp")
-        elif _is_text(dt):
-            if zero_text:
-                zero = F.count_if(c == "0")
-            empty = F.count_if(c.isin(*EMPTY_TEXTS))
-        structs.append(F.struct(
-            F.lit(name).alias("feature"),
-            F.lit(role).alias("role"),
-            F.lit(i).alias("position"),
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(c.isNull()).alias("n_null"),
-            zero.cast("bigint").alias("n_zero"),
-            negative.cast("bigint").alias("n_negative"),
-            empty.cast("bigint").alias("n_empty"),
-            num_min.alias("num_min"), num_max.alias("num_max"),
-            mean.alias("mean"), std.alias("std"), var.alias("var_pop"),
-            t_min.alias("time_min"), t_max.alias("time_max"),
-        ))
-    return df.agg(F.array(*structs).alias("s")).select(F.inline("s"))
-
-
-def _value_struct(df: DataFrame, name: str) -> Column:
-    """(feature, value as text, numeric sort key) of one column."""
+def _kind(dt: T.DataType) -> str:
+    if isinstance(dt, NUMERIC_TYPES):
+        return "numeric"
+    if isinstance(dt, T.DateType):
+        return "date"
+    if isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+        return "timestamp"
+    if isinstance(dt, T.StringType):
+        return "text"
+    return "other"
+
+
+def _value_struct(df: DataFrame, name: str, position: int) -> Column:
+    """(feature, position, kind, value as text, numeric sort key) of one column."""
     dt = _field(df, name)
     c = clean(df, name)
-    if isinstance(dt, NUMERIC_TYPES):
+    kind = _kind(dt)
+    if kind == "numeric":
         sort_num = c.cast("double")
-    elif isinstance(dt, T.DateType):
+    elif kind == "date":
         sort_num = F.unix_date(c).cast("double")
-    elif isinstance(dt, (T.TimestampType, T.TimestampNTZType)):
+    elif kind == "timestamp":
         sort_num = F.unix_micros(c.cast("timestamp")).cast("double")
     else:
         sort_num = F.lit(None).cast("double")
-    if isinstance(dt, (T.StringType,)):
+    if kind == "text":
         text = c
     elif isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
         text = F.to_json(c)
     else:
         text = c.cast("string")
-    return F.struct(F.lit(name).alias("feature"), text.alias("value"),
-                    sort_num.alias("sort_num"))
+    return F.struct(F.lit(name).alias("feature"), F.lit(position).alias("position"), F.lit(kind).alias("kind"),
+                    text.alias("value"), sort_num.alias("sort_num"))
 
 
 def unpivot_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Long form (feature, value, sort_num): one row per input row and column."""
+    """Long form (feature, position, kind, value, sort_num): one row per input row and column."""
     columns = list(columns or df.columns)
-    return df.select(F.inline(F.array(*[_value_struct(df, c) for c in columns])))
+    return df.select(F.inline(F.array(*[_value_struct(df, c, i) for i, c in enumerate(columns)])))
 
 
 def value_counts_long(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(feature, value, sort_num, count) for every column; NULL is a value."""
+    """(feature, position, kind, value, sort_num, count) for every column; NULL is a value."""
     long = unpivot_values(df, columns)
-    return (long.groupBy("feature", "value")
+    return (long.groupBy("feature", "position", "kind", "value")
             .agg(F.min("sort_num").alias("sort_num"), F.count(F.lit(1)).alias("count")))
 
 
+def column_counts(df: DataFrame, columns: list[str] | None = None,
+                  zero_text: bool = True) -> DataFrame:
+    """Per-column counts and ranges of a table (see :func:`counts_from_values`)."""
+    return counts_from_values(value_counts_long(df, columns), zero_text)
+
+
+def counts_from_values(vc: DataFrame, zero_text: bool = True) -> DataFrame:
+    """Per-column counts and ranges, derived from the long value counts.
+
+    Output columns: feature, role, position, total, n_null, n_zero,
+    n_negative, n_empty, num_min, num_max, mean, std, var_pop, time_min,
+    time_max.  The aggregate has the same few expressions whatever the number
+    of columns, and it reads the value-count shuffle that distinct counts and
+    modes use as well.  Variance is a second pass over the value counts
+    (Σ count·(x − mean)²), which is numerically stable.
+    """
+    x = F.col("sort_num")
+    n = F.col("count")
+    kind = F.col("kind")
+    num = kind == "numeric"
+    text = kind == "text"
+    is_zero = (num & (x == 0)) | ((text & (F.col("value") == "0")) if zero_text else F.lit(False))
+    first = (vc.groupBy("feature", "position", "kind")
+             .agg(F.sum(n).alias("total"),
+                  F.coalesce(F.sum(F.when(F.col("value").isNull(), n)), F.lit(0)).alias("n_null"),
+                  F.coalesce(F.sum(F.when(is_zero, n)), F.lit(0)).alias("n_zero"),
+                  F.coalesce(F.sum(F.when(num & (x < 0), n)), F.lit(0)).alias("n_negative"),
+                  F.coalesce(F.sum(F.when(text & F.col("value").isin(*EMPTY_TEXTS), n)), F.lit(0)).alias("n_empty"),
+                  F.min(x).alias("_min"), F.max(x).alias("_max"),
+                  F.sum(F.when(x.isNotNull(), n)).alias("_nx"), F.sum(x * n).alias("_sx")))
+    means = first.select("feature", (F.col("_sx") / F.col("_nx")).alias("_m"))
+    second = (vc.filter(num & x.isNotNull()).join(means, "feature")
+              .groupBy("feature").agg(F.sum(n * F.pow(x - F.col("_m"), 2)).alias("_ss")))
+    j = first.join(second, "feature", "left")
+    is_num = F.col("kind") == "numeric"
+    role = F.when(is_num, "numeric").when(F.col("kind").isin("date", "timestamp"), "datetime").otherwise("categorical")
+    as_time = (F.when(F.col("kind") == "date", F.timestamp_seconds(F.col("_min") * 86400))
+               .when(F.col("kind") == "timestamp", F.timestamp_micros(F.col("_min").cast("bigint"))))
+    as_time_max = (F.when(F.col("kind") == "date", F.timestamp_seconds(F.col("_max") * 86400))
+                   .when(F.col("kind") == "timestamp", F.timestamp_micros(F.col("_max").cast("bigint"))))
+    return j.select(
+        "feature", role.alias("role"), "position", F.col("total").cast("bigint").alias("total"),
+        F.col("n_null").cast("bigint").alias("n_null"), F.col("n_zero").cast("bigint").alias("n_zero"),
+        F.col("n_negative").cast("bigint").alias("n_negative"), F.col("n_empty").cast("bigint").alias("n_empty"),
+        F.when(is_num, F.col("_min")).alias("num_min"), F.when(is_num, F.col("_max")).alias("num_max"),
+        F.when(is_num, F.col("_sx") / F.col("_nx")).alias("mean"),
+        F.when(is_num & (F.col("_nx") > 1), F.sqrt(F.col("_ss") / (F.col("_nx") - 1))).alias("std"),
+        F.when(is_num & (F.col("_nx") > 0), F.col("_ss") / F.col("_nx")).alias("var_pop"),
+        as_time.alias("time_min"), as_time_max.alias("time_max"))
+
+
 def distinct_and_mode(counts: DataFrame) -> DataFrame:
     """Per feature: n_distinct (non-null), mode (NULL counted, ties smallest, NULL last)."""
     best = F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").isNull().alias("is_null"),

@@ -29,9 +29,9 @@ def enrich_subscribers(subscribers: DataFrame, prefixes: DataFrame, areas: DataF
 
 
 def write_enriched_subscribers(subscribers: DataFrame, prefixes: DataFrame, areas: DataFrame,
-                               path: str) -> DataFrame:
+                               path: str, mode: str = "errorifexists") -> DataFrame:
     """Write the enriched subscriber table to ``path`` and return it as read back."""
-    enrich_subscribers(subscribers, prefixes, areas).write.mode("overwrite").parquet(path)
+    enrich_subscribers(subscribers, prefixes, areas).write.mode(mode).parquet(path)
     return subscribers.sparkSession.read.parquet(path)
 
 

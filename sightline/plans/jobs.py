@@ -72,14 +72,15 @@ def daily_user_totals(actions: DataFrame) -> DataFrame:
                  F.coalesce(F.sum(F.when(paying, nan_free(F.col("amount")))), F.lit(0.0)).alias("paid_amount")))
 
 
-def write_duration_tables(actions: DataFrame, root: str, durations: dict[str, int] = DURATIONS) -> DataFrame:
+def write_duration_tables(actions: DataFrame, root: str, durations: dict[str, int] = DURATIONS,
+                          mode: str = "errorifexists") -> DataFrame:
     """Write one table folder per duration under ``root``; return all of them read back."""
     daily = daily_user_totals(actions)
     spark = actions.sparkSession
     frames = []
     for name, k in durations.items():
         table = MG.trailing_totals(daily, "user_id", "folder_date", ["actions", "paying_actions", "paid_amount"], {name: k})
-        table.write.mode("overwrite").parquet(f"{root}/{name}")
+        table.write.mode(mode).parquet(f"{root}/{name}")
         frames.append(spark.read.parquet(f"{root}/{name}"))
     out = frames[0]
     for f in frames[1:]:
@@ -107,9 +108,9 @@ GROUP BY ALL
 """
 
 
-def write_json_records(df: DataFrame, path: str) -> DataFrame:
+def write_json_records(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a table as JSON lines (one object per row) and read it back with the same schema."""
-    df.write.mode("overwrite").option("encoding", "UTF-8").json(path)
+    df.write.mode(mode).option("encoding", "UTF-8").json(path)
     return df.sparkSession.read.schema(df.schema).option("encoding", "UTF-8").json(path)
 
 

@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 
 from sightline.functions import bins as B
 from sightline.functions.columns import clean, role_of
-from sightline.operators.profile import column_counts, distinct_and_mode, value_counts_long
+from sightline.operators.profile import counts_from_values, distinct_and_mode, value_counts_long
 
 STORE_BINS = (10, 20)
 
 
-def profile_overview(df: DataFrame) -> DataFrame:
-    """Overview table of the store, computed from raw rows."""
-    counts = column_counts(df)
-    nd = distinct_and_mode(value_counts_long(df)).select("feature", "n_distinct")
+def profile_overview(df: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """Overview table of the store; ``values`` may pass precomputed long value counts of df."""
+    vc = values if values is not None else value_counts_long(df)
+    counts = counts_from_values(vc)
+    nd = distinct_and_mode(vc).select("feature", "n_distinct")
     return (counts.join(nd, "feature")
             .select("feature", F.col("total").alias("count"), F.col("n_distinct").alias("distinct"),
                     F.col("n_null").alias("missing_null"), F.col("n_zero").alias("missing_zero"),
@@ -66,15 +67,23 @@ def open_bins(df: DataFrame, columns: list[str], nbins_list=STORE_BINS) -> DataF
                     F.round(F.col("start") + F.col("bin") * F.col("width"), 10).alias("lo"), "count"))
 
 
-def write_profile_store(df: DataFrame, root: str, mode: str = "overwrite") -> DataFrame:
-    """Compute and write the three store tables; return the overview as read back."""
+def write_profile_store(df: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
+    """Compute and write the three store tables; return the overview as read back.
+
+    The long value counts are computed once and cached for the two tables
+    derived from them (overview and categorical value counts), so the input
+    is scanned twice in all: once for the value counts, once for the bins.
+    """
     root = root.rstrip("/")
-    overview = profile_overview(df)
-    overview.write.mode(mode).parquet(f"{root}/overview")
-    cats = categorical_columns(df)
-    if cats:
-        (value_counts_long(df, cats).select("feature", "value", "count")
-         .write.mode(mode).partitionBy("feature").parquet(f"{root}/value_counts"))
+    vc = value_counts_long(df).persist()
+    try:
+        profile_overview(df, vc).write.mode(mode).parquet(f"{root}/overview")
+        cats = categorical_columns(df)
+        if cats:
+            (vc.filter(F.col("feature").isin(*cats)).select("feature", "value", "count")
+             .write.mode(mode).partitionBy("feature").parquet(f"{root}/value_counts"))
+    finally:
+        vc.unpersist()
     open_bins(df, numeric_columns(df)).write.mode(mode).partitionBy("feature").parquet(f"{root}/bins")
     return df.sparkSession.read.parquet(f"{root}/overview")
 
@@ -140,5 +149,21 @@ class StoredSide:
                 .groupBy("feature", "nbins", b.alias("bucket")).agg(F.sum("count").alias("n")))
 
 
+def open_side(spark: SparkSession, source) -> "RawSide | StoredSide":
+    """A comparison side from a DataFrame, a stored profile folder, or a raw Parquet folder.
+
+    A folder holding an ``overview`` table is read as a stored profile;
+    any other folder is read as raw rows.
+    """
+    if isinstance(source, DataFrame):
+        return RawSide(source)
+    root = str(source).rstrip("/")
+    jvm = spark.sparkContext._jvm
+    probe = jvm.org.apache.hadoop.fs.Path(f"{root}/overview")
+    if probe.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(probe):
+        return StoredSide(spark, root)
+    return RawSide(spark.read.parquet(root))
+
+
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

@@ -51,3 +51,35 @@ def split_by_day(df: DataFrame, cut: str, day_col: str = "folder_date"):
     left = df.filter(F.col(day_col) <= F.lit(cut).cast("date"))
     right = df.filter(F.col(day_col) > F.lit(cut).cast("date"))
     return left, right
+
+
+def read_durations(spark: SparkSession, root: str, durations=("d01", "d07", "d30")) -> dict[str, DataFrame]:
+    """A family of trailing-duration tables stored as ``<root>/<duration>/`` folders, by name."""
+    return {d: spark.read.parquet(f"{root.rstrip('/')}/{d}") for d in durations}
+
+
+def preview(df: DataFrame, n: int, order_by: list[str] | None = None) -> DataFrame:
+    """First n rows; with ``order_by`` the choice is deterministic (a top-n, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
+def project(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """Keys plus selected columns (each once), so the scan reads only these."""
+    seen = []
+    for c in list(keys) + list(columns):
+        if c not in seen:
+            seen.append(c)
+    return df.select(*seen)
+
+
+def filter_rows(df: DataFrame, equals: dict | None = None, isin: dict | None = None,
+                between: dict | None = None) -> DataFrame:
+    """Conjunction of equality, membership and closed-range conditions (pushed into the scan)."""
+    cond = F.lit(True)
+    for c, v in (equals or {}).items():
+        cond = cond & (F.col(c) == F.lit(v))
+    for c, vs in (isin or {}).items():
+        cond = cond & F.col(c).isin(*vs)
+    for c, (lo, hi) in (between or {}).items():
+        cond = cond & F.col(c).between(F.lit(lo), F.lit(hi))
+    return df.filter(cond)

@@ -3,8 +3,9 @@
 Both jobs read the day folders as a file stream (one file per trigger, in
 arrival order), keep their state in the checkpoint folder, and publish the
 complete, small result table through ``foreachBatch``: every micro-batch
-overwrites the result with the aggregate so far, so a restart from the
-checkpoint neither loses nor double counts rows.  De-duplication state is
+writes the aggregate so far into its own batch folder and readers take the
+latest one, so a restart from the checkpoint neither loses nor double counts
+rows, and no earlier output is ever replaced.  De-duplication state is
 bounded by a watermark on the delivery day: copies of an action share its
 delivery day, so state for days older than the watermark can be dropped.
 """
@@ -49,17 +50,36 @@ def revenue_batch(df: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue")))
 
 
+def _batch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/batch={batch_id:012d}"
+
+
 def _publish(path: str):
+    """Write each micro-batch's complete result into its own batch folder.
+
+    A batch replayed after a restart carries the same id and replaces only the
+    folder it wrote itself; earlier batches are never touched.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(_batch_path(path, batch_id))
     return write
 
 
+def latest_result(spark: SparkSession, path: str) -> DataFrame:
+    """The complete result published by the most recent micro-batch."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = sorted(st.getPath().getName() for st in fs.listStatus(root)
+                     if st.isDirectory() and st.getPath().getName().startswith("batch="))
+    return spark.read.parquet(f"{path.rstrip('/')}/{batches[-1]}")
+
+
 def _run(spark: SparkSession, result: DataFrame, out_path: str, checkpoint: str, name: str) -> DataFrame:
     query = (result.writeStream.outputMode("complete").foreachBatch(_publish(out_path))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).queryName(name).start())
     query.awaitTermination()
-    return spark.read.parquet(out_path)
+    return latest_result(spark, out_path)
 
 
 def stream_daily_funnel(spark: SparkSession, root: str, schema, out_path: str, checkpoint: str,
