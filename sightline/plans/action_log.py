@@ -527,3 +527,61 @@ SELECT cate, n_high, n_medium, n_low, n_high + n_medium + n_low AS total,
        CASE WHEN n_high + n_medium + n_low = 0 THEN NULL ELSE n_low * 1.0 / (n_high + n_medium + n_low) END AS share_low
 FROM c
 """
+
+
+# ------------------------------------------------------------- added reports
+
+def weekly_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each signup-week cohort acting in each week of the log (weeks start on Monday, UTC).
+
+    Actions are first reduced to distinct (user, week) pairs with partial
+    aggregation, so a heavy account contributes one row per week before the
+    join with the profiles.
+    """
+    def week(c):
+        return F.to_date(F.date_trunc("week", c))
+
+    subs = read_table(spark, sf_dir, "subscribers").select("user_id", week(F.col("signup_ts")).alias("cohort_week"))
+    active = (_raw(spark, sf_dir).select("user_id", week(F.col("action_ts")).alias("active_week"))
+              .groupBy("user_id", "active_week").agg(F.lit(1).alias("_one")).drop("_one"))
+    sizes = subs.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
+    joined = active.join(subs, "user_id").filter(F.col("active_week") >= F.col("cohort_week"))
+    return (joined.groupBy("cohort_week", "active_week").agg(F.count(F.lit(1)).alias("active_users"))
+            .join(sizes, "cohort_week")
+            .select("cohort_week", "active_week",
+                    (F.date_diff("active_week", "cohort_week") / 7).cast("int").alias("weeks_since_signup"),
+                    "cohort_size", "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention")))
+
+
+WEEKLY_COHORT_RETENTION_SQL = """
+WITH s AS (SELECT user_id, CAST(date_trunc('week', signup_ts) AS DATE) AS cohort_week FROM subscribers),
+a AS (SELECT DISTINCT user_id, CAST(date_trunc('week', action_ts) AS DATE) AS active_week FROM app_actions),
+z AS (SELECT cohort_week, count(*) AS cohort_size FROM s GROUP BY 1),
+j AS (SELECT s.cohort_week, a.active_week, count(*) AS active_users FROM a JOIN s USING (user_id)
+      WHERE a.active_week >= s.cohort_week GROUP BY ALL)
+SELECT j.cohort_week, j.active_week, ((j.active_week - j.cohort_week) // 7)::INT AS weeks_since_signup, z.cohort_size,
+       j.active_users, j.active_users * 1.0 / z.cohort_size AS retention FROM j JOIN z USING (cohort_week)
+"""
+
+
+def session_by_phone_brand(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Session length described per phone brand (brand rule of the profile enrichment), one copy per action."""
+    from sightline.operators.enrich import phone_brand
+    df = _once(_raw(spark, sf_dir))
+    brand = F.coalesce(phone_brand(F.col("device_name")), F.lit("nan"))
+    out = N.group_summary(df, F.col("session_seconds"), brand, "brand")
+    return out.select("brand", "rows", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+
+
+SESSION_BY_PHONE_BRAND_SQL = """
+WITH d AS (SELECT DISTINCT ON (action_id) * FROM app_actions),
+b AS (SELECT coalesce(CASE WHEN device_name IS NULL OR device_name = 'Null' THEN NULL
+       WHEN contains(lower(trim(device_name)), 'ip') OR contains(lower(trim(device_name)), 'apple') THEN 'Apple'
+       WHEN contains(lower(trim(device_name)), ' ') THEN
+            upper(substr(split_part(lower(trim(device_name)), ' ', 1), 1, 1)) || substr(split_part(lower(trim(device_name)), ' ', 1), 2)
+       WHEN contains(lower(trim(device_name)), 'rm-1040') OR contains(lower(trim(device_name)), 'rm-1067') THEN 'Microsoft'
+       ELSE 'Unknown' END, 'nan') AS brand, session_seconds::DOUBLE AS x FROM d)
+SELECT brand, count(*) AS rows, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min,
+       quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
+FROM b GROUP BY brand
+"""

@@ -504,3 +504,32 @@ p AS (SELECT feature, variant, sum((e - a) * ln(e / a)) AS psi FROM s GROUP BY A
 SELECT feature, max(psi) FILTER (WHERE variant = 'kept') AS psi_kept, max(psi) FILTER (WHERE variant = 'dropped') AS psi_dropped
 FROM p GROUP BY feature
 """
+
+
+# Subscriber columns and how each is profiled in SQL: numeric, float (NaN as
+# NULL), datetime or categorical.
+SUBSCRIBER_COLUMN_KINDS = [
+    ("user_id", "numeric"), ("masked_phone", "categorical"), ("gender", "categorical"), ("age", "numeric"),
+    ("occupation_id", "numeric"), ("location_id", "numeric"), ("home_lat", "float"), ("home_lon", "float"),
+    ("signup_ts", "datetime"), ("platform", "categorical"), ("device_name", "categorical"),
+    ("monthly_spend", "float"), ("is_churned", "numeric"),
+]
+
+
+def _column_profile_sql(table: str, kinds) -> str:
+    parts = []
+    for c, kind in kinds:
+        x = _nan_free(c) if kind == "float" else c
+        role = "numeric" if kind in ("numeric", "float") else kind
+        num = f"min({x})::DOUBLE, max({x})::DOUBLE" if role == "numeric" else "NULL::DOUBLE, NULL::DOUBLE"
+        tim = f"min({x}), max({x})" if role == "datetime" else "NULL::TIMESTAMPTZ, NULL::TIMESTAMPTZ"
+        sample = (f"(SELECT list(v ORDER BY v) FROM (SELECT DISTINCT {c} AS v FROM {table} WHERE {c} IS NOT NULL "
+                  f"ORDER BY v LIMIT 10))" if role == "categorical" else "NULL::VARCHAR[]")
+        parts.append(f"SELECT '{c}' AS feature, '{role}' AS role, count(*) AS n_rows, count(DISTINCT {x}) AS n_distinct, "
+                     f"{num}, {tim}, {sample} AS sample_values, count(DISTINCT {x}) <= 1 AS is_constant FROM {table}")
+    body = "\nUNION ALL\n".join(parts)
+    return ("SELECT feature, role, n_rows, n_distinct, num_min, num_max, time_min, time_max, sample_values, is_constant "
+            f"FROM ({body}) t(feature, role, n_rows, n_distinct, num_min, num_max, time_min, time_max, sample_values, is_constant)")
+
+
+SUBSCRIBER_COLUMN_PROFILE_SQL = _column_profile_sql("subscribers", SUBSCRIBER_COLUMN_KINDS)
