@@ -48,10 +48,8 @@ def bucket_psi(values: DataFrame, edges: DataFrame, keys: list[str], buckets: in
     ``values``: keys…, side ('e' or 'a'), x.  ``edges``: keys…, inner (array of
     buckets − 1 edges).  Output: keys…, bucket, e_n, a_n, e_tot, a_tot, e, a, psi.
     """
-    inner = F.col("inner")
-    counted = (values.join(F.broadcast(edges) if not keys else edges, keys) if keys
-               else values.crossJoin(F.broadcast(edges)))
-    counts = (counted.groupBy(*keys, B.inner_edge_bucket(F.col("x"), inner).alias("bucket"))
+    counted = values.join(edges, keys) if keys else values.crossJoin(F.broadcast(edges))
+    counts = (counted.groupBy(*keys, B.inner_edge_bucket(F.col("x"), F.col("inner")).alias("bucket"))
               .agg(F.count_if(F.col("side") == "e").alias("e_n"), F.count_if(F.col("side") == "a").alias("a_n")))
     totals = values.groupBy(*keys).agg(F.count_if(F.col("side") == "e").alias("e_tot"),
                                        F.count_if(F.col("side") == "a").alias("a_tot"))

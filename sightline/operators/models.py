@@ -57,7 +57,7 @@ def exact_split(df: DataFrame, key: list[str], frac: float = 0.8, seed: int = SE
             .withColumn("_k", F.floor(F.col("_tot") * frac).cast("bigint"))
             .filter((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_n") >= F.col("_k")))
             .select("_g", F.col("_b").alias("_cut_b"), F.col("_before").alias("_cut_before"), "_k"))
-    j = base.join(F.broadcast(cuts), "_g", "left")
+    j = base.join(cuts, "_g", "left")
     in_cut = F.col("_b") == F.col("_cut_b")
     edge = j.filter(in_cut)
     rank = F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_h", *key))
