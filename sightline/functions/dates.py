@@ -54,3 +54,42 @@ def calendar_part(ts: Column, part: str) -> Column:
     parts = {"hour": F.hour, "weekday": F.weekday, "date": F.to_date, "day": F.dayofmonth,
              "month": F.month, "year": F.year}
     return parts[part](ts)
+
+
+# Calendar fields at a fixed UTC offset, independent of the session time zone:
+# the instant is turned into seconds since the epoch, shifted, and split into
+# a calendar date (DateType, zone-free) and the seconds of that day.
+
+def _shifted_seconds(ts: Column, offset_hours: int = 0) -> Column:
+    return F.unix_seconds(ts.cast("timestamp")) + int(offset_hours) * 3600
+
+
+def date_at(ts: Column, offset_hours: int = 0) -> Column:
+    """Calendar date of an instant at UTC + offset_hours."""
+    return F.date_from_unix_date(F.floor(_shifted_seconds(ts, offset_hours) / 86400).cast("int"))
+
+
+def hour_at(ts: Column, offset_hours: int = 0) -> Column:
+    """Hour of day (0–23) of an instant at UTC + offset_hours."""
+    return F.floor(F.pmod(_shifted_seconds(ts, offset_hours), F.lit(86400)) / 3600).cast("int")
+
+
+def week_start(day: Column) -> Column:
+    """Monday of the week holding a date."""
+    return F.date_sub(day, F.weekday(day))
+
+
+def utc_instant(text: str) -> Column:
+    """Literal instant for a UTC wall-clock text 'YYYY-MM-DD[ HH:MM:SS]'."""
+    fmt = "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d"
+    import datetime as _dt
+    seconds = int(_dt.datetime.strptime(text, fmt).replace(tzinfo=_dt.timezone.utc).timestamp())
+    return F.timestamp_seconds(F.lit(seconds))
+
+
+def utc_text(ts: Column) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' of an instant in UTC, whatever the session time zone."""
+    secs = F.pmod(F.unix_seconds(ts.cast("timestamp")), F.lit(86400))
+    return F.format_string("%s %02d:%02d:%02d", date_at(ts).cast("string"),
+                           F.floor(secs / 3600).cast("int"), F.floor(F.pmod(secs, F.lit(3600)) / 60).cast("int"),
+                           F.pmod(secs, F.lit(60)).cast("int"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sightline.functions.columns import blank_to, clean, nan_free, norm
+from sightline.functions.dates import date_at, hour_at, utc_instant, week_start
 from sightline.operators import categorical as C
 from sightline.operators import crosstab as X
 from sightline.operators import numeric as N
@@ -113,7 +114,7 @@ SELECT category, count, count * 1.0 / (SELECT sum(count) FROM m) AS share,
 
 def weekly_action_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actions per calendar week (Monday start) and normalised action type, empty weeks included."""
-    df = _once(_raw(spark, sf_dir)).select(F.to_date(F.date_trunc("week", "action_ts")).alias("week_start"),
+    df = _once(_raw(spark, sf_dir)).select(week_start(date_at(F.col("action_ts"))).alias("week_start"),
                                              _act().alias("act"))
     counts = df.groupBy("week_start", "act").agg(F.count(F.lit(1)).alias("count"))
     weeks = F.broadcast(df.agg(F.sequence(F.min("week_start"), F.max("week_start"), F.expr("INTERVAL 7 DAYS")).alias("w")))
@@ -133,15 +134,15 @@ SELECT w.week_start, a.act, coalesce(c.n, 0) AS count FROM w CROSS JOIN a LEFT J
 """
 
 
-def _local(ts: Column, hours: int = 7) -> Column:
-    return ts + F.expr(f"INTERVAL {hours} HOURS")
+LOCAL_OFFSET_HOURS = 7
 
 
 def local_day_hour_heat(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actions by local (UTC+7) month, day of month and hour."""
-    local = _local(F.col("action_ts"))
+    day = date_at(F.col("action_ts"), LOCAL_OFFSET_HOURS)
+    hour = hour_at(F.col("action_ts"), LOCAL_OFFSET_HOURS)
     df = _once(_raw(spark, sf_dir))
-    return (df.groupBy(F.month(local).alias("month"), F.dayofmonth(local).alias("day"), F.hour(local).alias("hour"))
+    return (df.groupBy(F.month(day).alias("month"), F.dayofmonth(day).alias("day"), hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -153,9 +154,10 @@ SELECT month(l)::INT AS month, day(l)::INT AS day, hour(l)::INT AS hour, count(*
 
 def local_weekday_hour_activity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Actions and distinct users by local (UTC+7) weekday (Monday = 0) and hour."""
-    local = _local(F.col("action_ts"))
+    day = date_at(F.col("action_ts"), LOCAL_OFFSET_HOURS)
+    hour = hour_at(F.col("action_ts"), LOCAL_OFFSET_HOURS)
     df = _once(_raw(spark, sf_dir))
-    return (df.groupBy(F.weekday(local).alias("weekday"), F.hour(local).alias("hour"))
+    return (df.groupBy(F.weekday(day).alias("weekday"), hour.alias("hour"))
             .agg(F.count(F.lit(1)).alias("actions"), F.count_distinct("user_id").alias("users")))
 
 
@@ -460,8 +462,8 @@ def clamped_range_counts(spark: SparkSession, sf_dir: str, start: str = REQUESTE
                          end: str = REQUESTED_RANGE[1]) -> DataFrame:
     """Clamp a requested time range to the log's own first/last timestamps and count rows inside."""
     df = _raw(spark, sf_dir)
-    bounds = F.broadcast(df.agg(F.greatest(F.lit(start).cast("timestamp"), F.min("action_ts")).alias("from_ts"),
-                                F.least(F.lit(end).cast("timestamp"), F.max("action_ts")).alias("to_ts")))
+    bounds = F.broadcast(df.agg(F.greatest(utc_instant(start), F.min("action_ts")).alias("from_ts"),
+                                F.least(utc_instant(end), F.max("action_ts")).alias("to_ts")))
     inside = df.crossJoin(bounds).filter(F.col("action_ts").between(F.col("from_ts"), F.col("to_ts")))
     counts = inside.agg(F.count(F.lit(1)).alias("rows_in_range"), F.count_distinct("action_id").alias("actions_in_range"))
     return bounds.crossJoin(counts)
@@ -539,7 +541,7 @@ def weekly_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     join with the profiles.
     """
     def week(c):
-        return F.to_date(F.date_trunc("week", c))
+        return week_start(date_at(c))
 
     subs = read_table(spark, sf_dir, "subscribers").select("user_id", week(F.col("signup_ts")).alias("cohort_week"))
     active = (_raw(spark, sf_dir).select("user_id", week(F.col("action_ts")).alias("active_week"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.columns import blank_to, clean, norm
+from sightline.functions.dates import date_at, utc_instant
 from sightline.operators import association as A
 from sightline.operators import categorical as C
 from sightline.operators import crosstab as X
@@ -454,8 +455,8 @@ FROM s GROUP BY x, colour
 def signup_month_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Subscribers per signup year and month with share of all subscribers."""
     df = _subs(spark, sf_dir)
-    ts = F.col("signup_ts")
-    counts = df.groupBy(F.year(ts).alias("year"), F.month(ts).alias("month")).agg(F.count(F.lit(1)).alias("count"))
+    day = date_at(F.col("signup_ts"))
+    counts = df.groupBy(F.year(day).alias("year"), F.month(day).alias("month")).agg(F.count(F.lit(1)).alias("count"))
     total = F.broadcast(counts.agg(F.sum("count").alias("_t")))
     return (counts.crossJoin(total)
             .select("year", "month", F.format_string("%04d/%02d", "year", "month").alias("label"), "count",
@@ -473,7 +474,7 @@ def psi_by_signup_period(spark: SparkSession, sf_dir: str) -> DataFrame:
     """PSI of age, spend and latitude between subscribers who signed up before 2024 and after,
     with missing values kept as −3 and with them dropped."""
     df = _subs(spark, sf_dir)
-    cut = F.col("signup_ts") < F.lit("2024-01-01").cast("timestamp")
+    cut = F.col("signup_ts") < utc_instant("2024-01-01")
     cols = {c: clean(df, c) for c in ("age", "monthly_spend", "home_lat")}
     return D.psi_with_missing(df.filter(cut), df.filter(~cut), cols)
 
