@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightline.functions.columns import (EMPTY_TEXTS, DATETIME_TYPES, NUMERIC_TYPES,
-                                         clean, role_of, row_fingerprint, safe_div)
+from sightline.functions.columns import (EMPTY_TEXTS, NUMERIC_TYPES, clean, role_of,
+                                         row_fingerprint, safe_div)
 
 
 def _field(df: DataFrame, name: str) -> T.DataType:
@@ -65,16 +65,20 @@ def _value_struct(df: DataFrame, name: str, position: int) -> Column:
                     text.alias("value"), sort_num.alias("sort_num"))
 
 
-def unpivot_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Long form (feature, position, kind, value, sort_num): one row per input row and column."""
-    columns = list(columns or df.columns)
-    return df.select(F.inline(F.array(*[_value_struct(df, c, i) for i, c in enumerate(columns)])))
+def unpivot_values(df: DataFrame, columns: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Long form (by…, feature, position, kind, value, sort_num): one row per input row and column."""
+    columns = [c for c in (columns or df.columns) if c not in by]
+    return df.select(*by, F.inline(F.array(*[_value_struct(df, c, i) for i, c in enumerate(columns)])))
 
 
-def value_counts_long(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """(feature, position, kind, value, sort_num, count) for every column; NULL is a value."""
-    long = unpivot_values(df, columns)
-    return (long.groupBy("feature", "position", "kind", "value")
+def value_counts_long(df: DataFrame, columns: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """(by…, feature, position, kind, value, sort_num, count) for every column; NULL is a value.
+
+    ``by`` columns profile each group of rows separately in the same job
+    (for example both sides of a comparison).
+    """
+    long = unpivot_values(df, columns, by)
+    return (long.groupBy(*by, "feature", "position", "kind", "value")
             .agg(F.min("sort_num").alias("sort_num"), F.count(F.lit(1)).alias("count")))
 
 
@@ -84,7 +88,7 @@ def column_counts(df: DataFrame, columns: list[str] | None = None,
     return counts_from_values(value_counts_long(df, columns), zero_text)
 
 
-def counts_from_values(vc: DataFrame, zero_text: bool = True) -> DataFrame:
+def counts_from_values(vc: DataFrame, zero_text: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
     """Per-column counts and ranges, derived from the long value counts.
 
     Output columns: feature, role, position, total, n_null, n_zero,
@@ -100,7 +104,7 @@ def counts_from_values(vc: DataFrame, zero_text: bool = True) -> DataFrame:
     num = kind == "numeric"
     text = kind == "text"
     is_zero = (num & (x == 0)) | ((text & (F.col("value") == "0")) if zero_text else F.lit(False))
-    first = (vc.groupBy("feature", "position", "kind")
+    first = (vc.groupBy(*by, "feature", "position", "kind")
              .agg(F.sum(n).alias("total"),
                   F.coalesce(F.sum(F.when(F.col("value").isNull(), n)), F.lit(0)).alias("n_null"),
                   F.coalesce(F.sum(F.when(is_zero, n)), F.lit(0)).alias("n_zero"),
@@ -108,10 +112,11 @@ def counts_from_values(vc: DataFrame, zero_text: bool = True) -> DataFrame:
                   F.coalesce(F.sum(F.when(text & F.col("value").isin(*EMPTY_TEXTS), n)), F.lit(0)).alias("n_empty"),
                   F.min(x).alias("_min"), F.max(x).alias("_max"),
                   F.sum(F.when(x.isNotNull(), n)).alias("_nx"), F.sum(x * n).alias("_sx")))
-    means = first.select("feature", (F.col("_sx") / F.col("_nx")).alias("_m"))
-    second = (vc.filter(num & x.isNotNull()).join(means, "feature")
-              .groupBy("feature").agg(F.sum(n * F.pow(x - F.col("_m"), 2)).alias("_ss")))
-    j = first.join(second, "feature", "left")
+    keys = [*by, "feature"]
+    means = first.select(*keys, (F.col("_sx") / F.col("_nx")).alias("_m"))
+    second = (vc.filter(num & x.isNotNull()).join(means, keys)
+              .groupBy(*keys).agg(F.sum(n * F.pow(x - F.col("_m"), 2)).alias("_ss")))
+    j = first.join(second, keys, "left")
     is_num = F.col("kind") == "numeric"
     role = F.when(is_num, "numeric").when(F.col("kind").isin("date", "timestamp"), "datetime").otherwise("categorical")
     as_time = (F.when(F.col("kind") == "date", F.timestamp_seconds(F.col("_min") * 86400))
@@ -119,7 +124,7 @@ def counts_from_values(vc: DataFrame, zero_text: bool = True) -> DataFrame:
     as_time_max = (F.when(F.col("kind") == "date", F.timestamp_seconds(F.col("_max") * 86400))
                    .when(F.col("kind") == "timestamp", F.timestamp_micros(F.col("_max").cast("bigint"))))
     return j.select(
-        "feature", role.alias("role"), "position", F.col("total").cast("bigint").alias("total"),
+        *by, "feature", role.alias("role"), "position", F.col("total").cast("bigint").alias("total"),
         F.col("n_null").cast("bigint").alias("n_null"), F.col("n_zero").cast("bigint").alias("n_zero"),
         F.col("n_negative").cast("bigint").alias("n_negative"), F.col("n_empty").cast("bigint").alias("n_empty"),
         F.when(is_num, F.col("_min")).alias("num_min"), F.when(is_num, F.col("_max")).alias("num_max"),
@@ -129,15 +134,15 @@ def counts_from_values(vc: DataFrame, zero_text: bool = True) -> DataFrame:
         as_time.alias("time_min"), as_time_max.alias("time_max"))
 
 
-def distinct_and_mode(counts: DataFrame) -> DataFrame:
+def distinct_and_mode(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per feature: n_distinct (non-null), mode (NULL counted, ties smallest, NULL last)."""
     best = F.min(F.struct((-F.col("count")).alias("neg"), F.col("value").isNull().alias("is_null"),
                           F.col("sort_num").alias("sort_num"), F.col("value").alias("value")))
-    return (counts.groupBy("feature")
+    return (counts.groupBy(*by, "feature")
             .agg(F.count("value").alias("n_distinct"),
                  F.max(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
                  best.alias("m"))
-            .select("feature", "n_distinct", "null_count",
+            .select(*by, "feature", "n_distinct", "null_count",
                     F.col("m.value").alias("mode"), (-F.col("m.neg")).alias("mode_count")))
 
 

@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sightline.functions import bins as B
-from sightline.functions.columns import blank_to, clean, role_of
+from sightline.functions.columns import clean, role_of
 from sightline.functions.stats import kurt_g2, skew_g1
 from sightline.operators import association as A
-from sightline.operators.profile import column_counts, distinct_and_mode, overview_lite, value_counts_long
+from sightline.operators.profile import distinct_and_mode, overview_lite, value_counts_long
 
 ACCURACY = 10000
 REPORT_PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]

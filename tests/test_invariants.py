@@ -16,7 +16,7 @@ from sightline.plans import drift_reports as DR
 from sightline.plans import models as MD
 from sightline.plans import reports as RP
 from sightline.plans import subscriber_reports as SR
-from sightline.sources.profile_store import StoredSide, profile_overview, write_profile_store
+from sightline.sources.profile_store import profile_overview, write_profile_store
 
 
 def small():
@@ -216,10 +216,18 @@ def test_feature_overview_shares_match_pandas(spark):
     out = DR.feature_overview_by_half(spark, small()).toPandas().set_index(["feature", "stat"])
     raw = pdf(small(), "app_actions").drop_duplicates("action_id")
     left = raw[raw["folder_date"] <= pd.Timestamp("2024-04-15").date()]
+    right = raw[raw["folder_date"] > pd.Timestamp("2024-04-15").date()]
     for f in ["source", "amount", "session_seconds"]:
-        s = left[f]
-        assert out.loc[(f, "null_share"), "left"] == pytest.approx(s.isna().mean())
-    assert out.loc[("session_seconds", "median"), "left"] == pytest.approx(left["session_seconds"].median())
+        assert out.loc[(f, "null_share"), "left"] == pytest.approx(left[f].isna().mean())
+        assert out.loc[(f, "null_share"), "right"] == pytest.approx(right[f].isna().mean())
+    for side, part in (("left", left), ("right", right)):
+        x = part["session_seconds"]
+        assert out.loc[("session_seconds", "median"), side] == pytest.approx(x.median())
+        assert out.loc[("session_seconds", "mean"), side] == pytest.approx(x.mean())
+        assert out.loc[("session_seconds", "std"), side] == pytest.approx(x.std())
+        assert out.loc[("session_seconds", "zero_share"), side] == pytest.approx((x == 0).mean())
+        assert out.loc[("session_seconds", "distinct_share"), side] == pytest.approx(x.nunique() / len(x))
+    assert ("source", "mean") not in out.index
 
 
 def test_reports_cover_every_column(spark):
