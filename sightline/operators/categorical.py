@@ -162,3 +162,16 @@ def count_percentiles(df: DataFrame, column: str, probs: list[float] | None = No
     agg = counts.agg(quantiles(F.col("n"), probs).alias("q"), F.count(F.lit(1)).alias("n_values"))
     return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"),
                                             F.col("q").alias("value"))), "n_values")
+
+
+def order_categories(df: DataFrame, column: str, order: list[str], tail_last: tuple[str, ...] = ("Others", "nan"),
+                     by: str | None = None) -> DataFrame:
+    """Sort rows by a custom category order: listed categories first in list order, then unlisted
+    ones (by ``by`` descending when given, else by name), with ``tail_last`` labels at the end."""
+    pos = F.array_position(F.array(*[F.lit(v) for v in order]), F.col(column))
+    tail = F.array_position(F.array(*[F.lit(v) for v in tail_last]), F.col(column))
+    keys = [F.when(tail > 0, 1).otherwise(0), tail, F.when(pos > 0, pos).otherwise(F.lit(len(order) + 1))]
+    if by:
+        keys.append(F.desc(by))
+    keys.append(F.col(column))
+    return df.orderBy(*keys)

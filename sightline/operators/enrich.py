@@ -1,6 +1,6 @@
 """Enrichment of profiles with derived columns and lookup tables.
 
-Lookups (areas, phone prefixes, occupation names) are fixed-size reference
+Lookups (areas, phone prefixes, occupation names) are fixed-size
 tables.  They are joined with plain joins and adaptive execution turns the
 join into a broadcast once it has measured the lookup side, so no size is
 assumed up front.  Derived columns are native expressions (no Python UDFs).
@@ -123,12 +123,12 @@ def area_share(df: DataFrame, areas: DataFrame, key: str = "location_id", outlie
             .join(counts, "location_id", "left")
             .withColumn("count", F.coalesce("n", F.lit(0)).cast("bigint")).drop("n"))
     is_out = F.col("location_id").isin(*outliers)
-    w = Window.partitionBy()
-    matched = F.sum("count").over(w)
-    cap = cap_factor * F.max(F.when(~is_out, F.col("count"))).over(w)
-    return full.select("location_id", "area_name", "count", F.try_divide(F.col("count"), matched).alias("share"),
-                       F.when(is_out, F.least(F.col("count").cast("double"), cap))
-                       .otherwise(F.col("count").cast("double")).alias("display_value"))
+    totals = F.broadcast(full.agg(F.sum("count").alias("_matched"),
+                                  (cap_factor * F.max(F.when(~is_out, F.col("count")))).alias("_cap")))
+    return full.crossJoin(totals).select(
+        "location_id", "area_name", "count", F.try_divide(F.col("count"), F.col("_matched")).alias("share"),
+        F.when(is_out, F.least(F.col("count").cast("double"), F.col("_cap")))
+        .otherwise(F.col("count").cast("double")).alias("display_value"))
 
 
 def geo_grid(df: DataFrame, lat: Column, lon: Column, weight: Column, cell: float = 0.5) -> DataFrame:

@@ -265,6 +265,38 @@ def residual_diagnostics(resid: DataFrame, col: str = "residuals") -> DataFrame:
                                  "n bigint, ks_stat double, ks_p double, skew double, kurt double, jb double, jb_p double")
 
 
+def normal_quantile(p: float) -> float:
+    """Inverse standard normal distribution function (Acklam's rational approximation, |error| < 1.2e-9)."""
+    a = [-3.969683028665376e+01, 2.209460984245205e+02, -2.759285104469687e+02, 1.383577518672690e+02,
+         -3.066479806614716e+01, 2.506628277459239e+00]
+    b = [-5.447609879822406e+01, 1.615858368580409e+02, -1.556989798598866e+02, 6.680131188771972e+01,
+         -1.328068155288572e+01]
+    c = [-7.784894002430293e-03, -3.223964580411365e-01, -2.400758277161838e+00, -2.549732539343734e+00,
+         4.374664141464968e+00, 2.938163982698783e+00]
+    d = [7.784695709041462e-03, 3.224671290700398e-01, 2.445134137142996e+00, 3.754408661907416e+00]
+    lo = 0.02425
+    if p < lo:
+        q = math.sqrt(-2 * math.log(p))
+        return (((((c[0] * q + c[1]) * q + c[2]) * q + c[3]) * q + c[4]) * q + c[5]) / \
+               ((((d[0] * q + d[1]) * q + d[2]) * q + d[3]) * q + 1)
+    if p > 1 - lo:
+        return -normal_quantile(1 - p)
+    q = p - 0.5
+    r = q * q
+    return (((((a[0] * r + a[1]) * r + a[2]) * r + a[3]) * r + a[4]) * r + a[5]) * q / \
+           (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
+
+
+def qq_points(resid: DataFrame, col: str = "residuals", n_points: int = 99) -> DataFrame:
+    """Normal Q-Q points: sample quantiles of a column (one sketch pass) against N(0, 1) quantiles."""
+    probs = [(i + 1) / (n_points + 1) for i in range(n_points)]
+    theo = [normal_quantile(p) for p in probs]
+    agg = resid.agg(F.percentile_approx(F.col(col).cast("double"), F.array(*[F.lit(p) for p in probs]), 10000).alias("q"))
+    return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"),
+                                            F.array(*[F.lit(t) for t in theo]).alias("theoretical"),
+                                            F.col("q").alias("sample"))))
+
+
 def logit_per_class(df: DataFrame, target: Column, predictors: list[str], min_share: float = 0.01) -> DataFrame:
     """One-vs-rest maximum-likelihood logistic fit per class with standard errors and p-values."""
     spark = df.sparkSession

@@ -112,3 +112,29 @@ def test_read_durations(spark, tmp_path):
         spark.range(3).write.parquet(str(tmp_path / d))
     fam = read_durations(spark, str(tmp_path))
     assert sorted(fam) == ["d01", "d07", "d30"] and all(v.count() == 3 for v in fam.values())
+
+
+def test_align_categories_order(spark):
+    from sightline.operators.compare import align_categories
+    # Made-up category values for the test.
+    left = spark.createDataFrame([("a",), ("a",), ("b",), (None,)], "v string")
+    right = spark.createDataFrame([("b",), ("c",), ("c",)], "v string")
+    out = align_categories(left, right, F.col("v"), F.col("v")).orderBy("position").toPandas()
+    assert list(out["category"]) == ["a", "c", "b", "nan"]
+    assert list(out["in_left"]) == [True, False, True, True] and list(out["in_right"]) == [False, True, True, False]
+
+
+def test_order_categories(spark):
+    from sightline.operators.categorical import order_categories
+    df = spark.createDataFrame([("x", 1), ("nan", 9), ("Others", 8), ("b", 5), ("a", 7)], "c string, n int")
+    got = [r.c for r in order_categories(df, "c", ["b", "x"], by="n").collect()]
+    assert got == ["b", "x", "a", "Others", "nan"]
+
+
+def test_qq_points_against_normal(spark):
+    from sightline.operators.models import normal_quantile, qq_points
+    assert normal_quantile(0.975) == pytest.approx(1.959963985, abs=1e-8)
+    assert normal_quantile(0.01) == pytest.approx(-2.326347874, abs=1e-8)
+    df = spark.range(1, 1000).select(F.col("id").cast("double").alias("residuals"))
+    out = qq_points(df, n_points=9).toPandas()
+    assert len(out) == 9 and out["sample"].is_monotonic_increasing and out["theoretical"].is_monotonic_increasing
