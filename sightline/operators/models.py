@@ -190,14 +190,20 @@ def gbt_regression_metrics(df: DataFrame, target: str, key: list[str], predictor
     est = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,
                        maxBins=64, checkpointInterval=_ckpt(spark))
     frame = frame.persist()
-    model = Pipeline(stages=stages + [est]).fit(frame.filter(F.col("split") == "train"))
-    train_mean = F.broadcast(frame.filter(F.col("split") == "train").agg(F.avg("label").alias("_m")))
-    pred = model.transform(frame).crossJoin(train_mean)
-    err = F.col("label") - F.col("prediction")
-    base_err = F.col("label") - F.col("_m")
-    return (pred.groupBy("split")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"),
-                 F.avg(F.abs(base_err)).alias("base_mae"), F.sqrt(F.avg(base_err * base_err)).alias("base_rmse")))
+    try:
+        model = Pipeline(stages=stages + [est]).fit(frame.filter(F.col("split") == "train"))
+        train_mean = F.broadcast(frame.filter(F.col("split") == "train").agg(F.avg("label").alias("_m")))
+        pred = model.transform(frame).crossJoin(train_mean)
+        err = F.col("label") - F.col("prediction")
+        base_err = F.col("label") - F.col("_m")
+        rows = (pred.groupBy("split")
+                .agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"),
+                     F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(base_err)).alias("base_mae"),
+                     F.sqrt(F.avg(base_err * base_err)).alias("base_rmse"))).collect()
+    finally:
+        frame.unpersist()
+    return spark.createDataFrame([tuple(r) for r in rows],
+                                 "split string, n bigint, mae double, rmse double, base_mae double, base_rmse double")
 
 
 def roc_auc(df: DataFrame, label: Column, score: Column) -> DataFrame:
