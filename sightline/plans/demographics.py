@@ -166,3 +166,38 @@ WITH j AS (SELECT 'region=' || coalesce(a.region_name, 'nan') AS r,
 e AS (SELECT r AS src, p AS dst, v FROM j UNION ALL SELECT p, c, v FROM j)
 SELECT src, dst, count(*) AS rows, coalesce(sum(v), 0.0) AS spend FROM e GROUP BY ALL
 """
+
+
+def occupation_rollup_deep(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Subscribers per occupation path down to levels 2 and 3, with share within the parent path.
+
+    Paths are the level names joined by '|' ('nan' for a missing name or an
+    absent level; level 3 is the full code).  Shares are windows over the
+    aggregated paths, never over subscriber rows.
+    """
+    from pyspark.sql.window import Window
+
+    levels = E.occupation_levels(_subs(spark, sf_dir).select("user_id", "occupation_id"),
+                                 read_table(spark, sf_dir, "occupation_names"))
+    kept = levels.filter(F.col("lv0").isNotNull())
+    n = [F.coalesce(F.col(f"lv{k}_name"), F.lit("nan")) for k in range(3)]
+    n3 = F.coalesce(F.col("lv3").cast("string"), F.lit("nan"))
+    paths = kept.select(F.concat_ws("|", n[0], n[1]).alias("p1"), F.concat_ws("|", n[0], n[1], n[2]).alias("p2"),
+                        F.concat_ws("|", n[0], n[1], n[2], n3).alias("p3"))
+    frames = []
+    for grain, parent, label in (("lv0|lv1|lv2", "p1", "p2"), ("lv0|lv1|lv2|lv3", "p2", "p3")):
+        c = paths.groupBy(F.col(parent).alias("parent"), F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("count"))
+        share = F.col("count") / F.sum("count").over(Window.partitionBy("parent"))
+        frames.append(c.select(F.lit(grain).alias("grain"), "label", "count", share.alias("share_in_parent")))
+    return frames[0].unionByName(frames[1])
+
+
+OCCUPATION_ROLLUP_DEEP_SQL = _LEVELS_SQL + """,
+k AS (SELECT coalesce(lv0_name, 'nan') AS n0, coalesce(lv1_name, 'nan') AS n1, coalesce(lv2_name, 'nan') AS n2,
+             coalesce(CAST(lv3 AS VARCHAR), 'nan') AS n3 FROM lv WHERE lv0 IS NOT NULL),
+c2 AS (SELECT n0 || '|' || n1 AS parent, n0 || '|' || n1 || '|' || n2 AS label, count(*) AS count FROM k GROUP BY ALL),
+c3 AS (SELECT n0 || '|' || n1 || '|' || n2 AS parent, n0 || '|' || n1 || '|' || n2 || '|' || n3 AS label, count(*) AS count FROM k GROUP BY ALL)
+SELECT 'lv0|lv1|lv2' AS grain, label, count, count * 1.0 / sum(count) OVER (PARTITION BY parent) AS share_in_parent FROM c2
+UNION ALL
+SELECT 'lv0|lv1|lv2|lv3', label, count, count * 1.0 / sum(count) OVER (PARTITION BY parent) FROM c3
+"""
