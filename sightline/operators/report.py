@@ -63,7 +63,7 @@ def numeric_block(df: DataFrame, columns: list[str], max_bins: int = 50) -> Data
                   F.stddev_samp("x").alias("std"), skew_g1(F.col("x")).alias("skew"), kurt_g2(F.col("x")).alias("kurt"),
                   F.min("x").alias("min"), F.max("x").alias("max"),
                   F.percentile_approx("x", F.array(*[F.lit(p) for p in REPORT_PERCENTILES]), ACCURACY).alias("q"),
-                  F.approx_count_distinct("x", 0.01).alias("nd")))
+                  F.approx_count_distinct("x", 0.05).alias("nd")))
     names = ["count", "non_null", "mean", "std", "skew", "kurt", "min", "max"]
     items = [F.struct(F.lit(n).alias("item"), F.col(n).cast("double").alias("value")) for n in names]
     items += [F.struct(F.lit(f"p{int(round(p * 100))}").alias("item"), F.col("q")[i].alias("value"))
