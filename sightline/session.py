@@ -37,10 +37,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the setting is absent (a local session, a test) does the library pick
-    a fresh local folder and record it in the session, so that every later
-    caller in the same session shares it.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``; a
+    cluster session without it is an error.  Only a local session (a test, a
+    laptop) without the setting gets a fresh local folder, recorded in the
+    session so that every later caller shares it.
     """
     path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if path:
@@ -50,5 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors "
+                         "(checkpoints and job outputs must survive the loss of any machine)")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sightline-ckpt-"))
     return spark.sparkContext.getCheckpointDir().rstrip("/")
