@@ -411,3 +411,50 @@ def predictive_power(df: DataFrame, target: str, predictors: list[str], classifi
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         out = list(pool.map(one, predictors))
     return spark.createDataFrame(out, "feature string, pps double")
+
+
+def bucket_permute(df: DataFrame, column: str, key: list[str], seed: int = SEED,
+                   rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """The table with one column's values permuted among rows.
+
+    Rows are spread over hash buckets of the key (about ``rows_per_bucket``
+    rows each, so no window partition grows with the table); inside a bucket
+    every row takes the value of the row at the same position in a second,
+    independent hash order.  Every value is used exactly once.
+    """
+    n = df.count()
+    buckets = max(1, -(-n // rows_per_bucket))
+    b = F.pmod(seeded_hash(key, seed), F.lit(buckets))
+    first = Window.partitionBy("_pb").orderBy(seeded_hash(key, seed + 1), *key)
+    second = Window.partitionBy("_pb").orderBy(seeded_hash(key, seed + 2), *key)
+    base = df.withColumn("_pb", b)
+    slots = base.withColumn("_pos", F.row_number().over(first))
+    values = base.select("_pb", F.row_number().over(second).alias("_pos"), F.col(column).alias("_new"))
+    return (slots.join(values, ["_pb", "_pos"]).withColumn(column, F.col("_new"))
+            .drop("_pb", "_pos", "_new"))
+
+
+def permutation_importance(model, frame: DataFrame, features: list[str], key: list[str],
+                           metric: str = "areaUnderROC") -> DataFrame:
+    """Drop of a validation metric when each feature is permuted (larger drop = more important).
+
+    ``model`` is a fitted pipeline taking the raw feature columns of ``frame``;
+    metric is 'areaUnderROC' (binary score in rawPrediction) or 'rmse'.
+    """
+    spark = frame.sparkSession
+
+    def score(df: DataFrame) -> float:
+        pred = model.transform(df)
+        if metric == "areaUnderROC":
+            return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
+                                                 metricName="areaUnderROC", numBins=0).evaluate(pred)
+        err = F.col("label") - F.col("prediction")
+        return -pred.agg(F.sqrt(F.avg(err * err))).first()[0]
+
+    frame = frame.persist()
+    try:
+        base = score(frame)
+        rows = [(f, float(base - score(bucket_permute(frame, f, key)))) for f in features]
+    finally:
+        frame.unpersist()
+    return spark.createDataFrame(rows, "feature string, importance_drop double")

@@ -138,3 +138,26 @@ def test_qq_points_against_normal(spark):
     df = spark.range(1, 1000).select(F.col("id").cast("double").alias("residuals"))
     out = qq_points(df, n_points=9).toPandas()
     assert len(out) == 9 and out["sample"].is_monotonic_increasing and out["theoretical"].is_monotonic_increasing
+
+
+def test_bucket_permute_keeps_values_and_moves_them(spark):
+    from sightline.operators.models import bucket_permute
+    df = spark.range(0, 5000).select(F.col("id").alias("k"), (F.col("id") * 3).alias("v"))
+    out = bucket_permute(df, "v", ["k"], rows_per_bucket=700).toPandas()
+    assert len(out) == 5000 and sorted(out["v"]) == sorted(range(0, 15000, 3))
+    assert (out["v"] != out["k"] * 3).mean() > 0.9
+
+
+def test_permutation_importance_ranks_the_signal(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from sightline.operators.models import permutation_importance
+    # Made-up rows for the test: the label follows x, not noise.
+    df = spark.range(0, 4000).select(
+        F.col("id").alias("k"), (F.rand(3) * 2 - 1).alias("x"), (F.rand(4) * 2 - 1).alias("noise"))
+    df = df.withColumn("label", (F.col("x") > 0).cast("double"))
+    model = Pipeline(stages=[VectorAssembler(inputCols=["x", "noise"], outputCol="features"),
+                             LogisticRegression()]).fit(df)
+    out = permutation_importance(model, df, ["x", "noise"], ["k"]).toPandas().set_index("feature")
+    assert out.loc["x", "importance_drop"] > 0.3 and abs(out.loc["noise", "importance_drop"]) < 0.05
