@@ -191,14 +191,18 @@ def report_3d(df: DataFrame, measures: list[str], dims: dict[str, Column], perio
     dim_names = list(dims)
     base = df.select(*[clean(df, m).cast("double").alias(m) for m in measures],
                      *[F.coalesce(v.cast("string"), F.lit("nan")).alias(k) for k, v in dims.items()])
-    for k in dim_names:
-        if k == period:
-            continue
-        counts = base.groupBy(F.col(k).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-        top = F.broadcast(counts.orderBy(F.desc("_n"), "_v").limit(top_n).select(F.col("_v").alias(f"_t_{k}")))
-        base = (base.join(top, base[k] == F.col(f"_t_{k}"), "left")
-                .withColumn(k, F.when(F.col(f"_t_{k}").isNotNull(), F.col(k)).otherwise(F.lit("Others")))
-                .drop(f"_t_{k}"))
+    capped = [k for k in dim_names if k != period]
+    if capped:
+        # Top values of every capped dimension from one long-form job; the
+        # result holds at most len(capped) × top_n rows.
+        long = base.select(F.explode(F.array(*[F.struct(F.lit(k).alias("dim"), F.col(k).alias("v"))
+                                               for k in capped])).alias("p")).select("p.*")
+        w = Window.partitionBy("dim").orderBy(F.desc("n"), "v")
+        top = (long.groupBy("dim", "v").agg(F.count(F.lit(1)).alias("n"))
+               .withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= top_n).collect())
+        keep = {k: [r["v"] for r in top if r["dim"] == k] for k in capped}
+        base = base.withColumns({k: F.when(F.col(k).isin(*keep[k]), F.col(k)).otherwise(F.lit("Others"))
+                                 for k in capped})
     triples = [(m, x, c) for m in measures for x, c in combinations(dim_names, 2)]
     triples += [(m, c, x) for m in measures for x, c in combinations(dim_names, 2)]
     exploded = base.select(F.explode(F.array(*[
