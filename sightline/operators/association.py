@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def _defined(r: Column) -> Column:
-    return F.when(~F.isnan(r), r)
-
-
 def _pair_corr(a: Column, b: Column) -> tuple[Column, Column]:
     both = a.isNotNull() & b.isNotNull()
     n = F.count_if(both)

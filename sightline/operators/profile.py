@@ -42,35 +42,56 @@ def _kind(dt: T.DataType) -> str:
     return "other"
 
 
+INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
 def _value_struct(df: DataFrame, name: str, position: int) -> Column:
-    """(feature, position, kind, value as text, numeric sort key) of one column."""
+    """(feature, position, kind, text, num, exact) of one column.
+
+    Values keep native grouping keys: text for text columns (JSON for nested
+    values, cast text for other types), a double for numbers (days for
+    dates, microseconds for timestamps) and, for integer columns, the exact
+    bigint as well.  Text renderings of numbers are made only after
+    aggregation, on distinct values.
+    """
     dt = _field(df, name)
     c = clean(df, name)
     kind = _kind(dt)
+    text = F.lit(None).cast("string")
+    num = F.lit(None).cast("double")
+    exact = F.lit(None).cast("bigint")
     if kind == "numeric":
-        sort_num = c.cast("double")
+        num = c.cast("double")
+        if isinstance(dt, INTEGRAL_TYPES):
+            exact = c.cast("bigint")
     elif kind == "date":
-        sort_num = F.unix_date(c).cast("double")
+        num = F.unix_date(c).cast("double")
     elif kind == "timestamp":
-        sort_num = F.unix_micros(c.cast("timestamp")).cast("double")
-    else:
-        sort_num = F.lit(None).cast("double")
-    if kind == "text":
+        num = F.unix_micros(c.cast("timestamp")).cast("double")
+    elif kind == "text":
         text = c
     elif isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
         text = F.to_json(c)
     else:
         text = c.cast("string")
     return F.struct(F.lit(name).alias("feature"), F.lit(position).alias("position"), F.lit(kind).alias("kind"),
-                    text.alias("value"), sort_num.alias("sort_num"))
+                    text.alias("text"), num.alias("num"), exact.alias("exact"))
 
 
 def unpivot_values(df: DataFrame, columns: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
-    """Long form (by…, feature, position, kind, value, sort_num): one row per input row and column."""
+    """Long form (by…, feature, position, kind, text, num, exact): one row per input row and column."""
     columns = [c for c in (columns or df.columns) if c not in by]
     return df.select(*by, F.inline(F.array(*[_value_struct(df, c, i) for i, c in enumerate(columns)])))
 
 
+def _render(kind: Column, text: Column, num: Column, exact: Column) -> Column:
+    """Text of a value from its native keys (applied to distinct values only)."""
+    return (F.when(kind == "numeric", F.coalesce(exact.cast("string"), num.cast("string")))
+            .when(kind == "date", F.date_from_unix_date(num.cast("int")).cast("string"))
+            .when(kind == "timestamp", F.timestamp_micros(num.cast("bigint")).cast("string"))
+            .otherwise(text))
+
+
 def value_counts_long(df: DataFrame, columns: list[str] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
     """(by…, feature, position, kind, value, sort_num, count) for every column; NULL is a value.
 
@@ -78,8 +99,11 @@ def value_counts_long(df: DataFrame, columns: list[str] | None = None, by: tuple
     (for example both sides of a comparison).
     """
     long = unpivot_values(df, columns, by)
-    return (long.groupBy(*by, "feature", "position", "kind", "value")
-            .agg(F.min("sort_num").alias("sort_num"), F.count(F.lit(1)).alias("count")))
+    counts = (long.groupBy(*by, "feature", "position", "kind", "text", "num", "exact")
+              .agg(F.count(F.lit(1)).alias("count")))
+    return counts.select(*by, "feature", "position", "kind",
+                         _render(F.col("kind"), F.col("text"), F.col("num"), F.col("exact")).alias("value"),
+                         F.col("num").alias("sort_num"), "count")
 
 
 def column_counts(df: DataFrame, columns: list[str] | None = None,
@@ -187,20 +211,26 @@ def overview_approx(df: DataFrame, columns: list[str] | None = None,
                     rsd: float = 0.01) -> DataFrame:
     """Totals and nulls exactly, distinct non-null values by HyperLogLog++.
 
-    The table is unpivoted inside each task to (feature, value) and grouped by
-    feature, so each group carries one sketch: partial sketches are merged
-    across tasks and no value is shuffled.  (One aggregation row holding a
-    sketch per column is far slower: its buffer grows with columns ×
-    registers.)  ``rsd`` is the target relative standard deviation.
+    The table is unpivoted inside each task to (feature, 64-bit hash of the
+    native value) and grouped by feature, so each group carries one sketch:
+    partial sketches are merged across tasks and no value is shuffled or
+    rendered as text.  (One aggregation row holding a sketch per column is
+    far slower: its buffer grows with columns × registers.)  ``rsd`` is the
+    target relative standard deviation.
     """
     columns = list(columns or df.columns)
-    order = {c: i for i, c in enumerate(columns)}
-    long = unpivot_values(df, columns)
-    out = long.groupBy("feature").agg(F.count(F.lit(1)).alias("total"),
-                                      F.count_if(F.col("value").isNull()).alias("n_null"),
-                                      F.approx_count_distinct("value", rsd).alias("approx_distinct"))
-    pos = F.create_map(*[F.lit(x) for kv in order.items() for x in kv])
-    return out.orderBy(pos[F.col("feature")]).select("feature", "total", "n_null", "approx_distinct")
+    structs = []
+    for i, name in enumerate(columns):
+        c = clean(df, name)
+        if isinstance(_field(df, name), (T.ArrayType, T.MapType, T.StructType)):
+            c = F.to_json(c)
+        structs.append(F.struct(F.lit(name).alias("feature"), F.lit(i).alias("position"),
+                                F.when(c.isNotNull(), F.xxhash64(c)).alias("h")))
+    long = df.select(F.inline(F.array(*structs)))
+    return (long.groupBy("feature", "position")
+            .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("h").isNull()).alias("n_null"),
+                 F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+            .orderBy("position").select("feature", "total", "n_null", "approx_distinct"))
 
 
 def column_value_profile(df: DataFrame, columns: list[str] | None = None,

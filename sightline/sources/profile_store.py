@@ -15,8 +15,6 @@ they can be re-bucketed exactly when the bucket edges are the stored ones.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,7 +161,3 @@ def open_side(spark: SparkSession, source) -> "RawSide | StoredSide":
     if probe.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(probe):
         return StoredSide(spark, root)
     return RawSide(spark.read.parquet(root))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -23,10 +23,6 @@ PAYING = ("subscribe", "renew")
 WATERMARK = "3 days"
 
 
-def _day_ts() -> F.Column:
-    return F.to_timestamp(F.col("folder_date"))
-
-
 def funnel_rows(df: DataFrame) -> DataFrame:
     """(folder_date, src, step, user_id) rows of the funnel steps."""
     return (df.select("folder_date", blank_to(norm(F.col("source")), "unknown").alias("src"),
