@@ -587,3 +587,33 @@ SELECT brand, count(*) AS rows, count(x) AS count, avg(x) AS mean, stddev_samp(x
        quantile_cont(x, 0.25) AS p25, quantile_cont(x, 0.5) AS p50, quantile_cont(x, 0.75) AS p75, max(x) AS max
 FROM b GROUP BY brand
 """
+
+
+# Columns of the action log and how SQL treats them: numeric, float (NaN as
+# NULL), datetime or text.
+ACTION_COLUMN_KINDS = [
+    ("action_id", "numeric"), ("user_id", "numeric"), ("folder_date", "datetime"), ("action_ts", "datetime"),
+    ("source", "text"), ("action", "text"), ("package_code", "text"), ("amount", "float"),
+    ("platform", "text"), ("device_name", "text"), ("app_version", "text"), ("session_seconds", "numeric"),
+    ("props", "text"),
+]
+
+
+def _overview_lite_sql() -> str:
+    parts = []
+    for c, kind in ACTION_COLUMN_KINDS:
+        x = f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)" if kind == "float" else c
+        zero = f"count(*) FILTER (WHERE {x} = 0)" if kind in ("numeric", "float") else "0"
+        empty = f"count(*) FILTER (WHERE {x} IN ('', '{{}}', '[]'))" if kind == "text" else "0"
+        parts.append(f"SELECT '{c}' AS feature, count(*) AS t, count(DISTINCT {x}) AS u, count(*) - count({x}) AS m, "
+                     f"{zero} AS z, {empty} AS e FROM app_actions")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT feature, t AS count_total, u AS count_unique, t - u - CASE WHEN m > 0 THEN 1 ELSE 0 END AS count_dup,
+       z AS count_zero, 100.0 * z / t AS zero_pct, e AS count_empty, m AS count_missing, 100.0 * m / t AS missing_pct,
+       100 - 100.0 * m / t AS hit_rate
+FROM ({body})
+"""
+
+
+ACTION_LOG_OVERVIEW_LITE_SQL = _overview_lite_sql()
