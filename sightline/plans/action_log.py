@@ -617,3 +617,28 @@ FROM ({body})
 
 
 ACTION_LOG_OVERVIEW_LITE_SQL = _overview_lite_sql()
+
+
+# Stored column order of the tables searched for a candidate key.
+KEY_SEARCH_COLUMNS = {
+    "app_actions": [c for c, _ in ACTION_COLUMN_KINDS],
+    "interest_scores": ["user_id", "cate", "cls", "score", "snapshot_date"],
+    "subscribers": ["user_id", "masked_phone", "gender", "age", "occupation_id", "location_id", "home_lat",
+                    "home_lon", "signup_ts", "platform", "device_name", "monthly_spend", "is_churned"],
+}
+
+
+def _candidate_keys_sql() -> str:
+    parts = []
+    for table, cols in KEY_SEARCH_COLUMNS.items():
+        m = len(cols)
+        counts = ", ".join(f"count(DISTINCT row({', '.join(cols[:k])})) AS k{k}" for k in range(1, m + 1))
+        pick = " ".join(f"WHEN k{k} = k{m} THEN {k}" for k in range(1, m))
+        names = "[" + ", ".join(f"'{c}'" for c in cols) + "]"
+        parts.append(f"SELECT '{table}' AS table_name, list_slice({names}, 1, k) AS key_columns, k::INT AS prefix_len, "
+                     f"n AS n_rows_distinct FROM (SELECT CASE {pick} ELSE {m} END AS k, k{m} AS n "
+                     f"FROM (SELECT {counts} FROM {table}))")
+    return "\nUNION ALL\n".join(parts)
+
+
+CANDIDATE_KEYS_SQL = _candidate_keys_sql()
