@@ -534,3 +534,35 @@ def _column_profile_sql(table: str, kinds) -> str:
 
 
 SUBSCRIBER_COLUMN_PROFILE_SQL = _column_profile_sql("subscribers", SUBSCRIBER_COLUMN_KINDS)
+
+
+def _overview_sql(table: str, kinds) -> str:
+    parts = []
+    for c, kind in kinds:
+        x = _nan_free(c) if kind == "float" else c
+        role = "numeric" if kind in ("numeric", "float") else kind
+        num = role == "numeric"
+        zero = (f"count(*) FILTER (WHERE {x} = 0)" if num else
+                f"count(*) FILTER (WHERE {x} = '0')" if role == "categorical" else "0")
+        neg = f"count(*) FILTER (WHERE {x} < 0)" if num else "0"
+        empty = f"count(*) FILTER (WHERE {x} IN ('', '{{}}', '[]'))" if role == "categorical" else "0"
+        if role == "datetime":
+            render = "rtrim(rtrim(strftime(v, '%Y-%m-%d %H:%M:%S.%f'), '0'), '.')"
+        else:
+            render = "CAST(v AS VARCHAR)"
+        mode = (f"(SELECT {render} FROM (SELECT {x} AS v, count(*) AS n FROM {table} GROUP BY 1 "
+                f"ORDER BY n DESC, v IS NULL, v LIMIT 1))")
+        mode_n = f"(SELECT count(*) AS n FROM {table} GROUP BY {x} ORDER BY n DESC LIMIT 1)"
+        parts.append(f"SELECT '{c}' AS feature, '{role}' AS role, count(*) AS total, count(DISTINCT {x}) AS n_distinct, "
+                     f"count(*) - count({x}) AS n_null, {zero} AS n_zero, {neg} AS n_negative, {empty} AS n_empty, "
+                     f"{mode} AS mode, {mode_n} AS mode_count FROM {table}")
+    body = "\nUNION ALL\n".join(parts)
+    return f"""
+SELECT feature, role, total, n_distinct, n_null, n_null * 1.0 / total AS null_share, n_zero, n_zero * 1.0 / total AS zero_share,
+       n_negative, n_negative * 1.0 / total AS negative_share, n_empty, n_empty * 1.0 / total AS empty_share,
+       1 - n_null * 1.0 / total AS hit_rate, mode, mode_count, mode_count * 1.0 / total AS mode_share
+FROM ({body})
+"""
+
+
+SUBSCRIBER_OVERVIEW_SQL = _overview_sql("subscribers", SUBSCRIBER_COLUMN_KINDS)
