@@ -147,7 +147,36 @@ def gbt_importance(df: DataFrame, target: str, predictors: list[str], binary: bo
         model = Pipeline(stages=stages + [est]).fit(frame)
     finally:
         frame.unpersist()
-    imp = model.stages[-1].featureImportances.toArray().tolist()
+    return _ranked_importances(spark, names, model.stages[-1].featureImportances.toArray().tolist())
+
+
+def gbt_importance_multiclass(df: DataFrame, target: Column, predictors: list[str], max_iter: int = 20,
+                              depth: int = 5) -> DataFrame:
+    """Importances for a target with more than two classes: one boosted model per class
+    (one-vs-rest, as Spark's boosted trees are binary), importances averaged over the classes."""
+    from pyspark.ml.classification import OneVsRest
+
+    spark = df.sparkSession
+    base = df.withColumn("_cls", target.cast("string")).filter(F.col("_cls").isNotNull())
+    base = drop_rare_classes(base, "_cls")
+    frame, stages, names = feature_frame(base, F.col("_cls"), predictors)
+    frame = frame.withColumnRenamed("label", "_cls")
+    indexer = StringIndexer(inputCol="_cls", outputCol="label")
+    ovr = OneVsRest(classifier=GBTClassifier(maxIter=max_iter, maxDepth=depth, seed=SEED, maxBins=64,
+                                             checkpointInterval=_ckpt(spark)),
+                    featuresCol="features", labelCol="label")
+    frame = frame.persist()
+    try:
+        model = Pipeline(stages=stages + [indexer, ovr]).fit(frame)
+    finally:
+        frame.unpersist()
+    per_class = [m.featureImportances.toArray() for m in model.stages[-1].models]
+    avg = [float(sum(v[i] for v in per_class) / len(per_class)) for i in range(len(names))]
+    return _ranked_importances(spark, names, avg)
+
+
+def _ranked_importances(spark, names: list[str], imp: list[float]) -> DataFrame:
+    """Importances normalised to sum to one and ranked (ties by feature name)."""
     total = sum(imp)
     rows = [(n, float(v / total) if total > 0 else 1.0 / len(names)) for n, v in zip(names, imp)]
     out = spark.createDataFrame(rows, "feature string, importance double")

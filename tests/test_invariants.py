@@ -248,3 +248,13 @@ def test_numeric_stats_severity_rule(spark):
     out = CP.numeric_stats_diff(left, right, F.col("x"), F.col("x")).toPandas().set_index("stat")
     assert out.loc["max", "severity"] == 2
     assert out.loc["min", "severity"] == 0
+
+
+def test_multiclass_importance(spark):
+    from sightline.functions.columns import norm
+    from sightline.operators.models import gbt_importance_multiclass
+    df = spark.read.parquet(os.path.join(small(), "subscribers.parquet"))
+    preds = ["age", "monthly_spend", "is_churned", "device_name"]
+    out = gbt_importance_multiclass(df, norm(F.col("platform")), preds, max_iter=5, depth=3).toPandas()
+    assert set(out["feature"]) == set(preds)
+    assert abs(out["importance"].sum() - 1) < 1e-9 and (out["importance"] >= 0).all()
