@@ -30,3 +30,20 @@ def test_same_result_in_any_session_zone(spark, zone, fn, sql):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same_rows(got, duckdb_result(d, sql), f"{fn.__name__} in {zone}")
+
+
+def test_clamped_range_is_the_same_instant_in_any_zone(spark):
+    from pyspark.sql import functions as F
+    d = os.path.join(data_root(), "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    rows = []
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Ho_Chi_Minh"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            r = AL.clamped_range_counts(spark, d).select(
+                F.unix_seconds("from_ts").alias("f"), F.unix_seconds("to_ts").alias("t"),
+                "rows_in_range", "actions_in_range").first()
+            rows.append(tuple(r))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows[0] == rows[1] == rows[2]
