@@ -71,7 +71,8 @@ def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's loss under a model of well-rated, inoffensive documents and under one of all documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
-    return cross_entropy.cross_entropy_difference(docs, docs.join(good, "doc_id", "left_semi"), docs)
+    # The texts' join has one form at every size, so that small runs tell what large ones need.
+    return cross_entropy.cross_entropy_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"), docs)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
