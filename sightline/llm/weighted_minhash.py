@@ -272,7 +272,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     members = stored(members.join(buckets, "bucket")
                      .select("bucket", "id", "blocks", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block")),
                      "bucket-members")
-    texts = docs.join(members.select("id").distinct(), "id", "left_semi")
+    # The texts' join has one form at every size, so that small runs tell what large ones need.
+    texts = docs.join(members.select("id").distinct().hint("merge"), "id", "left_semi")
     sets = stored(_weighted_sets(texts, "text", frequent).dropDuplicates(["id"]), "weighted-sets")
     members = members.join(sets, "id")
     links = stored(_links_in_blocks(members, threshold), "verified-links")
