@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightline.llm.stored import stored
 from sightline.llm.word_hashes import hashed_words, mix, text_slices
 
 MIN_SHARE = 2e-6
@@ -78,6 +79,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
     scored alike.
     """
     spark = docs.sparkSession
+    target = stored(target.select(text), "target-texts")
     words = _both(target, background, text, lambda w, ends: w).persist()
     totals = words.agg(F.sum("target"), F.sum("background")).first()
     totals = np.array([t or 0 for t in totals], float)
