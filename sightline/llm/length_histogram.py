@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.stored import stored
-from sightline.llm.text_pieces import library_encoder
+from sightline.llm.text_pieces import ENCODED_BYTES, library_encoder
+from sightline.llm.word_hashes import text_slices
 
 #: Lengths that share a partial sum.
 RANGE = 1024
@@ -20,7 +21,7 @@ def encoded_lengths(docs: DataFrame, definition: str, text: str = "text") -> Dat
 
     def count(batches):
         encoder = library_encoder(shared.value)
-        for batch in batches:
+        for batch in text_slices(batches, text, ENCODED_BYTES):
             _, ends = encoder.encode(batch.column(0).to_pylist())
             lengths, documents = np.unique(np.diff(ends), return_counts=True)
             yield pa.record_batch([pa.array(lengths.astype(np.int64)), pa.array(documents.astype(np.int64))], ["length", "documents"])

@@ -19,7 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.text_pieces import PATTERN, TextEncoder, gather
+from sightline.llm.text_pieces import ENCODED_BYTES, PATTERN, TextEncoder, gather
+from sightline.llm.word_hashes import text_slices
 
 
 def byte_characters() -> list[str]:
@@ -147,7 +148,7 @@ def bpe_encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text: s
     def encode(batches):
         table = MergeTable(shared.value)
         encoder = TextEncoder(table.encode_pieces, table.special)
-        for batch in batches:
+        for batch in text_slices(batches, text, ENCODED_BYTES):
             ids, ends = encoder.encode(batch.column(1).to_pylist())
             ids = ids.astype("<u4", copy=False)
             packed = [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]

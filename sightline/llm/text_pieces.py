@@ -17,6 +17,8 @@ import regex
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its pieces when it knows more than this many.
 MAX_KNOWN = 400_000
+#: Text that a task encodes at a time.
+ENCODED_BYTES = 16 << 20
 #: White space other than the space and the line feed.
 RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
@@ -100,8 +102,9 @@ def library_pieces(tokenizer, border: str | None) -> Callable[[list[str]], tuple
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         groups = [border.join(pieces[i:i + 4096]) + border for i in range(0, len(pieces), 4096)]
-        found = tokenizer.encode_batch_fast(groups, add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        # One group at a time: the library's results are many times larger than the ids.
+        ids = np.concatenate([np.array(tokenizer.encode_batch_fast([g], add_special_tokens=False)[0].ids, np.uint32)
+                              for g in groups])
         ends = np.flatnonzero(ids == mark)
         return ids[ids != mark], np.concatenate([[0], ends - np.arange(len(ends))])
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.text_pieces import library_encoder
+from sightline.llm.text_pieces import ENCODED_BYTES, library_encoder
+from sightline.llm.word_hashes import text_slices
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 256
@@ -132,7 +134,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         writer = SequenceWriter(path, np.dtype(np.uint16 if size <= 1 << 16 else np.uint32), length)
         encoder = library_encoder(shared.value)
         least = first.column(0)[0].as_py()
-        for batch in (b for group in ([first], batches) for b in group):
+        for batch in text_slices(chain([first], batches), "text", ENCODED_BYTES):
             ids, ends = encoder.encode(batch.column(1).to_pylist())
             writer.write(batch.column(0), np.insert(ids, ends[1:], end_id), ends + np.arange(len(ends)))
         yield pa.record_batch([[path], pa.array([least], pa.int64()), [writer.close()]], ["path", "least", "n_tokens"])

@@ -62,13 +62,13 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[ends[0]:ends[-1]], ends - ends[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about SLICE_BYTES of text, or a single longer value."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds up to ``size`` bytes of text, or a single longer value."""
     for batch in batches:
         _, ends = text_buffers(batch.column(batch.schema.get_field_index(column)))
         row = 0
         while row < batch.num_rows:
-            stop = int(np.searchsorted(ends, ends[row] + SLICE_BYTES, side="right")) - 1
+            stop = int(np.searchsorted(ends, ends[row] + size, side="right")) - 1
             stop = min(max(stop, row + 1), batch.num_rows)
             yield batch.slice(row, stop - row)
             row = stop
