@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.llm.stored import stored
-from sightline.llm.text_pieces import ENCODED_BYTES, library_encoder
+from sightline.llm.text_pieces import ENCODED_BYTES, LibraryEncoder
 from sightline.llm.word_hashes import text_slices
 
 #: Lengths that share a partial sum.
@@ -20,7 +20,7 @@ def encoded_lengths(docs: DataFrame, definition: str, text: str = "text") -> Dat
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches):
-        encoder = library_encoder(shared.value)
+        encoder = LibraryEncoder(shared.value)
         for batch in text_slices(batches, text, ENCODED_BYTES):
             _, ends = encoder.encode(batch.column(0).to_pylist())
             lengths, documents = np.unique(np.diff(ends), return_counts=True)

@@ -23,6 +23,9 @@ from sightline.llm.text_pieces import ENCODED_BYTES, PATTERN, TextEncoder, gathe
 from sightline.llm.word_hashes import text_slices
 
 
+INDEXED_AT_ONCE = 1 << 18
+
+
 def byte_characters() -> list[str]:
     """The printable character by which byte-level vocabularies write each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -59,7 +62,7 @@ class MergeTable:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each pair of symbols; -1 if the pair cannot merge."""
-        pairs = left * self.width + right
+        pairs = left.astype(np.int64) * self.width + right
         at = np.minimum(np.searchsorted(self.pairs, pairs), len(self.pairs) - 1)
         return np.where(self.pairs[at] == pairs, self.order[at], -1)
 
@@ -75,8 +78,8 @@ class MergeTable:
         ends = np.cumsum(lengths)
         n = int(ends[-1])
         # One spare symbol at the end stands for "no neighbour" on either side.
-        symbol = np.append(self.first[np.frombuffer(b"".join(raw), np.uint8)], -1)
-        following, previous = np.arange(1, n + 2), np.arange(-1, n)
+        symbol = np.append(self.first[np.frombuffer(b"".join(raw), np.uint8)], -1).astype(np.int32)
+        following, previous = np.arange(1, n + 2, dtype=np.int32), np.arange(-1, n, dtype=np.int32)
         following[ends - 1] = n
         previous[ends - lengths] = n
         following[n] = previous[n] = n
@@ -100,7 +103,8 @@ class MergeTable:
                     heapq.heappush(ranks, r)
                 positions[r].append(at[a:b])
 
-        index(np.arange(n))
+        for start in range(0, n, INDEXED_AT_ONCE):
+            index(np.arange(start, min(start + INDEXED_AT_ONCE, n), dtype=np.int32))
         while ranks:
             r = heapq.heappop(ranks)
             at = np.concatenate(positions.pop(r))

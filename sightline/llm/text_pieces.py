@@ -16,9 +16,9 @@ import regex
 #: Split pattern of byte-level BPE vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its pieces when it knows more than this many.
-MAX_KNOWN = 400_000
+MAX_KNOWN = 300_000
 #: Text that a task encodes at a time.
-ENCODED_BYTES = 16 << 20
+ENCODED_BYTES = 8 << 20
 #: White space other than the space and the line feed.
 RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
@@ -87,36 +87,19 @@ class TextEncoder:
         return gather(self.ids, self.offsets[flat], lengths), ends[texts_end]
 
 
-def library_pieces(tokenizer, border: str | None) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """Piece encoder that asks a tokenizer of the ``tokenizers`` library.
+class LibraryEncoder:
+    """Encodes batches of texts with the ``tokenizers`` library; the tokenizer is the JSON text of its file."""
 
-    Many pieces go in one call, held apart by the special token ``border``.
-    """
-    if border is None:
-        def one_by_one(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-            return np.concatenate(found), np.concatenate([[0], np.cumsum([len(i) for i in found])]).astype(np.int64)
-
-        return one_by_one
-    mark = tokenizer.token_to_id(border)
-
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        groups = [border.join(pieces[i:i + 4096]) + border for i in range(0, len(pieces), 4096)]
-        # One group at a time: the library's results are many times larger than the ids.
-        ids = np.concatenate([np.array(tokenizer.encode_batch_fast([g], add_special_tokens=False)[0].ids, np.uint32)
-                              for g in groups])
-        ends = np.flatnonzero(ids == mark)
-        return ids[ids != mark], np.concatenate([[0], ends - np.arange(len(ends))])
-
-    return encode
-
-
-def library_encoder(definition: str) -> TextEncoder:
-    """Text encoder of a byte-level BPE tokenizer given as the JSON text of its file."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    special = {t.content: i for i, t in sorted(tokenizer.get_added_tokens_decoder().items())}
-    return TextEncoder(library_pieces(tokenizer, next(iter(special), None)), special)
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.vocabulary = self.tokenizer.get_vocab_size()
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts end to end, and their n + 1 offsets (null: no ids)."""
+        # One text at a time: the library's results are many times larger than the ids.
+        ids = [np.array(self.tokenizer.encode_batch_fast([t or ""], add_special_tokens=False)[0].ids, np.uint32) for t in texts]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)

@@ -20,7 +20,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.text_pieces import ENCODED_BYTES, library_encoder
+from sightline.llm.text_pieces import ENCODED_BYTES, LibraryEncoder
 from sightline.llm.word_hashes import text_slices
 
 SEQUENCE = 2048
@@ -123,16 +123,14 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches):
-        from tokenizers import Tokenizer
-
         batches = (b for b in batches if b.num_rows)
         first = next(batches, None)
         if first is None:
             return
-        size = max(Tokenizer.from_str(shared.value).get_vocab_size(), end_id + 1)
+        encoder = LibraryEncoder(shared.value)
+        size = max(encoder.vocabulary, end_id + 1)
         path = f"{folder}/{uuid.uuid4().hex}"
         writer = SequenceWriter(path, np.dtype(np.uint16 if size <= 1 << 16 else np.uint32), length)
-        encoder = library_encoder(shared.value)
         least = first.column(0)[0].as_py()
         for batch in text_slices(chain([first], batches), "text", ENCODED_BYTES):
             ids, ends = encoder.encode(batch.column(1).to_pylist())
