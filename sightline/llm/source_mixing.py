@@ -94,7 +94,8 @@ def mix_sources(docs: DataFrame, weights: list[float], budget: float = 1.5, max_
     last = (drawn.join(cuts, (F.col("number") == F.col("cut_number")) & (F.col("slot") == F.col("cut_slot")))
             .withColumn("middle", F.col("before") + F.coalesce(F.sum("size").over(inside), F.lit(0)) + F.col("size") / 2)
             .filter("middle <= rest").groupBy(F.col("number").alias("last_number")).agg(F.max(place).alias("last")))
-    ends = cuts.join(last, F.col("cut_number") == F.col("last_number"), "left").select("cut_number", "cut_slot", "last")
+    ends = stored(cuts.join(last, F.col("cut_number") == F.col("last_number"), "left")
+                  .select("cut_number", "cut_slot", "last"), "source-ends")
     again = (F.col("slot") < F.col("cut_slot")) | ((F.col("slot") == F.col("cut_slot")) & (place <= F.col("last")))
     return (drawn.join(ends, F.col("number") == F.col("cut_number"), "left")
             .withColumn("copies", F.col("whole") + F.when(again, 1).otherwise(0))
