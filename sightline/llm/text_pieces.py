@@ -100,6 +100,7 @@ class LibraryEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and their n + 1 offsets (null: no ids)."""
-        # One text at a time: the library's results are many times larger than the ids.
-        ids = [np.array(self.tokenizer.encode_batch_fast([t or ""], add_special_tokens=False)[0].ids, np.uint32) for t in texts]
+        # A few texts at a time: the library's results are many times larger than the ids.
+        ids = [np.array(e.ids, np.uint32) for i in range(0, len(texts), 32)
+               for e in self.tokenizer.encode_batch_fast([t or "" for t in texts[i:i + 32]], add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
