@@ -7,6 +7,7 @@ encoded once, and a text's ids are gathered from those of its pieces.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from itertools import islice
 
@@ -16,7 +17,7 @@ import regex
 #: Split pattern of byte-level BPE vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its pieces when it knows more than this many.
-MAX_KNOWN = 300_000
+MAX_KNOWN = 200_000
 #: Text that a task encodes at a time.
 ENCODED_BYTES = 8 << 20
 #: White space other than the space and the line feed.
@@ -87,20 +88,27 @@ class TextEncoder:
         return gather(self.ids, self.offsets[flat], lengths), ends[texts_end]
 
 
-class LibraryEncoder:
-    """Encodes batches of texts with the ``tokenizers`` library; the tokenizer is the JSON text of its file."""
+def library_encoder(definition: str) -> TextEncoder:
+    """Text encoder that asks the ``tokenizers`` library for the ids of new pieces.
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.vocabulary = self.tokenizer.get_vocab_size()
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts end to end, and their n + 1 offsets (null: no ids)."""
-        # A few texts at a time: the library's results are many times larger than the ids.
-        ids = [np.array(e.ids, np.uint32) for i in range(0, len(texts), 32)
-               for e in self.tokenizer.encode_batch_fast([t or "" for t in texts[i:i + 32]], add_special_tokens=False)]
-        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
+    ``definition`` is the JSON text of a byte-level BPE tokenizer's file.  Many
+    pieces go in one call, held apart by a special token, so the tokenizer needs one.
+    """
+    # Tasks already use all cores; threads of the library would only compete with them.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    special = {t.content: i for i, t in sorted(tokenizer.get_added_tokens_decoder().items())}
+    border, mark = next(iter(special.items()))
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # One group at a time: the library's results are many times larger than the ids.
+        groups = (border.join(pieces[i:i + 1024]) + border for i in range(0, len(pieces), 1024))
+        ids = np.concatenate([np.array(tokenizer.encode_batch_fast([g], add_special_tokens=False)[0].ids, np.uint32) for g in groups])
+        ends = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.concatenate([[0], ends - np.arange(len(ends))])
+
+    return TextEncoder(encode, special)

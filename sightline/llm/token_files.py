@@ -9,6 +9,7 @@ beside it lists where each document starts.
 
 from __future__ import annotations
 
+import json
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.text_pieces import ENCODED_BYTES, LibraryEncoder
+from sightline.llm.text_pieces import ENCODED_BYTES, library_encoder
 from sightline.llm.word_hashes import text_slices
 
 SEQUENCE = 2048
@@ -120,6 +121,9 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     of its own names, and only files of finished tasks are listed.
     """
     spark = docs.sparkSession
+    spec = json.loads(definition)
+    largest = max(end_id, *spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"]))
+    kind = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches):
@@ -127,10 +131,9 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
         first = next(batches, None)
         if first is None:
             return
-        encoder = LibraryEncoder(shared.value)
-        size = max(encoder.vocabulary, end_id + 1)
+        encoder = library_encoder(shared.value)
         path = f"{folder}/{uuid.uuid4().hex}"
-        writer = SequenceWriter(path, np.dtype(np.uint16 if size <= 1 << 16 else np.uint32), length)
+        writer = SequenceWriter(path, kind, length)
         least = first.column(0)[0].as_py()
         for batch in text_slices(chain([first], batches), "text", ENCODED_BYTES):
             ids, ends = encoder.encode(batch.column(1).to_pylist())
