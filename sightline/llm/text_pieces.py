@@ -19,7 +19,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A task forgets its pieces when it knows more than this many.
 MAX_KNOWN = 200_000
 #: Text that a task encodes at a time.
-ENCODED_BYTES = 8 << 20
+ENCODED_BYTES = 4 << 20
 #: White space other than the space and the line feed.
 RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 

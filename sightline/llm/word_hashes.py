@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _PIECE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
