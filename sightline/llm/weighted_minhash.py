@@ -221,23 +221,26 @@ def _links_across_blocks(members: DataFrame, united: DataFrame, threshold: float
               .withColumn("root", F.coalesce("root", "id")))
     main = (placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
             .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main")))
-    rest = (placed.join(main, "bucket").filter(F.col("root") != F.col("main"))
+    rest = stored(placed.join(main, "bucket").filter(F.col("root") != F.col("main"))
             .withColumn("against", F.explode(F.expr("sequence(0, blocks - 1)"))).filter("against != block")
-            .select("bucket", F.col("against").alias("block"), F.col("block").alias("home"), "id", "items", "weights"))
+            .select("bucket", F.col("against").alias("block"), F.col("block").alias("home"), "id", "items", "weights"),
+                  "outside-main-component")
 
     def link(left, right):
         links = {"a": [], "b": []}
         if left.num_rows and right.num_rows:
-            near, far = _Sets(left), _Sets(right)
+            near, far, roots = _Sets(left), _Sets(right), right.column("root").to_numpy()
             for i in range(len(near.ids)):
-                for j in np.flatnonzero(far.similarity(*near.one(i)) >= threshold)[:1]:
+                linked = np.flatnonzero(far.similarity(*near.one(i)) >= threshold)
+                # One link into each component is enough.
+                for j in linked[np.unique(roots[linked], return_index=True)[1]]:
                     links["a"].append(int(near.ids[i]))
                     links["b"].append(int(far.ids[j]))
         return pa.table({k: pa.array(v, pa.int64()) for k, v in links.items()})
 
-    homes = rest.select("bucket", "block", "home").distinct()
+    homes = rest.select("bucket", "block", F.col("home").alias("from")).distinct()
     return (rest.groupBy("bucket", "block", "home")
-            .cogroup(members.join(homes, ["bucket", "block"]).groupBy("bucket", "block", "home"))
+            .cogroup(placed.join(homes, ["bucket", "block"]).groupBy("bucket", "block", "from"))
             .applyInArrow(link, "a long, b long"))
 
 
