@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.stored import stored
-from sightline.llm.word_hashes import hashed_words, mix, text_slices
+from sightline.llm.word_hashes import bound_batches, hashed_words, mix, text_slices
 
 MIN_SHARE = 2e-6
 #: Weight of the single-word estimate, in observations, within that of a pair.
@@ -79,6 +79,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, background: Dat
     scored alike.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     target = stored(target.select(text), "target-texts")
     words = _both(target, background, text, lambda w, ends: w).persist()
     totals = words.agg(F.sum("target"), F.sum("background")).first()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.dense_counts import BLOCK, sum_over_corpus, to_arrays
-from sightline.llm.word_hashes import text_slices, word_spans
+from sightline.llm.word_hashes import bound_batches, text_slices, word_spans
 
 SLOTS = 1 << 15
 SWITCH_PENALTY = 12.0
@@ -140,6 +140,7 @@ def identify_languages(docs: DataFrame, known: DataFrame, id_col: str = "doc_id"
     Of equally strong languages the first by name wins.  Rows that repeat are
     judged alike.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(learn_languages(known, text, lang))
     span = pa.list_(pa.struct([("lang", pa.string()), ("words", pa.int32())]))
 

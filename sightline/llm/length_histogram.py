@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sightline.llm.stored import stored
 from sightline.llm.text_pieces import ENCODED_BYTES, library_encoder
-from sightline.llm.word_hashes import text_slices
+from sightline.llm.word_hashes import bound_batches, text_slices
 
 #: Lengths that share a partial sum.
 RANGE = 1024
@@ -17,6 +17,7 @@ RANGE = 1024
 
 def encoded_lengths(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
     """Number of documents per encoded length (null text: length 0)."""
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def count(batches):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.text_pieces import ENCODED_BYTES, PATTERN, TextEncoder, gather
-from sightline.llm.word_hashes import text_slices
+from sightline.llm.word_hashes import bound_batches, text_slices
 
 
 INDEXED_AT_ONCE = 1 << 18
@@ -147,6 +147,7 @@ def bpe_encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text: s
     ids.  The strings of special tokens in a text become their ids.  Rows that
     repeat are encoded one by one.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):

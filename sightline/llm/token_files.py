@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.text_pieces import ENCODED_BYTES, library_encoder
-from sightline.llm.word_hashes import text_slices
+from sightline.llm.word_hashes import bound_batches, text_slices
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 256
@@ -121,6 +121,7 @@ def write_token_files(docs: DataFrame, definition: str, folder: str, end_id: int
     of its own names, and only files of finished tasks are listed.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     spec = json.loads(definition)
     largest = max(end_id, *spec["model"]["vocab"].values(), *(t["id"] for t in spec["added_tokens"]))
     kind = np.dtype(np.uint16 if largest < 1 << 16 else np.uint32)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.divergence_rules import COMMON_WORDS
-from sightline.llm.word_hashes import hashed_words, shingles, text_buffers, text_slices
+from sightline.llm.word_hashes import bound_batches, hashed_words, shingles, text_buffers, text_slices
 
 LABELLERS = ["symbols", "capitals", "exclamations", "repeated phrases", "repeated lines", "sentence marks", "common words"]
 #: Documents the scorer learns from; about this many are drawn by a hash of their id.
@@ -148,6 +148,7 @@ def classify_quality(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
     are scored alike.  An empty table gives no rows.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
 
     def patterns(batches):

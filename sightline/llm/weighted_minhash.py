@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sightline.llm.components import connected_components
 from sightline.llm.dense_counts import BLOCK, sum_over_corpus
 from sightline.llm.stored import stored
-from sightline.llm.word_hashes import hashed_words, mix, shingles, text_slices
+from sightline.llm.word_hashes import bound_batches, hashed_words, mix, shingles, text_slices
 
 BANDS = 10
 ROWS = 3
@@ -256,6 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     agree.  Rows with a null id are left out.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     docs = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
     frequent = spark.sparkContext.broadcast(frequent_shingles(docs, "text", docs.count()))
     signed = stored(_signatures(docs, "id", "text", frequent), "signatures")
