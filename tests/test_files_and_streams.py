@@ -80,6 +80,19 @@ def test_stream_funnel_equals_batch_after_restart(spark, tmp_path):
                                   frame(want.select(*keys, "users"), keys), check_dtype=False)
 
 
+def test_streams_count_a_day_that_arrives_last(spark, tmp_path):
+    df = actions(spark)
+    days = all_days(df)
+    root = str(tmp_path / "in")
+    for part in (days[1:], days[:1]):
+        write_days(df, root, part)
+        funnel = ST.stream_daily_funnel(spark, root, df.schema, str(tmp_path / "f"), str(tmp_path / "fc"), 5)
+        revenue = ST.stream_revenue(spark, root, df.schema, str(tmp_path / "r"), str(tmp_path / "rc"), 5)
+    for got, want, keys in ((funnel, ST.daily_funnel_batch(df), ["folder_date", "src", "step"]),
+                            (revenue, ST.revenue_batch(df), ["folder_date", "package_code"])):
+        pd.testing.assert_frame_equal(frame(got.select(*want.columns), keys), frame(want, keys), check_dtype=False)
+
+
 def test_stream_revenue_counts_redelivered_actions_once(spark, tmp_path):
     df = actions(spark)
     days = all_days(df)
