@@ -19,7 +19,7 @@ EMPTY_SHARE = 0.0001
 
 
 def _share(n: Column, total: Column) -> Column:
-    s = F.coalesce(n, F.lit(0)) / total
+    s = F.try_divide(F.coalesce(n, F.lit(0)), total)  # null, and so a null PSI, for a side without values
     return F.when(s == 0, F.lit(EMPTY_SHARE)).otherwise(s)
 
 
@@ -48,7 +48,8 @@ def bucket_psi(values: DataFrame, edges: DataFrame, keys: list[str], buckets: in
     ``values``: keys…, side ('e' or 'a'), x.  ``edges``: keys…, inner (array of
     buckets − 1 edges).  Output: keys…, bucket, e_n, a_n, e_tot, a_tot, e, a, psi.
     """
-    counted = values.join(edges, keys) if keys else values.crossJoin(F.broadcast(edges))
+    # One row of edges per key: a column or bucket type, never a value of the data.
+    counted = values.join(F.broadcast(edges), keys) if keys else values.crossJoin(F.broadcast(edges))
     counts = (counted.groupBy(*keys, B.inner_edge_bucket(F.col("x"), F.col("inner")).alias("bucket"))
               .agg(F.count_if(F.col("side") == "e").alias("e_n"), F.count_if(F.col("side") == "a").alias("a_n")))
     totals = values.groupBy(*keys).agg(F.count_if(F.col("side") == "e").alias("e_tot"),

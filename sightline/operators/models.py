@@ -189,7 +189,6 @@ def gbt_validation_auc(df: DataFrame, target: str, key: list[str], predictors: l
     """Stratified 80/20 split, boosted trees on train, ROC AUC on validation vs a constant baseline."""
     spark = df.sparkSession
     checkpoint_dir(spark)
-    df = drop_rare_classes(df, target)
     split = exact_split(df, key, 0.8, SEED, strata=target).checkpoint()
     frame, stages, _ = feature_frame(split, F.col(target).cast("double"), predictors, carry=("split",))
     est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,

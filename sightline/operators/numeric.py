@@ -156,7 +156,7 @@ def kde_grid(df: DataFrame, x: Column, n_points: int = 100) -> DataFrame:
 
     Rows are first reduced to (distinct value, rows); every task expands its
     values against the grid and partially sums them, so only n_points partial
-    sums per task are shuffled.
+    sums per task are shuffled.  A constant column has no density (null).
     """
     vals = df.select(x.cast("double").alias("x")).filter(F.col("x").isNotNull())
     params = F.broadcast(vals.agg(F.min("x").alias("lo"), F.max("x").alias("hi"),
@@ -173,7 +173,7 @@ def kde_grid(df: DataFrame, x: Column, n_points: int = 100) -> DataFrame:
     g = F.col("lo") + F.col("k") * F.col("step")
     return (expanded.groupBy("k")
             .agg(F.first(g).alias("g"),
-                 F.sum(F.col("w") * F.exp(-0.5 * F.pow((g - F.col("x")) / F.col("h"), 2)) / F.col("norm"))
+                 F.sum(F.col("w") * F.try_divide(F.exp(-0.5 * F.pow(F.try_divide(g - F.col("x"), F.col("h")), 2)), F.col("norm")))
                  .alias("density"))
             .select(F.col("k").cast("int").alias("k"), "g", "density")
             .orderBy("k"))
@@ -195,5 +195,5 @@ def percentiles_side_by_side(df: DataFrame, x1: Column, x2: Column, step: float
     n = int(round(1 / step))
     probs = [round(i * step, 10) for i in range(n + 1)]
     agg = df.agg(quantiles(x1.cast("double"), probs).alias("a"), quantiles(x2.cast("double"), probs).alias("b"))
-    return agg.select(F.inline(F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("p"),
-                                            F.col("a").alias("q1"), F.col("b").alias("q2"))))
+    return (agg.select("a", "b", F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("i", "p"))
+            .select("p", F.get("a", F.col("i")).alias("q1"), F.get("b", F.col("i")).alias("q2")))

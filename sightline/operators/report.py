@@ -77,7 +77,8 @@ def numeric_block(df: DataFrame, columns: list[str], max_bins: int = 50) -> Data
               .withColumn("width", B.nice_width(F.try_divide(F.col("hi") - F.col("lo"), F.col("nb"))))
               .withColumn("start", B.bin_start(F.col("lo"), F.col("width")))
               .withColumn("nbins", B.closed_bin_count(F.col("hi"), F.col("start"), F.col("width"))))
-    hist = (long.filter(F.col("x").isNotNull()).join(params, "feature")
+    # One row of parameters per column of the table.
+    hist = (long.filter(F.col("x").isNotNull()).join(F.broadcast(params), "feature")
             .groupBy("feature", B.closed_bin(F.col("x"), F.col("start"), F.col("width"), F.col("nbins")).alias("bin"))
             .agg(F.count(F.lit(1)).alias("count"), F.first("start").alias("start"), F.first("width").alias("width"))
             .select("feature", F.lit("histogram").alias("block"), F.col("bin").cast("string").alias("item"),

@@ -58,7 +58,7 @@ def open_bins(df: DataFrame, columns: list[str], nbins_list=STORE_BINS) -> DataF
     params = (ranges.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(n,) for n in nbins_list], "nbins int")))
               .withColumn("width", B.nice_width((F.col("hi") - F.col("lo")) / F.col("nbins")))
               .withColumn("start", B.bin_start(F.col("lo"), F.col("width"))))
-    return (long.join(params, "feature")
+    return (long.join(F.broadcast(params), "feature")  # a few rows per column of the table
             .groupBy("feature", "nbins", B.position(F.col("x"), F.col("start"), F.col("width")).alias("bin"))
             .agg(F.count(F.lit(1)).alias("count"), F.first("start").alias("start"), F.first("width").alias("width"))
             .select("feature", "nbins", F.col("bin").cast("bigint").alias("bin"),
@@ -111,7 +111,7 @@ class RawSide:
     def bucket_counts(self, features: list[str], params: DataFrame) -> DataFrame:
         """(feature, nbins, bucket, n) with params: feature, nbins, start, width, k."""
         b = F.least(F.greatest(B.position(F.col("x"), F.col("start"), F.col("width")), F.lit(0)), F.col("k") - 1)
-        return (self.numeric_values(features).join(params, "feature")
+        return (self.numeric_values(features).join(F.broadcast(params), "feature")
                 .groupBy("feature", "nbins", b.alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
 
 
