@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.text_pieces import ENCODED_BYTES, PATTERN, TextEncoder, gather
-from sightline.llm.word_hashes import bound_batches, text_slices
+from sightline.llm.text_pieces import ENCODED_BYTES, PATTERN, TextEncoder, gather, return_memory
+from sightline.llm.word_hashes import text_slices
 
 
 INDEXED_AT_ONCE = 1 << 18
@@ -147,7 +147,6 @@ def bpe_encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text: s
     ids.  The strings of special tokens in a text become their ids.  Rows that
     repeat are encoded one by one.
     """
-    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def encode(batches):
@@ -158,6 +157,8 @@ def bpe_encode(docs: DataFrame, definition: str, id_col: str = "doc_id", text: s
             ids = ids.astype("<u4", copy=False)
             packed = [ids[a:b].tobytes() for a, b in zip(ends, ends[1:])]
             yield pa.record_batch([batch.column(0), pa.array(packed, pa.binary())], ["id", "ids"])
+        del table, encoder
+        return_memory()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text).mapInArrow(encode, f"id {kind}, ids binary").withColumnRenamed("id", id_col)

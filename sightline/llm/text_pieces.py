@@ -7,19 +7,22 @@ encoded once, and a text's ids are gathered from those of its pieces.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 from collections.abc import Callable
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import regex
 
 #: Split pattern of byte-level BPE vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A task forgets its pieces when it knows more than this many.
-MAX_KNOWN = 200_000
+MAX_KNOWN = 100_000
 #: Text that a task encodes at a time.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 2 << 20
 #: White space other than the space and the line feed.
 RARE_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
@@ -30,6 +33,15 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))]
 
 
+def return_memory() -> None:
+    """Hand freed memory back to the system, as Spark keeps a task's Python process for later stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class _Numbers(dict):
     """Numbers its keys in the order in which they are first asked for."""
 

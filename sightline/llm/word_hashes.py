@@ -13,11 +13,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
 SHINGLE_WORDS = 5
 SLICE_BYTES = 1 << 20
-TEXT_ROWS = 1000
 _PIECE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -76,11 +74,6 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLIC
             row = stop
 
 
-def bound_batches(spark: SparkSession) -> None:
-    """Let the session hand rows to Python in batches of TEXT_ROWS; whole texts make larger ones costly."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXT_ROWS))
-
-
 def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First and past-the-end byte position of every word; values never share a word."""
     if len(data) == 0:
