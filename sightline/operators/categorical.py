@@ -77,6 +77,34 @@ def collapse_tail(df: DataFrame, value: Column, top_n: int = 9,
                     F.row_number().over(w).cast("int").alias("position")))
 
 
+def collapse_by_rules(totals: DataFrame, rules: dict[str, dict], count: str, measures: list[str],
+                      others: str = "Others", null_label: str = "nan") -> DataFrame:
+    """Category totals with the tail merged, once per rule; the measures are summed.
+
+    ``totals`` has one row per ``category``; a NULL category is never merged.  A
+    rule keeps a category that meets any of its conditions: ``keep`` (a list of
+    categories), ``min_count``, ``min_share`` (more than this share of all counts)
+    or ``top`` (among the n largest, ties by name).  Output: rule, category, count,
+    measures, position (kept categories by name, then others, then the null row).
+    """
+    top = top_values(totals, max(1, *(r.get("top", 0) for r in rules.values())), "category", count)
+    share = F.col(count) / F.col("_total")
+
+    def kept(rule: dict) -> Column:
+        return (F.col("category").isin(rule.get("keep", [])) | (F.col(count) >= rule.get("min_count", float("inf")))
+                | (share > rule.get("min_share", 1.0)) | F.coalesce(F.col("_rank") <= rule.get("top", 0), F.lit(False)))
+
+    total = F.broadcast(totals.agg(F.sum(count).alias("_total")))
+    place = lambda rule: F.when(F.col("category").isNull(), 3).when(kept(rule), 1).otherwise(2)
+    ruled = totals.join(top, "category", "left").crossJoin(total).select("category", count, *measures, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("rule"), place(rule).alias("_place")) for name, rule in rules.items()])))
+    label = F.when(F.col("_place") == 3, null_label).when(F.col("_place") == 2, others).otherwise(F.col("category"))
+    merged = (ruled.withColumn("category", label).groupBy("rule", "_place", "category")
+              .agg(*[F.sum(c).alias(c) for c in [count, *measures]]))
+    in_order = Window.partitionBy("rule").orderBy("_place", "category")
+    return merged.withColumn("position", F.row_number().over(in_order)).drop("_place")
+
+
 def chart_table(df: DataFrame, feature: str, unique_keys: list[str] | None = None,
                 max_cate: int = 10, others: str = "Others", null_label: str = "nan",
                 total_label: str = "Total") -> DataFrame:

@@ -28,8 +28,8 @@ def psi_term(e: Column, a: Column) -> Column:
 
 
 def band(psi: Column, cuts: tuple[float, float] = (0.1, 0.25)) -> Column:
-    """0 stable, 1 watch, 2 shifted; 3 for the −1 'nothing in common' marker."""
-    return (F.when(psi == -1, F.lit(3)).when(psi < cuts[0], F.lit(0))
+    """0 stable, 1 watch, 2 shifted; 3 for the −1 'nothing in common' marker, null for a null PSI."""
+    return (F.when(psi.isNull(), F.lit(None).cast("int")).when(psi == -1, F.lit(3)).when(psi < cuts[0], F.lit(0))
             .when(psi < cuts[1], F.lit(1)).otherwise(F.lit(2)))
 
 

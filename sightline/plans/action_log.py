@@ -642,3 +642,46 @@ def _candidate_keys_sql() -> str:
 
 
 CANDIDATE_KEYS_SQL = _candidate_keys_sql()
+
+
+# ------------------------------------------------------------ revenue chart
+
+CHART_RULES = {
+    "keep_list": {"keep": ["facebook", "google", "organic"]},
+    "min_count": {"min_count": 100},
+    "min_share": {"min_share": 0.05},
+    "top_or_share": {"min_share": 0.05, "top": 3},
+}
+
+
+def source_revenue_chart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """iOS revenue per source as a share of the whole app's, small sources merged by four different rules."""
+    paid = (_raw(spark, sf_dir).filter(_act().isin(*PAYING))
+            .select("action_id", _src(None).alias("category"), (norm(F.col("platform")) == "ios").alias("ios"),
+                    nan_free(F.col("amount")).alias("amount")).distinct())
+    everything = F.broadcast(paid.agg(F.sum("amount").alias("_all")))
+    totals = (paid.filter("ios").groupBy("category")
+              .agg(F.count(F.lit(1)).alias("payments"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue")))
+    return (C.collapse_by_rules(totals, CHART_RULES, "payments", ["revenue"]).crossJoin(everything)
+            .select("rule", "category", "payments", "revenue", F.try_divide("revenue", "_all").alias("share"), "position"))
+
+
+SOURCE_REVENUE_CHART_SQL = """
+WITH d AS (SELECT DISTINCT ON (action_id) * FROM app_actions),
+p AS (SELECT nullif(lower(trim(source)), '') AS category, lower(trim(platform)) AS platform,
+             CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount
+      FROM d WHERE lower(trim(action)) IN ('subscribe', 'renew')),
+w AS (SELECT sum(amount) AS everything FROM p),
+c AS (SELECT category, count(*) AS payments, coalesce(sum(amount), 0.0) AS revenue FROM p WHERE platform = 'ios' GROUP BY 1),
+r AS (SELECT *, payments * 1.0 / sum(payments) OVER () AS part,
+             row_number() OVER (ORDER BY category IS NULL, payments DESC, category) AS rk FROM c),
+k AS (SELECT 'keep_list' AS rule, *, category IN ('facebook', 'google', 'organic') AS kept FROM r
+      UNION ALL SELECT 'min_count', *, payments >= 100 FROM r
+      UNION ALL SELECT 'min_share', *, part > 0.05 FROM r
+      UNION ALL SELECT 'top_or_share', *, part > 0.05 OR rk <= 3 FROM r),
+m AS (SELECT rule, CASE WHEN category IS NULL THEN 3 WHEN kept THEN 1 ELSE 2 END AS place,
+             CASE WHEN category IS NULL THEN 'nan' WHEN kept THEN category ELSE 'Others' END AS category,
+             sum(payments) AS payments, sum(revenue) AS revenue FROM k GROUP BY ALL)
+SELECT rule, category, payments, revenue, revenue / nullif(everything, 0) AS share,
+       row_number() OVER (PARTITION BY rule ORDER BY place, category)::INT AS position FROM m, w
+"""

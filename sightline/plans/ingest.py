@@ -13,13 +13,17 @@ appended).  The job count does not grow with the number of days.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sightline.functions.columns import norm
+from sightline.functions.dates import date_at
+from sightline.session import checkpoint_dir
 from sightline.sources.day_folders import existing_day_paths
+from sightline.sources.tables import one_copy_per_key, read_table
 
 # Action names accepted by the clean table.
 VALID_ACTIONS = ("get_home", "preview", "subscribe", "renew", "cancel", "play")
@@ -79,3 +83,40 @@ def ingest_days(spark: SparkSession, root: str, out_root: str, start: dt.date, e
 def clean_table(spark: SparkSession, out_root: str) -> DataFrame:
     """The clean action table written by :func:`ingest_days`, partitioned by folder_date."""
     return spark.read.parquet(f"{out_root.rstrip('/')}/clean")
+
+
+def refile_late(actions: DataFrame, root: str, offset_hours: int = 7) -> DataFrame:
+    """Write the log to ``root`` with every action in the folder of its local day; return it as read back.
+
+    Folders are ``year=/month=/day=``.  The input stays as it is and a rerun
+    replaces the whole result, so a stopped job neither loses nor doubles an action.
+    """
+    refiled = one_copy_per_key(actions).withColumn("folder_date", date_at(F.col("action_ts"), offset_hours))
+    (refiled.withColumns({"year": F.year("folder_date"), "month": F.month("folder_date"), "day": F.day("folder_date")})
+     .hint("rebalance", "folder_date").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year", "month", "day").parquet(root))
+    return actions.sparkSession.read.schema(refiled.schema).parquet(root)
+
+
+def late_actions_refiled(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Actions per day folder before and after late ones moved to the day on which they happened."""
+    log = read_table(spark, sf_dir, "app_actions")
+    refiled = refile_late(log, f"{checkpoint_dir(spark)}/refiled-{uuid.uuid4().hex}")
+    moves = log.select("action_id", F.col("folder_date").alias("day"), date_at(F.col("action_ts"), 7).alias("true_day")).distinct()
+    n = moves.groupBy("day", "true_day").agg(F.count(F.lit(1)).alias("n"))
+    moved = F.when(F.col("day") != F.col("true_day"), F.col("n")).otherwise(0)
+    zero = F.lit(0).cast("bigint")
+    left = n.select("day", F.col("n").alias("rows_before"), moved.alias("moved_out"), zero.alias("moved_in"), zero.alias("rows_after"))
+    came = n.select(F.col("true_day").alias("day"), zero.alias("rows_before"), zero.alias("moved_out"), moved.alias("moved_in"), zero.alias("rows_after"))
+    now = refiled.groupBy(F.col("folder_date").alias("day")).agg(F.count(F.lit(1)).alias("rows_after")).select(
+        "day", zero.alias("rows_before"), zero.alias("moved_out"), zero.alias("moved_in"), "rows_after")
+    return left.unionByName(came).unionByName(now).groupBy("day").agg(
+        *[F.sum(c).alias(c) for c in ("rows_before", "moved_out", "moved_in", "rows_after")])
+
+
+LATE_ACTIONS_REFILED_SQL = """
+WITH d AS (SELECT DISTINCT action_id, folder_date AS day, CAST(action_ts + INTERVAL 7 HOUR AS DATE) AS true_day FROM app_actions),
+m AS (SELECT day, 1 AS b, (day <> true_day)::INT AS o, 0 AS i FROM d
+      UNION ALL SELECT true_day, 0, 0, (day <> true_day)::INT FROM d)
+SELECT day, sum(b) AS rows_before, sum(o) AS moved_out, sum(i) AS moved_in, sum(b) - sum(o) + sum(i) AS rows_after FROM m GROUP BY day
+"""

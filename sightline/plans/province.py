@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from sightline.functions.columns import nan_free
 from sightline.operators import enrich as E
+from sightline.operators.merge import all_features, check_keys, drop_sparse
 from sightline.sources.tables import read_table
 
 MEASURES = ("grdp", "average_income", "labor_size", "budget_expenses", "budget_revenue")
@@ -219,3 +220,125 @@ SELECT tinh, replace(replace(strip_accents(tinh), 'đ', 'd'), 'Đ', 'D') AS plai
        coalesce((SELECT trim(a.tone_name) FROM area_lookup a WHERE trim(a.no_tone_name) = n.tinh ORDER BY a.location_id LIMIT 1), tinh) AS tone,
        rows FROM n
 """
+
+
+def unemployment_rate(spark: SparkSession, sf_dir: str, first: int = 2018, last: int = 2022) -> DataFrame:
+    """Unemployed persons as a percentage of the labour force, per province and year."""
+    df = read_table(spark, sf_dir, "province_labour").filter(F.col("nam").between(first, last))
+    rows = (E.unify_province(df, read_table(spark, sf_dir, "area_lookup")).groupBy("nam", "province")
+            .agg(F.sum("labour_force").alias("labour_force"), F.sum("unemployed_persons").alias("unemployed_persons")))
+    return rows.withColumn("unemployment_rate", F.try_divide(F.col("unemployed_persons"), F.col("labour_force")) * 100)
+
+
+UNEMPLOYMENT_RATE_SQL = f"""
+SELECT nam, province, sum(labour_force) AS labour_force, sum(unemployed_persons) AS unemployed_persons,
+       sum(unemployed_persons) * 100.0 / nullif(sum(labour_force), 0) AS unemployment_rate
+FROM {_unify_sql('province_labour')} WHERE nam BETWEEN 2018 AND 2022 GROUP BY ALL
+"""
+
+
+def per_capita_ranking(spark: SparkSession, sf_dir: str, first: int = 2018, last: int = 2022) -> DataFrame:
+    """Provinces ranked by GRDP per head and by budget spending per head in each main category.
+
+    Spending comes from the total row of a main category, as its other rows add up to that one.
+    """
+    areas = read_table(spark, sf_dir, "area_lookup")
+    grdp = indicators(spark, sf_dir).select("nam", "province", F.lit("grdp").alias("criterion"), F.col("grdp").alias("amount"))
+    totals = (read_table(spark, sf_dir, "province_budget")
+              .filter((F.col("loai_chi_ngan_sach_lv2") == TOTAL) & (F.col("loai_chi_ngan_sach_lv3") == TOTAL)))
+    spending = E.unify_province(totals, areas).select(
+        "nam", "province", F.col("loai_chi_ngan_sach_lv1").alias("criterion"),
+        F.col("tong_chi_ngan_sach_trieu_dong").cast("double").alias("amount"))
+    amounts = grdp.unionByName(spending).groupBy("nam", "province", "criterion").agg(F.sum("amount").alias("amount"))
+    people = (E.unify_province(read_table(spark, sf_dir, "province_population"), areas)
+              .groupBy("nam", "province").agg(F.sum("population").alias("population")))
+    yearly = (amounts.filter(F.col("nam").between(first, last)).join(people, ["nam", "province"])
+              .withColumn("value", F.try_divide("amount", "population")).filter(F.col("value").isNotNull()))
+    best_first = Window.partitionBy("criterion").orderBy(F.desc("per_capita"), "province")
+    return (yearly.groupBy("criterion", "province").agg(F.count(F.lit(1)).alias("years"), F.avg("value").alias("per_capita"))
+            .withColumn("rank", F.row_number().over(best_first)))
+
+
+PER_CAPITA_RANKING_SQL = f"""
+WITH {IND_SQL},
+a AS (SELECT nam, province, 'grdp' AS criterion, sum(CASE WHEN isnan(grdp) THEN NULL ELSE grdp END) AS amount FROM ind GROUP BY ALL
+      UNION ALL
+      SELECT nam, province, loai_chi_ngan_sach_lv1, sum(tong_chi_ngan_sach_trieu_dong) FROM {_unify_sql('province_budget')}
+      WHERE loai_chi_ngan_sach_lv2 = 'total' AND loai_chi_ngan_sach_lv3 = 'total' GROUP BY ALL),
+p AS (SELECT nam, province, sum(population) AS population FROM {_unify_sql('province_population')} GROUP BY ALL),
+v AS (SELECT criterion, province, count(*) AS years, avg(amount * 1.0 / population) AS per_capita
+      FROM a JOIN p USING (nam, province)
+      WHERE nam BETWEEN 2018 AND 2022 AND amount IS NOT NULL AND population <> 0 GROUP BY ALL)
+SELECT *, row_number() OVER (PARTITION BY criterion ORDER BY per_capita DESC, province)::INT AS rank FROM v
+"""
+
+
+# Key columns of the province tables; a table keyed by year and province offers factors to deficit_factors.
+TABLE_KEYS = {
+    "province_indicators": ("nam", "tinh", "nganh_kinh_te_lv1", "nganh_kinh_te_lv2"),
+    "province_budget": ("nam", "tinh", "loai_chi_ngan_sach_lv1", "loai_chi_ngan_sach_lv2", "loai_chi_ngan_sach_lv3"),
+    "province_population": ("nam", "tinh"),
+    "province_labour": ("nam", "tinh"),
+}
+
+
+def deficit_factors(spark: SparkSession, sf_dir: str, table_keys: dict[str, tuple[str, ...]] = TABLE_KEYS) -> DataFrame:
+    """Features by which provinces with a budget deficit differ from those without.
+
+    Every column of every table keyed by exactly year and province is compared,
+    next to the indicators.  The effect is the difference of the group means in
+    standard deviations of all units.
+    """
+    unit = ["nam", "province"]
+    areas = read_table(spark, sf_dir, "area_lookup")
+    flags = budget_deficit_flag(spark, sf_dir).select(*unit, "has_budget_deficit").filter("has_budget_deficit IS NOT NULL")
+    own = indicators(spark, sf_dir).groupBy(*unit).agg(
+        F.sum("grdp").alias("grdp"), F.sum("labor_size").alias("labor_size"), F.avg("average_income").alias("average_income"))
+    tables = {"deficit": (flags, unit), "indicators": (own, unit)}
+    for name, keys in table_keys.items():
+        if set(keys) == {"nam", "tinh"}:
+            df = read_table(spark, sf_dir, name)
+            check_keys({name: df}, list(keys))
+            values = [c for c in df.columns if c not in keys]
+            tables[name] = (E.unify_province(df, areas).groupBy(*unit)
+                            .agg(*[F.avg(nan_free(F.col(c).cast("double"))).alias(c) for c in values]), unit)
+    merged = drop_sparse(all_features(tables, unit, first="deficit"), [*unit, "has_budget_deficit"])
+    features = [c for c in merged.columns if c not in (*unit, "has_budget_deficit")]
+    long = merged.select("has_budget_deficit", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features])))
+    in_deficit = F.col("has_budget_deficit")
+    stats = long.groupBy("feature").agg(
+        F.count(F.when(in_deficit, F.col("x"))).alias("n_deficit"), F.count(F.when(~in_deficit, F.col("x"))).alias("n_other"),
+        F.avg(F.when(in_deficit, F.col("x"))).alias("mean_deficit"), F.avg(F.when(~in_deficit, F.col("x"))).alias("mean_other"),
+        F.stddev_samp("x").alias("std"))
+    out = (stats.withColumn("difference", F.col("mean_deficit") - F.col("mean_other"))
+           .withColumn("effect", F.try_divide("difference", "std")))
+    strongest = Window.orderBy(F.abs("effect").desc_nulls_last(), "feature")  # one row per column
+    return out.withColumn("rank", F.row_number().over(strongest)).drop("std")
+
+
+_FACTORS = ["grdp", "labor_size", "average_income", "population", "urban_population", "married_persons", "average_lifespan",
+            "labour_force", "unemployed_persons", "trained_workers"]
+
+DEFICIT_FACTORS_SQL = f"""
+WITH {IND_SQL},
+u AS (SELECT nam, province, sum(CASE WHEN isnan(budget_expenses) THEN NULL ELSE budget_expenses END)
+                            > sum(CASE WHEN isnan(budget_revenue) THEN NULL ELSE budget_revenue END) AS has_budget_deficit,
+             sum(CASE WHEN isnan(grdp) THEN NULL ELSE grdp END) AS grdp,
+             sum(CASE WHEN isnan(labor_size) THEN NULL ELSE labor_size END) AS labor_size,
+             avg(CASE WHEN isnan(average_income) THEN NULL ELSE average_income END) AS average_income
+      FROM ind GROUP BY ALL HAVING has_budget_deficit IS NOT NULL),
+p AS (SELECT nam, province, avg(population) AS population, avg(urban_population) AS urban_population, avg(married_persons) AS married_persons,
+             avg(CASE WHEN isnan(average_lifespan) THEN NULL ELSE average_lifespan END) AS average_lifespan
+      FROM {_unify_sql('province_population')} GROUP BY ALL),
+w AS (SELECT nam, province, avg(labour_force) AS labour_force, avg(unemployed_persons) AS unemployed_persons, avg(trained_workers) AS trained_workers
+      FROM {_unify_sql('province_labour')} GROUP BY ALL),
+m AS (SELECT * FROM u LEFT JOIN p USING (nam, province) LEFT JOIN w USING (nam, province)),
+l AS (SELECT has_budget_deficit, unnest([{", ".join(f"'{c}'" for c in _FACTORS)}]) AS feature,
+             unnest([{", ".join(f"{c}::DOUBLE" for c in _FACTORS)}]) AS x FROM m),
+s AS (SELECT feature, count(x) FILTER (has_budget_deficit) AS n_deficit, count(x) FILTER (NOT has_budget_deficit) AS n_other,
+             avg(x) FILTER (has_budget_deficit) AS mean_deficit, avg(x) FILTER (NOT has_budget_deficit) AS mean_other,
+             mean_deficit - mean_other AS difference, difference / nullif(stddev_samp(x), 0) AS effect
+      FROM l GROUP BY feature HAVING count(*) - count(x) <= 0.9 * count(*))
+SELECT *, row_number() OVER (ORDER BY abs(effect) DESC NULLS LAST, feature)::INT AS rank FROM s
+"""

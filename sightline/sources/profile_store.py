@@ -9,13 +9,16 @@ Layout under a root folder:
   nice-width rule ``width = nice((max − min) / nbins)``, ``start =
   floor(min / width) × width``, ``bin = floor((x − start) / width)``.
 
-Comparison jobs read these tables instead of rows; counts are additive, so
-they can be re-bucketed exactly when the bucket edges are the stored ones.
+* ``numbers/`` — numeric columns: feature, x, count.
+
+Comparison jobs read these tables instead of rows.  Numbers are bucketed from
+their value counts, so a stored side gives the same result as its raw rows
+whatever the edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions import bins as B
@@ -46,31 +49,35 @@ def categorical_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if role_of(f.dataType) != "numeric"]
 
 
-def open_bins(df: DataFrame, columns: list[str], nbins_list=STORE_BINS) -> DataFrame:
-    """(feature, nbins, bin, lo, count) of numeric columns for each bin count."""
+def number_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(feature, x, count) of the non-null values of numeric columns."""
     if not columns:
-        schema = "feature string, nbins int, bin bigint, lo double, count bigint"
-        return df.sparkSession.createDataFrame([], schema)
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("feature"), clean(df, c).cast("double").alias("x")) for c in columns])).alias("p")
-    ).select("p.feature", "p.x").filter(F.col("x").isNotNull())
-    ranges = long.groupBy("feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    params = (ranges.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(n,) for n in nbins_list], "nbins int")))
+        return df.sparkSession.createDataFrame([], "feature string, x double, count bigint")
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("feature"), clean(df, c).cast("double").alias("x")) for c in columns])))
+    return long.filter(F.col("x").isNotNull()).groupBy("feature", "x").agg(F.count(F.lit(1)).alias("count"))
+
+
+def open_bins(numbers: DataFrame, nbins_list=STORE_BINS) -> DataFrame:
+    """(feature, nbins, bin, lo, count) for each bin count, from the value counts of numeric columns."""
+    ranges = numbers.groupBy("feature").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    params = (ranges.withColumn("nbins", F.explode(F.array(*[F.lit(n) for n in nbins_list])))
               .withColumn("width", B.nice_width((F.col("hi") - F.col("lo")) / F.col("nbins")))
-              .withColumn("start", B.bin_start(F.col("lo"), F.col("width"))))
-    return (long.join(F.broadcast(params), "feature")  # a few rows per column of the table
+              .withColumn("start", B.bin_start(F.col("lo"), F.col("width"))).drop("lo", "hi"))
+    return (numbers.join(F.broadcast(params), "feature")  # a few rows per column of the table
             .groupBy("feature", "nbins", B.position(F.col("x"), F.col("start"), F.col("width")).alias("bin"))
-            .agg(F.count(F.lit(1)).alias("count"), F.first("start").alias("start"), F.first("width").alias("width"))
+            .agg(F.sum("count").alias("count"), F.first("start").alias("start"), F.first("width").alias("width"))
             .select("feature", "nbins", F.col("bin").cast("bigint").alias("bin"),
                     F.round(F.col("start") + F.col("bin") * F.col("width"), 10).alias("lo"), "count"))
 
 
 def write_profile_store(df: DataFrame, root: str, mode: str = "errorifexists") -> DataFrame:
-    """Compute and write the three store tables; return the overview as read back.
+    """Compute and write the store tables; return the overview as read back.
 
     The long value counts are computed once and cached for the two tables
     derived from them (overview and categorical value counts), so the input
-    is scanned twice in all: once for the value counts, once for the bins.
+    is scanned twice in all: once for these, once for the counts of numbers,
+    from which the bins follow.
     """
     root = root.rstrip("/")
     vc = value_counts_long(df).persist()
@@ -82,10 +89,17 @@ def write_profile_store(df: DataFrame, root: str, mode: str = "errorifexists") -
              .write.mode(mode).partitionBy("feature").parquet(f"{root}/value_counts"))
     finally:
         vc.unpersist()
-    open_bins(df, numeric_columns(df)).write.mode(mode).partitionBy("feature").parquet(f"{root}/bins")
+    number_counts(df, numeric_columns(df)).write.mode(mode).parquet(f"{root}/numbers")
+    numbers = df.sparkSession.read.parquet(f"{root}/numbers")
+    open_bins(numbers).write.mode(mode).partitionBy("feature").parquet(f"{root}/bins")
     return df.sparkSession.read.parquet(f"{root}/overview")
 
 
+def held_bucket() -> Column:
+    """Bucket of x among k buckets; values beyond the outer edges fall into the first or last one."""
+    return F.least(F.greatest(B.position(F.col("x"), F.col("start"), F.col("width")), F.lit(0)), F.col("k") - 1)
+
+
 class RawSide:
     """A comparison side backed by raw rows."""
 
@@ -110,9 +124,8 @@ class RawSide:
 
     def bucket_counts(self, features: list[str], params: DataFrame) -> DataFrame:
         """(feature, nbins, bucket, n) with params: feature, nbins, start, width, k."""
-        b = F.least(F.greatest(B.position(F.col("x"), F.col("start"), F.col("width")), F.lit(0)), F.col("k") - 1)
         return (self.numeric_values(features).join(F.broadcast(params), "feature")
-                .groupBy("feature", "nbins", b.alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
+                .groupBy("feature", "nbins", held_bucket().alias("bucket")).agg(F.count(F.lit(1)).alias("n")))
 
 
 class StoredSide:
@@ -135,16 +148,10 @@ class StoredSide:
                 .select("feature", F.col("min").alias("lo"), F.col("max").alias("hi")))
 
     def bucket_counts(self, features: list[str], params: DataFrame) -> DataFrame:
-        """Stored bins re-bucketed by the bucket that holds each bin's left edge.
-
-        When the params come from this same side (the expected side of a
-        comparison) the stored bins are the buckets themselves and the result
-        is exact.
-        """
-        bins = self.spark.read.parquet(f"{self.root}/bins").filter(F.col("feature").isin(*features))
-        b = F.least(F.greatest(B.position(F.col("lo"), F.col("start"), F.col("width")), F.lit(0)), F.col("k") - 1)
-        return (bins.join(params, ["feature", "nbins"])
-                .groupBy("feature", "nbins", b.alias("bucket")).agg(F.sum("count").alias("n")))
+        """(feature, nbins, bucket, n) from the stored value counts, as from raw rows."""
+        numbers = self.spark.read.parquet(f"{self.root}/numbers").filter(F.col("feature").isin(*features))
+        return (numbers.join(F.broadcast(params), "feature")
+                .groupBy("feature", "nbins", held_bucket().alias("bucket")).agg(F.sum("count").alias("n")))
 
 
 def open_side(spark: SparkSession, source) -> "RawSide | StoredSide":
