@@ -23,6 +23,7 @@ from sightline.functions import bins as B
 from sightline.functions.columns import clean, role_of
 from sightline.functions.stats import kurt_g2, skew_g1
 from sightline.operators import association as A
+from sightline.operators.pairs import compact_columns
 from sightline.operators.profile import distinct_and_mode, overview_lite, value_counts_long
 
 ACCURACY = 10000
@@ -140,16 +141,18 @@ def _cat_value(df: DataFrame, c: str) -> Column:
     return F.coalesce(clean(df, c).cast("string"), F.lit("null"))
 
 
-def report_2d(df: DataFrame, columns: list[str] | None = None, max_columns: int = 20,
-              max_values: int = 100) -> DataFrame:
+def report_2d(df: DataFrame, columns: list[str] | None = None, max_columns: int = 20) -> DataFrame:
     """Association of every pair of up to ``max_columns`` columns, by role.
 
     numeric × numeric: Pearson r; numeric × categorical: correlation ratio;
-    categorical × categorical: bias-corrected Cramér's V (categorical columns
-    with more than ``max_values`` values are skipped).  Long output
-    (a, b, kind, measure, value, n).
+    categorical × categorical: bias-corrected Cramér's V.  Text keeps its 20 most
+    common values, times count by month.  Long output (a, b, kind, measure,
+    value, n).  More columns than ``max_columns`` are an error.
     """
-    columns = list(columns or df.columns)[:max_columns]
+    columns = list(columns or df.columns)
+    if len(columns) > max_columns:
+        raise ValueError(f"{len(columns)} columns give too many pairs; choose up to {max_columns}")
+    df = compact_columns(df, columns)
     nums = [c for c in columns if role_of(df.schema[c].dataType) == "numeric"]
     cats = [c for c in columns if c not in nums]
     parts = []
@@ -170,7 +173,7 @@ def report_2d(df: DataFrame, columns: list[str] | None = None, max_columns: int
         long = df.select(F.explode(F.array(*[
             F.struct(F.lit(f"{a}\t{b}").alias("feature"), _cat_value(df, b).alias("value"),
                      _cat_value(df, a).alias("t")) for a, b in combinations(cats, 2)])).alias("p")).select("p.*")
-        v = A.cramers_v_long(long, max_values)
+        v = A.cramers_v_long(long)
         parts.append(v.select(F.split("feature", "\t")[0].alias("a"), F.split("feature", "\t")[1].alias("b"),
                               F.lit("cat_cat").alias("kind"), F.lit("cramers_v").alias("measure"),
                               F.col("v").alias("value"), F.col("n_values").alias("n")))
@@ -230,11 +233,13 @@ def report_on_target(df: DataFrame, target: str, predictors: list[str] | None =
     categorical target → per-class means of numeric predictors and their
     correlation ratio, Cramér's V and per-value target shares of categorical
     predictors; numeric target → Pearson r of numeric predictors and
-    correlation ratio of categorical predictors.
+    correlation ratio of categorical predictors.  Text keeps its 20 most common
+    values, times count by month.
     """
     predictors = [p for p in (predictors or df.columns) if p != target]
     nd = distinct_and_mode(value_counts_long(df, [target])).first()["n_distinct"]
     t_numeric = role_of(df.schema[target].dataType) == "numeric" and nd >= low_distinct
+    df = compact_columns(df, [*predictors, target])
     nums = [p for p in predictors if role_of(df.schema[p].dataType) == "numeric"]
     cats = [p for p in predictors if p not in nums]
     parts = []

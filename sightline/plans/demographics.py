@@ -6,10 +6,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from sightline.functions.columns import blank_to, clean, nan_free, norm
+from sightline.functions.dates import date_at
 from sightline.operators import crosstab as X
 from sightline.operators import enrich as E
+from sightline.operators.drift import psi_term
 from sightline.session import checkpoint_dir
 from sightline.sources.tables import read_table
 
@@ -201,3 +204,47 @@ SELECT 'lv0|lv1|lv2' AS grain, label, count, count * 1.0 / sum(count) OVER (PART
 UNION ALL
 SELECT 'lv0|lv1|lv2|lv3', label, count, count * 1.0 / sum(count) OVER (PARTITION BY parent) FROM c3
 """
+
+
+def occupation_mix_change(spark: SparkSession, sf_dir: str, since: str = "2023-01-01") -> DataFrame:
+    """Occupations of subscribers who signed up since a day next to those of earlier ones, with each code's part of the PSI.
+
+    Codes count down to their second pair of digits.  Codes that share a label are told apart by the code.
+    """
+    subs = read_table(spark, sf_dir, "subscribers").select(
+        (F.floor(F.col("occupation_id") / 10_000) * 10_000).cast("bigint").alias("code"),
+        (date_at(F.col("signup_ts")) >= F.lit(since).cast("date")).alias("new"))
+    counts = (subs.filter("code % 1000000 <> 0").groupBy("code")
+              .agg(F.count_if(~F.col("new")).alias("old_count"), F.count_if("new").alias("new_count")))
+    text = F.trim("name")
+    names = read_table(spark, sf_dir, "occupation_names").select(
+        "occupation_id", F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2)))).alias("name"))
+    parent, own = [names.select(F.col("occupation_id").alias(k), F.col("name").alias(n)) for k, n in (("parent", "upper_name"), ("code", "own_name"))]
+    labelled = (counts.withColumn("parent", (F.floor(F.col("code") / 1_000_000) * 1_000_000).cast("bigint"))
+                .join(parent, "parent", "left").join(own, "code", "left")
+                .withColumn("label", F.concat_ws("|", F.coalesce("upper_name", F.lit("nan")), F.coalesce("own_name", F.lit("nan")))))
+    shared = F.count(F.lit(1)).over(Window.partitionBy("label")) > 1
+    both = (F.col("old_count") > 0) & (F.col("new_count") > 0)
+    totals = F.broadcast(counts.agg(F.sum("old_count").alias("old"), F.sum("new_count").alias("new"),
+                                    F.sum(F.when(both, F.col("old_count"))).alias("old_both"), F.sum(F.when(both, F.col("new_count"))).alias("new_both")))
+    part = psi_term(F.try_divide("old_count", "old_both"), F.try_divide("new_count", "new_both"))
+    return labelled.crossJoin(totals).select(
+        "code", F.when(shared, F.concat("label", F.lit(" ("), "code", F.lit(")"))).otherwise(F.col("label")).alias("label"),
+        "old_count", "new_count", F.try_divide("old_count", "old").alias("old_share"), F.try_divide("new_count", "new").alias("new_share"),
+        F.when(both, part).alias("psi_part"))
+
+
+OCCUPATION_MIX_CHANGE_SQL = """
+WITH c AS (SELECT occupation_id // 10000 * 10000 AS code, count(*) FILTER (signup_ts < TIMESTAMP '2023-01-01') AS old_count,
+                  count(*) FILTER (signup_ts >= TIMESTAMP '2023-01-01') AS new_count
+           FROM subscribers WHERE occupation_id // 10000 % 100 <> 0 GROUP BY 1),
+n AS (SELECT occupation_id, upper(left(trim(name), 1)) || lower(substr(trim(name), 2)) AS name FROM occupation_names),
+l AS (SELECT c.*, coalesce(a.name, 'nan') || '|' || coalesce(b.name, 'nan') AS label
+      FROM c LEFT JOIN n a ON a.occupation_id = code // 1000000 * 1000000 LEFT JOIN n b ON b.occupation_id = code),
+t AS (SELECT sum(old_count) AS o, sum(new_count) AS n, sum(old_count) FILTER (old_count > 0 AND new_count > 0) AS ob,
+             sum(new_count) FILTER (old_count > 0 AND new_count > 0) AS nb FROM c)
+SELECT code, CASE WHEN count(*) OVER (PARTITION BY label) > 1 THEN label || ' (' || code || ')' ELSE label END AS label,
+       old_count, new_count, old_count / nullif(o, 0) AS old_share, new_count / nullif(n, 0) AS new_share,
+       CASE WHEN old_count > 0 AND new_count > 0 THEN (old_count / ob - new_count / nb) * ln((old_count / ob) / (new_count / nb)) END AS psi_part
+FROM l, t
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from sightline.plans import ingest as IN
 from sightline.plans import jobs as JB
+from sightline.plans.action_props import typed_props
 from sightline.sources import catalog as CT
 from sightline.sources import lookups as LK
 from sightline.sources.day_folders import day_path, read_day_folders
@@ -148,3 +149,27 @@ def test_cast_numeric_strict_raises_naming_column(spark):
         cast_numeric_strict(df, "v")
     ok = cast_numeric_strict(df.filter("v <> 'x' OR v IS NULL"), "v")
     assert sorted(r[0] for r in ok.collect() if r[0] is not None) == [3.5, 12.0]
+
+
+def test_refiling_its_own_result_moves_nothing(spark, tmp_path):
+    log = actions(spark)
+    once = IN.refile_late(log, str(tmp_path / "once"))
+    moved = once.join(log.dropDuplicates(["action_id"]).select("action_id", F.col("folder_date").alias("was")), "action_id")
+    assert moved.filter("folder_date <> was").count() > 0
+    once = IN.refile_late(log, str(tmp_path / "once"))  # a restart replaces the result
+    again = IN.refile_late(once, str(tmp_path / "again"))
+    assert again.count() == log.select("action_id").distinct().count()
+    assert again.exceptAll(once).isEmpty()
+
+
+def test_malformed_properties_are_set_aside(spark):
+    # Made-up texts: odd forms of JSON and texts that only look like it.
+    texts = {1: ' {"screen": "home", "pos": 2.5, "note": 7} ', 2: '{"screen": 3, "watched": [1, 2, 2]}', 3: '{"screen": "home"',
+             4: '{"a": 1} tail', 5: '{"a": 1}, {"b": 2}', 6: "[1]", 7: " {} ", 8: None, 9: '{"watched": ["x"], "pos": "4"}'}
+    rows = {r["action_id"]: r for r in typed_props(spark.createDataFrame(list(texts.items()), "action_id long, props string")).collect()}
+    assert {i: r["status"] for i, r in rows.items()} == {1: "parsed", 2: "parsed", 3: "malformed", 4: "malformed", 5: "malformed",
+                                                         6: "malformed", 7: "empty", 8: "empty", 9: "parsed"}
+    assert (rows[1]["screen"], rows[1]["pos"], rows[1]["note"]) == ("home", 2.5, None)
+    assert (rows[2]["screen"], rows[2]["watched"]) == (None, [1, 2, 2])
+    assert (rows[9]["watched"], rows[9]["pos"]) == (None, None)
+    assert rows[4]["malformed"] == texts[4]

@@ -3,6 +3,7 @@ exact round trips, or invariants (sizes, ranges, repeatability)."""
 
 import math
 import os
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dirs, data_root
 from sightline.operators import compare as CP
+from sightline.operators.quantiles import grouped_quantiles
 from sightline.plans import action_log as AL
 from sightline.plans import drift_reports as DR
 from sightline.plans import models as MD
@@ -235,11 +237,21 @@ def test_reports_cover_every_column(spark):
     subs = pdf(small(), "subscribers")
     assert set(one[one.table_name == "subscribers"]["feature"]) == set(subs.columns)
     pairs = RP.pair_report(spark, small()).toPandas()
-    assert len(pairs) > 0 and set(pairs["kind"]) <= {"num_num", "num_cat", "cat_cat"}
+    assert {frozenset(p) for p in zip(pairs["a"], pairs["b"])} == {frozenset(p) for p in combinations(subs.columns, 2)}
     triples = RP.triple_report(spark, small()).toPandas()
     assert set(triples["measure"]) == {"amount", "session_seconds"}
     target = RP.churn_target_report(spark, small()).toPandas()
-    assert "is_churned" not in set(target["predictor"])
+    assert set(target["predictor"]) == set(subs.columns) - {"is_churned"}
+
+
+def test_grouped_quantiles_of_large_and_small_groups(spark):
+    rng = np.random.default_rng(5)
+    rows = pd.DataFrame({"g": ["large"] * 60_000 + ["ties"] * 30_000 + ["small"] * 3 + ["one"],
+                         "x": np.concatenate([rng.lognormal(size=60_000), rng.integers(0, 4, 30_000), [1.0, 2.0, 4.0], [7.0]])})
+    probs = [0.0, 0.05, 0.25, 0.5, 0.95, 1.0]
+    got = grouped_quantiles(spark.createDataFrame(rows).repartition(7), ["g"], "x", probs).toPandas().set_index("g")["quantiles"]
+    for g, x in rows.groupby("g")["x"]:
+        np.testing.assert_allclose(got[g], np.quantile(x, probs), rtol=1e-12)
 
 
 def test_numeric_stats_severity_rule(spark):
