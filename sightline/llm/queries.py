@@ -72,7 +72,7 @@ def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     good = read_table(spark, data_dir, "labels").filter("quality = 1 and toxic = 0").select("doc_id")
     # The texts' join has one form at every size, so that small runs tell what large ones need.
-    return cross_entropy.cross_entropy_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"), docs)
+    return cross_entropy.cross_entropy_difference(docs, docs.join(good.hint("merge"), "doc_id", "left_semi"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -202,6 +202,18 @@ def test_loss_difference_tells_the_target_apart(spark):
     assert rows[10].difference is None and rows[11].difference is None and len(rows) == 12
 
 
+def test_rare_words_count_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    filler = [prose(rng, 30_000)] * 100
+    good, other = [" ".join(f"{side}{i}" for i in range(30)) for side in ("left", "right")]
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    target, background = frame([good] * 4 + filler), frame([other] * 4 + filler)
+    for parts in (1, 5):
+        rows = cross_entropy.cross_entropy_difference(frame([good, other]), target.repartition(parts), background.repartition(parts)).collect()
+        found = {r.doc_id: r.difference for r in rows}
+        assert found[0] < -0.05 and found[1] > 0.05
+
+
 def test_empty_tables_give_no_rows(spark, docs, definition):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
