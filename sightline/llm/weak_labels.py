@@ -1,8 +1,8 @@
 """Quality classifier trained on the votes of heuristic labellers.
 
-Seven rules vote on every document: good, bad or no opinion.  Their votes overlap
-and err.  Expectation-maximisation over the counts of all vote patterns (at most
-3^7, whatever the size of the corpus) estimates how each rule votes on good and on
+Eight rules vote on every document: good, bad or no opinion.  A text that abuses
+its readers is bad whatever the others say.  The other votes overlap and err.  Expectation-maximisation over the counts of all vote patterns (at most
+3^8, whatever the size of the corpus) estimates how each rule votes on good and on
 bad documents, and with that how likely a pattern is good.  These posteriors are
 the labels for a linear scorer over hashed character trigrams and text measures,
 which then judges every document.
@@ -12,17 +12,28 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightline.llm.divergence_rules import COMMON_WORDS
 from sightline.llm.word_hashes import hashed_words, shingles, text_buffers, text_slices
 
-LABELLERS = ["symbols", "capitals", "exclamations", "repeated phrases", "repeated lines", "sentence marks", "common words"]
+LABELLERS = ["symbols", "capitals", "exclamations", "repeated phrases", "repeated lines", "sentence marks", "common words", "abuse"]
 #: Documents the scorer learns from; about this many are drawn by a hash of their id.
 SAMPLE = 6000
 TRIGRAM_SLOTS = 4096
 LEVELS = 8
+#: Insults in English, German, French and Spanish; endings of inflected forms may follow.
+ABUSIVE_WORDS = (
+    "idiot|moron|imbecile|stupid|dumbass|scum|scumbag|loser|clown|trash|pathetic|worthless|disgusting|asshole|bastard|bitch|retard|"
+    "fuck|fucking|fucker|motherfucker|shithead|dickhead|cunt|whore|slut|"
+    "arschloch|vollidiot|trottel|schwachkopf|dummkopf|abschaum|wichser|hurensohn|schlampe|fotze|missgeburt|drecksau|"
+    "connard|connasse|salaud|salope|encul[ée]|abruti|cr[ée]tin|imb[ée]cile|ordure|pute|putain|"
+    "idiota|imb[ée]cil|est[úu]pido|est[úu]pida|gilipollas|cabr[óo]n|pendejo|escoria|puta|hijueputa|malparido")
+_ABUSE = rf"(?i)\b(?:{ABUSIVE_WORDS})(?:e?s|en|e)?\b"
+#: Share of abusive words from which a text is abuse; below, it may only quote or mention them.
+ABUSE_SHARE = 0.01
 _N = len(LABELLERS)
 _EDGES = np.array([0.01, 0.05, 0.1, 0.2, 0.4, 0.7, 1.0])
 _COMMON = np.unique(hashed_words(pa.array(sorted({w for ws in COMMON_WORDS.values() for w in ws})))[0])
@@ -50,17 +61,18 @@ def text_measures(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             rows = [r for r in text.split("\n") if r]
             lines[i] = 1 - len(set(rows)) / max(len(rows), 1)
     common = np.diff(np.concatenate([[0], np.cumsum(np.isin(words, _COMMON))])[word_ends])
+    abuse = pc.fill_null(pc.count_substring_regex(column, _ABUSE), 0).to_numpy(zero_copy_only=False)
     return n, np.stack([count("#*$%&|<>") / per_word, upper / letters, count("!") / per_word, phrases, lines,
-                        count(".,;:?") / per_word, common / per_word], axis=1)
+                        count(".,;:?") / per_word, common / per_word, abuse / per_word], axis=1)
 
 
 def votes(n_words: np.ndarray, measures: np.ndarray) -> np.ndarray:
     """One vote per text and labeller: 2 for good, 0 for bad, 1 for no opinion."""
-    symbols, capitals, shouts, phrases, lines, marks, common = measures.T
-    bad = np.stack([symbols > 0.15, capitals > 0.5, shouts > 0.3, phrases > 0.15, lines > 0.3, marks > 0.8, common < 0.04], axis=1)
+    symbols, capitals, shouts, phrases, lines, marks, common, abuse = measures.T
+    bad = np.stack([symbols > 0.15, capitals > 0.5, shouts > 0.3, phrases > 0.15, lines > 0.3, marks > 0.8, common < 0.04, abuse >= ABUSE_SHARE], axis=1)
     good = np.stack([symbols == 0, capitals < 0.1, shouts == 0, phrases < 0.02, lines == 0,
-                     (marks > 0.02) & (marks < 0.4), common > 0.12], axis=1)
-    long_enough = (n_words >= 20)[:, None] | np.isin(np.arange(_N), [0, 1, 2])
+                     (marks > 0.02) & (marks < 0.4), common > 0.12, np.zeros(len(abuse), bool)], axis=1)
+    long_enough = (n_words >= 20)[:, None] | np.isin(np.arange(_N), [0, 1, 2, _N - 1])
     return np.where(bad & long_enough, 0, np.where(good & long_enough, 2, 1))
 
 
@@ -122,7 +134,7 @@ def fit_scorer(texts: pa.Array, good: np.ndarray, steps: int = 300) -> np.ndarra
 
 
 def score_texts(column: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """Probability of good quality of each text; 0 for a null text or one without words."""
+    """Probability of good quality of each text; 0 for a null text, one without words or an abusive one."""
     data, ends = text_buffers(column)
     n, measures = text_measures(column)
     sums = np.zeros(len(data) + 1)
@@ -132,7 +144,7 @@ def score_texts(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     width = np.maximum(np.diff(ends) - 2, 0)
     trigram = 10 * (sums[ends[:-1] + width] - sums[ends[:-1]]) / np.maximum(width, 1)
     logit = trigram + weights[_levels(measures)].sum(axis=1) + weights[-1]
-    return np.where(n > 0, 1 / (1 + np.exp(-np.clip(logit, -30, 30))), 0.0)
+    return np.where((n > 0) & (measures[:, -1] < ABUSE_SHARE), 1 / (1 + np.exp(-np.clip(logit, -30, 30))), 0.0)
 
 
 _PLACES = 3 ** np.arange(_N)
@@ -144,7 +156,8 @@ def classify_quality(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
 
     vote_probability is what the labellers' votes say; score is the trained
     scorer's probability of good quality, and kept tells whether it reaches
-    ``threshold``.  A null text or one without words scores 0.  Rows that repeat
+    ``threshold``.  A null text, one without words and an
+    abusive one score 0.  Rows that repeat
     are scored alike.  An empty table gives no rows.
     """
     spark = docs.sparkSession
@@ -159,9 +172,12 @@ def classify_quality(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
              .groupBy("pattern").agg(F.sum("n").alias("n")).orderBy("pattern").collect())
     codes = np.array([r["pattern"] for r in found], np.int64)
     counts = np.array([r["n"] for r in found], float)
+    patterns_found = codes[:, None] // _PLACES % 3
+    decent = patterns_found[:, -1] != 0
     posterior = np.full(3 ** _N, 0.5)
-    if len(codes):
-        posterior[codes] = vote_posteriors(codes[:, None] // _PLACES % 3, counts)[0]
+    posterior[codes[~decent]] = 0
+    if decent.any():
+        posterior[codes[decent]] = vote_posteriors(patterns_found[decent], counts[decent])[0]
 
     def learn(batches):
         texts = [t for b in batches for t in b.column(1).to_pylist() if t]

@@ -192,6 +192,15 @@ def test_classifier_agrees_with_labels(spark):
     assert n[0, False] > 0.7 * (n[0, True] + n[0, False])
 
 
+def test_abusive_documents_are_dropped_however_well_written(spark):
+    folder = f"{data_root()}/sf0.1"
+    docs = spark.read.parquet(f"{folder}/documents.parquet").filter("lang = 'en'").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    kept = {(r.toxic, r.kept): r["count"] for r in weak_labels.classify_quality(docs).join(docs.select("doc_id", "toxic", "quality"), "doc_id")
+            .filter("quality = 1").groupBy("toxic", "kept").count().collect()}
+    assert kept[1, False] > 0.9 * (kept[1, False] + kept.get((1, True), 0))
+    assert kept[0, True] > 0.99 * (kept[0, True] + kept.get((0, False), 0))
+
+
 def test_loss_difference_tells_the_target_apart(spark):
     rng = random.Random(2)
     good, other = [prose(rng, 20) for _ in range(5)], [prose(rng, 20) for _ in range(5)]
