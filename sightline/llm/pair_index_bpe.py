@@ -1,6 +1,7 @@
 """Byte-pair encoding through an index of pair positions, and decoding.
 
-The distinct pieces of a partition's texts lie end to end as linked byte symbols.
+Texts are taken in slices.  The distinct pieces of a slice that the task has not
+encoded yet lie end to end as linked byte symbols; ids of all others are looked up.
 An index maps the rank of every pair that can merge to all positions of the pair.
 Ranks are taken in ascending order: all positions of a rank merge at once, and
 the pairs that this creates join the lists of their own ranks.  A merge makes a
