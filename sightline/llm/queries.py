@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.llm import (cross_entropy, divergence_rules, language_spans, length_histogram, pair_index_bpe,
-                           projection_forest, source_mixing, token_files, weak_labels, weighted_minhash)
+                           piece_backtracking, projection_forest, source_mixing, token_files, weak_labels, weighted_minhash)
 from sightline.session import checkpoint_dir
 from sightline.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 #: Weights that the sources take in turn, in code point order.
 SOURCE_WEIGHTS = [5, 2, 1]
 #: Id that ends a document in the token files.
@@ -26,6 +27,12 @@ def tokenizer_definition(folder: str | None = None) -> str:
         return f.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as f:
+        return f.read()
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its trained quality score and verdict."""
     return weak_labels.classify_quality(read_table(spark, data_dir, "documents"))
@@ -67,6 +74,11 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return pair_index_bpe.round_trip_digests(read_table(spark, data_dir, "documents"), tokenizer_definition())
 
 
+def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece count and digests of the piece ids and of the decoded text of every document."""
+    return piece_backtracking.piece_digests(read_table(spark, data_dir, "documents"), piece_model())
+
+
 def likeness_to_good_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's loss under a model of well-rated, inoffensive documents and under one of all documents."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")

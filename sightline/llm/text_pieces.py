@@ -11,6 +11,7 @@ import ctypes
 import gc
 import os
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -19,8 +20,10 @@ import regex
 
 #: Split pattern of byte-level BPE vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: A task forgets its pieces when it knows more than this many.
+#: An encoder forgets its pieces when it knows more than this many.
 MAX_KNOWN = 100_000
+#: The same for an encoder that serves all tasks of a process.
+MAX_SHARED = 1_000_000
 #: Text that a task encodes at a time.
 ENCODED_BYTES = 2 << 20
 #: White space other than the space and the line feed.
@@ -59,7 +62,9 @@ class TextEncoder:
     stand for one id each; they are cut out of a text first.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: dict[str, int]):
+    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], special: dict[str, int],
+                 max_known: int = MAX_KNOWN):
+        self.max_known = max_known
         self.encode_pieces = encode_pieces
         self.special = special
         self.pattern = regex.compile(PATTERN)
@@ -84,7 +89,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and their n + 1 offsets (null: no ids)."""
-        if len(self.known) > MAX_KNOWN:
+        if len(self.known) > self.max_known:
             self._forget()
         known, before = self.known, len(self.known)
         index = [np.fromiter(map(known.__getitem__, self._pieces(t) if t else ()), np.int32) for t in texts]
@@ -100,11 +105,20 @@ class TextEncoder:
         return gather(self.ids, self.offsets[flat], lengths), ends[texts_end]
 
 
+def _joinable(piece: str) -> bool:
+    """Whether a piece stays apart from others like it when they are written end to end."""
+    return piece[0] == " " and len(piece) > 1 and not piece[1].isspace() and not piece[-1].isspace()
+
+
+@lru_cache(maxsize=1)
 def library_encoder(definition: str) -> TextEncoder:
     """Text encoder that asks the ``tokenizers`` library for the ids of new pieces.
 
     ``definition`` is the JSON text of a byte-level BPE tokenizer's file.  Many
-    pieces go in one call, held apart by a special token, so the tokenizer needs one.
+    pieces go in one call.  Words with the space before them are written end to end
+    and told apart by the length of their tokens; other pieces are held apart by a
+    special token, so the tokenizer needs one.  A process keeps its encoder, with
+    the pieces that it knows, for its later tasks.
     """
     # Tasks already use all cores; threads of the library would only compete with them.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -115,12 +129,34 @@ def library_encoder(definition: str) -> TextEncoder:
     tokenizer.no_padding()
     special = {t.content: i for i, t in sorted(tokenizer.get_added_tokens_decoder().items())}
     border, mark = next(iter(special.items()))
+    vocabulary = tokenizer.get_vocab()
+    # Byte-level vocabularies write each byte as one character.
+    widths = np.zeros(1 + max(vocabulary.values()), np.int64)
+    for token, i in vocabulary.items():
+        widths[i] = len(token)
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode_group(pieces: list[str], joined: bool) -> tuple[np.ndarray, np.ndarray]:
+        """(ids end to end, number of ids of each piece)"""
+        if joined:
+            ids = ids_of("".join(pieces))
+            ends = np.searchsorted(np.cumsum(widths[ids]), np.cumsum([len(p.encode()) for p in pieces])) + 1
+            return ids, np.diff(ends, prepend=0)
+        ids = ids_of(border.join(pieces) + border)
+        ends = np.flatnonzero(ids == mark) - np.arange(len(pieces))
+        return ids[ids != mark], np.diff(ends, prepend=0)
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        joinable = np.array([_joinable(p) for p in pieces])
+        order = np.argsort(~joinable, kind="stable")
         # One group at a time: the library's results are many times larger than the ids.
-        groups = (border.join(pieces[i:i + 1024]) + border for i in range(0, len(pieces), 1024))
-        ids = np.concatenate([np.array(tokenizer.encode_batch_fast([g], add_special_tokens=False)[0].ids, np.uint32) for g in groups])
-        ends = np.flatnonzero(ids == mark)
-        return ids[ids != mark], np.concatenate([[0], ends - np.arange(len(ends))])
-
-    return TextEncoder(encode, special)
+        groups = [encode_group([pieces[i] for i in part[at:at + 8192]], joined)
+                  for joined, part in ((True, order[:joinable.sum()]), (False, order[joinable.sum():])) for at in range(0, len(part), 8192)]
+        ids, counts = map(np.concatenate, zip(*groups))
+        starts, lengths = np.empty_like(counts), np.empty_like(counts)
+        starts[order], lengths[order] = np.cumsum(counts) - counts, counts
+        return gather(ids, starts, lengths), np.concatenate([[0], np.cumsum(lengths)])
+
+    return TextEncoder(encode, special, MAX_SHARED)
