@@ -22,12 +22,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sightline.llm.text_pieces import ENCODED_BYTES, MAX_SHARED, TextEncoder, gather
+from sightline.llm.text_pieces import ENCODED_BYTES, TextEncoder, gather, return_memory
 from sightline.llm.word_hashes import text_slices
 
 SPACE = "▁"
 #: A run of spaces with the letters, or with the other characters, after it.
 WORDS = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+")
+#: Words that an encoder knows before it starts anew.
+MAX_WORDS = 400_000
 #: Answers that a table remembers before it starts anew.
 MAX_ANSWERS = 1 << 17
 
@@ -73,13 +75,6 @@ class PieceModel:
         self.cuts = all(len(WORDS.findall(piece)) == 1 for piece in self.ids)
         self.apart = Answers(self._apart)
         self.shorter = Answers(self._shorter)
-        texts = [b"" if library.is_control(i) else b" \xe2\x81\x87 " if library.is_unknown(i) else bytes([i - self.bytes_from])
-                 if library.is_byte(i) else library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
-        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
-        self.lengths = np.array([len(t) for t in texts], np.int64)
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.spaced = np.array([library.id_to_piece(i).startswith(SPACE) for i in ids])
-        self.silent = np.array([library.is_control(i) for i in ids])
 
     def _edges(self, piece: str) -> tuple | None:
         """Stages of the piece's first and of its last symbol while its characters merge; None if they don't become the piece.
@@ -163,6 +158,24 @@ class PieceModel:
             ends.append(len(found))
         return np.array(found, np.uint32), np.array(ends)
 
+
+class PieceTexts:
+    """What each id of a model stands for."""
+
+    def __init__(self, model: bytes):
+        from sentencepiece import SentencePieceProcessor
+
+        library = SentencePieceProcessor(model_proto=model)
+        ids = range(library.get_piece_size())
+        bytes_from = library.piece_to_id("<0x00>")
+        texts = [b"" if library.is_control(i) else b" \xe2\x81\x87 " if library.is_unknown(i) else bytes([i - bytes_from])
+                 if library.is_byte(i) else library.id_to_piece(i).replace(SPACE, " ").encode() for i in ids]
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.lengths = np.array([len(t) for t in texts], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.spaced = np.array([library.id_to_piece(i).startswith(SPACE) for i in ids])
+        self.silent = np.array([library.is_control(i) for i in ids])
+
     def decode(self, ids: np.ndarray) -> str:
         """Text of the ids; each byte that is no valid UTF-8 becomes a replacement character."""
         text = gather(self.bytes, self.starts[ids], self.lengths[ids]).tobytes().decode("utf-8", "replace-each-byte")
@@ -175,7 +188,7 @@ class PieceEncoder(TextEncoder):
 
     def __init__(self, model: PieceModel):
         self.model = model
-        super().__init__(model.encode_pieces, {}, MAX_SHARED)
+        super().__init__(model.encode_pieces, {}, MAX_WORDS)
 
     def _pieces(self, text: str) -> list[tuple[str] | str]:
         text = text.replace(SPACE, " ")
@@ -191,6 +204,12 @@ def piece_encoder(model: bytes) -> PieceEncoder:
     return PieceEncoder(PieceModel(model))
 
 
+@lru_cache(maxsize=1)
+def piece_texts(model: bytes) -> PieceTexts:
+    """The texts of a model's ids, kept by the process for its later tasks."""
+    return PieceTexts(model)
+
+
 def piece_encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id_col, ids) of every document, without begin or end ids.
 
@@ -206,6 +225,7 @@ def piece_encode(docs: DataFrame, model: bytes, id_col: str = "doc_id", text: st
             ids, ends = encoder.encode(batch.column(1).to_pylist())
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
             yield pa.record_batch([batch.column(0), lists], ["id", "ids"])
+        return_memory()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text).mapInArrow(encode, f"id {kind}, ids array<int>").withColumnRenamed("id", id_col)
@@ -216,7 +236,7 @@ def piece_decode(encoded: DataFrame, model: bytes) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(batches):
-        pieces = piece_encoder(shared.value).model
+        pieces = piece_texts(shared.value)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index("ids"))
             texts = [pieces.decode(x.values.to_numpy()) if x.is_valid else None for x in lists]

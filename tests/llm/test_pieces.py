@@ -35,7 +35,7 @@ def test_ids_equal_the_library(encoder, library, cuts, monkeypatch):
     ids, ends = fresh.encode(texts)
     for text, expected, a, b in zip(texts, library.encode(texts), ends, ends[1:]):
         assert ids[a:b].tolist() == expected, text
-        assert encoder.model.decode(ids[a:b]) == library.decode(expected)
+        assert piece_backtracking.piece_texts(queries.piece_model()).decode(ids[a:b]) == library.decode(expected)
 
 
 def test_a_long_text_without_spaces(encoder, library):
@@ -50,7 +50,7 @@ def test_bytes_that_are_no_text(encoder, library):
         ids = [rng.randrange(3, 259) for _ in range(rng.randint(1, 6))] + [rng.randrange(259, 32000)]
         # The library reads overlong and surrogate forms in its own way, so only bytes above the lead bytes are mixed in.
         ids = [i for i in ids if i < 3 + 0x80 or i >= 3 + 0xF8]
-        assert encoder.model.decode(np.array(ids)) == library.decode(ids)
+        assert piece_backtracking.piece_texts(queries.piece_model()).decode(np.array(ids)) == library.decode(ids)
 
 
 def test_documents(spark, library):
