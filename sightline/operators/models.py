@@ -15,10 +15,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression
 from pyspark.ml.stat import KolmogorovSmirnovTest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -355,92 +355,6 @@ def logit_per_class(df: DataFrame, target: Column, predictors: list[str], min_sh
     return spark.createDataFrame(rows, "class string, term string, coef double, std_err double, z double, p_value double")
 
 
-def _weighted_f1(confusion: list) -> float:
-    """Weighted F1 from (label, prediction, count) rows."""
-    tp, support, predicted = {}, {}, {}
-    for r in confusion:
-        y, p, n = r[0], r[1], r[2]
-        support[y] = support.get(y, 0) + n
-        predicted[p] = predicted.get(p, 0) + n
-        if y == p:
-            tp[y] = tp.get(y, 0) + n
-    total = sum(support.values())
-    f1 = 0.0
-    for y, n in support.items():
-        t = tp.get(y, 0)
-        denom = n + predicted.get(y, 0)
-        f1 += (n / total) * (2 * t / denom if denom else 0.0)
-    return f1
-
-
-def predictive_power(df: DataFrame, target: str, predictors: list[str], classification: bool,
-                     key: list[str], folds: int = 4, depth: int = 4, parallel: int = 4) -> DataFrame:
-    """Predictive power score of each predictor alone for the target, cross-validated.
-
-    Classification: (F1_model − F1_naive) / (1 − F1_naive) with weighted F1,
-    the naive model predicting the most common class.  Regression:
-    1 − MAE_model / MAE_naive, the naive model predicting the median.  Scores
-    are floored at 0.  Folds come from a seeded hash of the key, so reruns
-    train on the same rows.  Features of a predictor are prepared once and
-    cached for its folds; predictors are scored by concurrent Spark jobs.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    spark = df.sparkSession
-    fold = (F.abs(seeded_hash(key)) % folds).cast("int")
-
-    def one(p: str) -> tuple[str, float]:
-        x = clean(df, p).cast("double") if _is_numeric(df, p) else F.col(p)
-        sub = (df.select(clean(df, target).cast("double").alias("label"), x.alias(p), fold.alias("_fold"))
-               .filter(F.col("label").isNotNull() & F.col(p).isNotNull()))
-        if not _is_numeric(df, p):
-            sub = cap_text_column(sub, p, 10)
-            stages = [StringIndexer(inputCol=p, outputCol="_x", handleInvalid="keep"),
-                      VectorAssembler(inputCols=["_x"], outputCol="features")]
-        else:
-            stages = [VectorAssembler(inputCols=[p], outputCol="features")]
-        feats = Pipeline(stages=stages).fit(sub).transform(sub).select("label", "features", "_fold").persist()
-        try:
-            if classification:
-                counts = {r[0]: r[1] for r in feats.groupBy("label").count().collect()}
-                total = sum(counts.values())
-                if total == 0 or len(counts) < 2:
-                    return p, 0.0
-                share = max(counts.values()) / total
-                naive = share * 2 * share / (1 + share)
-            else:
-                naive_pred = feats.agg(F.percentile("label", F.lit(0.5)).alias("m")).first()["m"]
-            scores = []
-            for k in range(folds):
-                train = feats.filter(F.col("_fold") != k)
-                test = feats.filter(F.col("_fold") == k)
-                if classification:
-                    est = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=depth,
-                                                 seed=SEED, maxBins=64)
-                    pred = est.fit(train).transform(test)
-                    conf = pred.groupBy("label", "prediction").count().collect()
-                    if not conf:
-                        continue
-                    f1 = _weighted_f1([(r[0], r[1], r[2]) for r in conf])
-                    scores.append(0.0 if naive >= 1 else max(0.0, (f1 - naive) / (1 - naive)))
-                else:
-                    est = DecisionTreeRegressor(labelCol="label", featuresCol="features", maxDepth=depth,
-                                                seed=SEED, maxBins=64)
-                    pred = est.fit(train).transform(test)
-                    r = pred.agg(F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"),
-                                 F.avg(F.abs(F.col("label") - F.lit(naive_pred))).alias("base")).first()
-                    if r["base"] is None:
-                        continue
-                    scores.append(0.0 if r["base"] == 0 else max(0.0, 1 - r["mae"] / r["base"]))
-            return p, float(sum(scores) / len(scores)) if scores else 0.0
-        finally:
-            feats.unpersist()
-
-    with ThreadPoolExecutor(max_workers=parallel) as pool:
-        out = list(pool.map(one, predictors))
-    return spark.createDataFrame(out, "feature string, pps double")
-
-
 def bucket_permute(df: DataFrame, column: str, key: list[str], seed: int = SEED,
                    rows_per_bucket: int = 1_000_000) -> DataFrame:
     """The table with one column's values permuted among rows.

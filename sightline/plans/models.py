@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from sightline.functions.columns import blank_to, clean, norm
 from sightline.operators import models as M
 from sightline.operators.association import correlation_with_label
+from sightline.operators.predictive_power import predictive_power
 from sightline.sources.tables import read_table
 
 KEY = ["user_id"]
@@ -101,7 +102,7 @@ def churn_predictive_power(spark: SparkSession, sf_dir: str, nb_features: int =
     shares = df.agg(F.count(F.lit(1)).alias("_n"), *[F.count_if(clean(df, c).isNull()).alias(c) for c in preds]).first()
     null_share = {c: shares[c] / shares["_n"] for c in preds}
     scored = [c for c in preds if null_share[c] <= 0.8]
-    pps = M.predictive_power(df, TARGET, scored, classification=True, key=KEY)
+    pps = predictive_power(df, TARGET, scored, classification=True, key=KEY)
     shares_df = spark.createDataFrame([(c, float(v)) for c, v in null_share.items()], "feature string, null_share double")
     j = shares_df.join(pps, "feature", "left")
     candidate = (F.col("null_share") <= 0.8) & (F.col("pps") <= 0.4)
@@ -119,7 +120,7 @@ FACTORS = ["age", "location_id", "home_lat", "home_lon", "is_churned", "occupati
 def spend_factor_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each factor's predictive power for monthly spend next to its Pearson correlation."""
     df = _subs(spark, sf_dir)
-    pps = M.predictive_power(df, "monthly_spend", FACTORS, classification=False, key=KEY)
+    pps = predictive_power(df, "monthly_spend", FACTORS, classification=False, key=KEY)
     corr = correlation_with_label(df, {c: clean(df, c) for c in FACTORS}, clean(df, "monthly_spend"))
     return pps.join(corr.select("feature", F.col("r").alias("pearson_r")), "feature")
 
