@@ -44,6 +44,16 @@ def parse_with_strftime(c: Column, fmt: str) -> Column:
     return F.try_to_timestamp(c, F.lit(strftime_to_spark(fmt)))
 
 
+# Text that looks like a calendar date, optionally followed by a time.
+DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
+
+
+def parse_datetime_text(c: Column) -> Column:
+    """Timestamp of a 'YYYY-MM-DD[ HH:MM:SS]' text in UTC, NULL when not a valid calendar time."""
+    whole = F.when(F.length(c) == 10, F.concat(c, F.lit(" 00:00:00"))).otherwise(c)
+    return F.when(c.rlike(DATETIME_TEXT), F.try_to_timestamp(F.concat(whole, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")))
+
+
 def to_local(ts: Column, hours: int) -> Column:
     """Wall-clock time at a fixed UTC offset (e.g. 7 for UTC+7), for hour / weekday extraction."""
     return ts + F.expr(f"INTERVAL {int(hours)} HOURS")

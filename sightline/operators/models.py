@@ -15,10 +15,11 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import KolmogorovSmirnovTest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from pyspark.sql.window import Window
 
 from sightline.functions.columns import NUMERIC_TYPES, clean
 from sightline.operators.categorical import top_values
+from sightline.operators.ranking import auc_per_class
 from sightline.session import checkpoint_dir
 
 SEED = 212
@@ -207,6 +209,40 @@ def gbt_validation_auc(df: DataFrame, target: str, key: list[str], predictors: l
     return spark.createDataFrame(rows, "metric string, value double")
 
 
+def class_auc(df: DataFrame, target: str, key: list[str], predictors: list[str], trees: int = 20, depth: int = 6) -> DataFrame:
+    """(category, n_train, n_valid, auc): how well one forest for all classes of ``target`` tells each from the others.
+
+    Each class gives 80 % of its rows, rounded down, for training.  auc is the share of
+    pairs of a validation row of the class and one of another in which the first gets
+    the higher probability of the class, ties half; null without pairs.  A class
+    without training rows has probability 0.  The row 'ALL' has the sums and the plain mean.
+    """
+    checkpoint_dir(df.sparkSession)
+    split = exact_split(df.filter(F.col(target).isNotNull()), key, 0.8, SEED, strata=target)
+    frame, stages, _ = feature_frame(split, F.col(target), predictors, carry=("split", *key))
+    # Rows in a fixed order make the trees, and so the result, the same in every run.
+    frame = frame.repartition(*key).sortWithinPartitions(*key).checkpoint()
+    sizes = frame.groupBy(F.col("label").alias("category")).agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "valid").alias("n_valid"))
+    train = frame.filter("split = 'train'")
+    valid = frame.filter("split = 'valid'").select(F.col("label").alias("own"), *predictors)
+    if train.isEmpty():
+        scores = valid.select("own", F.array().cast("array<double>").alias("probabilities"))
+        labels = []
+    else:
+        forest = RandomForestClassifier(featuresCol="features", labelCol="_class", numTrees=trees, maxDepth=depth, maxBins=64, seed=SEED, bootstrap=False)
+        model = Pipeline(stages=[StringIndexer(inputCol="label", outputCol="_class", stringOrderType="alphabetAsc"), *stages, forest]).fit(train)
+        labels = model.stages[0].labels
+        scores = model.transform(valid.withColumn("label", F.lit(labels[0]))).select("own", vector_to_array("probability").alias("probabilities"))
+    place = F.map_from_arrays(F.array(*[F.lit(x) for x in labels]), F.array(*[F.lit(i) for i in range(len(labels))])) if labels else None
+    probability = F.coalesce(F.get("probabilities", F.try_element_at(place, F.col("category"))), F.lit(0.0)) if labels else F.lit(0.0)
+    classes = F.broadcast(sizes.agg(F.collect_list("category").alias("categories")))  # one row with the names of all classes
+    each = (scores.crossJoin(classes).select("own", "probabilities", F.explode("categories").alias("category"))
+            .select(F.col("category").alias("class"), probability.alias("score"), (F.col("own") == F.col("category")).alias("is_member")))
+    found = sizes.join(auc_per_class(each).withColumnRenamed("class", "category"), "category", "left").select("category", "n_train", "n_valid", "auc").checkpoint()
+    whole = found.agg(F.lit("ALL").alias("category"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_train", "n_valid")], F.avg("auc").alias("auc"))
+    return found.union(whole)
+
+
 def gbt_regression_metrics(df: DataFrame, target: str, key: list[str], predictors: list[str],
                            max_iter: int = 20, depth: int = 5) -> DataFrame:
     """Boosted regression trees on an exact 80/20 split: MAE and RMSE against the training mean."""

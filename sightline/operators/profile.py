@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from sightline.functions.columns import (EMPTY_TEXTS, NUMERIC_TYPES, clean, role_of,
                                          row_fingerprint, safe_div)
+from sightline.functions.dates import parse_datetime_text
 
 
 def _field(df: DataFrame, name: str) -> T.DataType:
@@ -325,17 +326,6 @@ def candidate_key(df: DataFrame, name: str) -> DataFrame:
                                  "table_name string, key_columns array<string>, prefix_len int, n_rows_distinct bigint")
 
 
-# Text that looks like a calendar date, optionally followed by a time.
-DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
-
-
-def parse_datetime_text(c: Column) -> Column:
-    """Timestamp of a 'YYYY-MM-DD[ HH:MM:SS]' text, NULL when not a valid calendar time."""
-    parsed = F.coalesce(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")),
-                        F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
-    return F.when(c.rlike(DATETIME_TEXT), parsed)
-
-
 def infer_roles(df: DataFrame, columns: list[str] | None = None,
                 low_distinct: int = 10) -> DataFrame:
     """Role of each column, recognising datetimes stored as text.
@@ -371,12 +361,6 @@ def infer_roles(df: DataFrame, columns: list[str] | None = None,
             .orderBy("position").drop("position"))
 
 
-def promote_datetime_columns(df: DataFrame, datetime_columns: list[str]) -> DataFrame:
-    """Turn text columns recognised as datetimes into timestamps for later steps."""
-    return df.withColumns({c: parse_datetime_text(F.col(c)) for c in datetime_columns
-                           if _is_text(_field(df, c))})
-
-
 def sparse_constant_report(df: DataFrame, threshold: float = 0.9,
                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Columns mostly missing ('sparse') or with one distinct value ('constant')."""

@@ -16,6 +16,7 @@ from sightline.functions.columns import blank_to, clean, norm
 from sightline.operators import models as M
 from sightline.operators.association import correlation_with_label
 from sightline.operators.predictive_power import predictive_power
+from sightline.plans.content import plays_by_category
 from sightline.sources.tables import read_table
 
 KEY = ["user_id"]
@@ -153,3 +154,12 @@ SELECT y_true, y_pred, count,
        count * 1.0 / max(CASE WHEN y_true = 'Total' THEN count END) OVER (PARTITION BY y_pred) AS col_share
 FROM c
 """
+
+
+def favourite_category_auc(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well a subscriber's profile tells which content category they play most, per category and overall."""
+    first = F.min(F.struct((-F.col("plays")).alias("plays"), "cate"))
+    favourite = plays_by_category(spark, sf_dir).groupBy("user_id").agg(first["cate"].alias("favourite"))
+    # A signup time says more as a number than as one of its many texts.
+    profiles = _subs(spark, sf_dir).withColumn("signup_ts", F.unix_seconds("signup_ts"))
+    return M.class_auc(profiles.join(favourite, "user_id"), "favourite", KEY, [c for c in profiles.columns if c != "user_id"])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from sightline.functions import bins as B
 from sightline.functions.columns import clean, role_of
 from sightline.operators.profile import counts_from_values, distinct_and_mode, value_counts_long
+from sightline.sources.tables import path_exists
 
 STORE_BINS = (10, 20)
 
@@ -163,8 +164,6 @@ def open_side(spark: SparkSession, source) -> "RawSide | StoredSide":
     if isinstance(source, DataFrame):
         return RawSide(source)
     root = str(source).rstrip("/")
-    jvm = spark.sparkContext._jvm
-    probe = jvm.org.apache.hadoop.fs.Path(f"{root}/overview")
-    if probe.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(probe):
+    if path_exists(spark, f"{root}/overview"):
         return StoredSide(spark, root)
     return RawSide(spark.read.parquet(root))

@@ -20,13 +20,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema=None, header: bool = True,
-                   sep: str = ",") -> DataFrame:
-    """Read a CSV table; an explicit schema avoids a type-inference pass."""
-    reader = spark.read.option("header", header).option("sep", sep).option("encoding", "UTF-8")
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
 
 
 def one_copy_per_key(df: DataFrame, key: str = "action_id") -> DataFrame:
