@@ -209,7 +209,7 @@ def gbt_validation_auc(df: DataFrame, target: str, key: list[str], predictors: l
     return spark.createDataFrame(rows, "metric string, value double")
 
 
-def class_auc(df: DataFrame, target: str, key: list[str], predictors: list[str], trees: int = 20, depth: int = 6) -> DataFrame:
+def class_auc(df: DataFrame, target: str, key: list[str], predictors: list[str], trees: int = 10, depth: int = 5) -> DataFrame:
     """(category, n_train, n_valid, auc): how well one forest for all classes of ``target`` tells each from the others.
 
     Each class gives 80 % of its rows, rounded down, for training.  auc is the share of
@@ -218,7 +218,9 @@ def class_auc(df: DataFrame, target: str, key: list[str], predictors: list[str],
     without training rows has probability 0.  The row 'ALL' has the sums and the plain mean.
     """
     checkpoint_dir(df.sparkSession)
-    split = exact_split(df.filter(F.col(target).isNotNull()), key, 0.8, SEED, strata=target)
+    # Stored before the split and after it, as both are read many times.
+    known = df.filter(F.col(target).isNotNull()).select(target, *key, *predictors).checkpoint()
+    split = exact_split(known, key, 0.8, SEED, strata=target).checkpoint()
     frame, stages, _ = feature_frame(split, F.col(target), predictors, carry=("split", *key))
     # Rows in a fixed order make the trees, and so the result, the same in every run.
     frame = frame.repartition(*key).sortWithinPartitions(*key).checkpoint()

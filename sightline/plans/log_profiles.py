@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sightline.functions.dates import week_start
 from sightline.session import checkpoint_dir
 from sightline.sources.day_profiles import profile_of_spans, renew_day_profiles
-from sightline.sources.tables import actions
+from sightline.sources.tables import read_table
 
 PROFILED = ["source", "action", "package_code", "platform", "device_name", "app_version", "props", "amount", "session_seconds"]
 
@@ -22,7 +22,7 @@ def weekly_log_profile(spark: SparkSession, sf_dir: str, root: str | None = None
     changed since are profiled again.  By default a new store is made.
     """
     root = root or f"{checkpoint_dir(spark)}/day-profiles-{uuid.uuid4().hex}"
-    renew_day_profiles(actions(spark, sf_dir), root, "folder_date", PROFILED)
+    renew_day_profiles(read_table(spark, sf_dir, "app_actions"), root, "folder_date", "action_id", PROFILED)
     return profile_of_spans(spark, root, week_start(F.col("day")), "week_start")
 
 

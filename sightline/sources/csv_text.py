@@ -39,18 +39,14 @@ def narrowest_types(df: DataFrame) -> dict[str, str]:
     if not texts:
         return {}
 
-    def narrowest(name: str) -> Column:
-        c = F.col(f"`{name}`")
-        value = F.when(c != "", c)
-        parsed = parse_datetime_text(value)
-        tests = {"bigint": value.rlike(_INTEGER), "double": value.rlike(_NUMBER), "date": parsed.isNotNull() & (F.length(value) == 10),
-                 "timestamp": parsed.isNotNull(), "boolean": value.isin("true", "false")}
-        kind = F.when(F.count(value) == 0, "string")
-        for type_name, fits in tests.items():
-            kind = kind.when(F.bool_and(F.when(value.isNotNull(), fits)), type_name)
-        return kind.otherwise("string").alias(name)
-
-    return df.agg(*[narrowest(c) for c in texts]).first().asDict()
+    value = F.col("value")
+    parsed = parse_datetime_text(value)
+    tests = {"bigint": value.rlike(_INTEGER), "double": value.rlike(_NUMBER), "date": parsed.isNotNull() & (F.length(value) == 10),
+             "timestamp": parsed.isNotNull(), "boolean": value.isin("true", "false")}
+    # One row a value, so that a few tests serve all columns, however many there are.
+    cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(f"`{c}`").alias("value")) for c in texts]))).filter("value <> ''")
+    found = {r[0]: r[1:] for r in cells.groupBy("name").agg(*[F.bool_and(fits).alias(kind) for kind, fits in tests.items()]).collect()}
+    return {c: next((kind for kind, fits in zip(tests, found.get(c, ())) if fits), "string") for c in texts}
 
 
 def restore_types(df: DataFrame) -> DataFrame:

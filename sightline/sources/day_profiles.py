@@ -27,25 +27,25 @@ def _value(df: DataFrame, name: str) -> Column:
     return F.struct(F.lit(name).alias("feature"), F.when(c.isNotNull(), row_fingerprint(df, [name])).alias("key"), x.alias("x"), note.alias("note"))
 
 
-def renew_day_profiles(df: DataFrame, root: str, day: str, columns: list[str]) -> list:
+def renew_day_profiles(df: DataFrame, root: str, day: str, key: str, columns: list[str]) -> list:
     """Profile the days in ``df`` whose rows are new or have changed; returns these days.
 
-    ``df`` holds all rows of each of its days, each row once, and may be just the days
-    delivered last: profiles of other days stay as they are.  The day's own fingerprint
+    ``df`` holds all rows of each of its days, and may be just the days delivered
+    last: profiles of other days stay as they are.  Rows that share ``key`` are copies of
+    one row and count once.  The day's own fingerprint
     is written last, so an interrupted run does the day again.
     """
     spark = df.sparkSession
     df = df.filter(F.col(day).isNotNull())
-    mark = row_fingerprint(df, [day, *columns])
-    found = df.groupBy(F.col(day).alias("day")).agg(
-        F.count("*").alias("n"), *[F.sum(mark[h].cast("decimal(38,0)")).alias(h) for h in ("h1", "h2")])
+    marks = df.select(F.col(day).alias("day"), row_fingerprint(df, [key, *columns]).alias("mark")).distinct()
+    found = marks.groupBy("day").agg(F.count("*").alias("n"), *[F.sum(F.col(f"mark.{h}").cast("decimal(38,0)")).alias(h) for h in ("h1", "h2")])
     if path_exists(spark, f"{root}/days"):
         found = found.join(spark.read.parquet(f"{root}/days").select("day", "n", "h1", "h2"), ["day", "n", "h1", "h2"], "left_anti")
     changed = found.collect()  # one row a day
     if not changed:
         return []
     days = sorted(r["day"] for r in changed)
-    own = df.filter(F.col(day).isin(days))
+    own = df.filter(F.col(day).isin(days)).dropDuplicates([key])
     values = (own.select(F.col(day).alias("day"), F.inline(F.array(*[_value(own, c) for c in columns])))
               .groupBy("day", *_VALUE).agg(F.count("*").alias("n")))
     for table, name in ((values, "values"), (spark.createDataFrame(changed, found.schema), "days")):

@@ -65,9 +65,10 @@ def test_buckets_of_any_frequency(spark):
 def test_only_changed_days_are_profiled(spark):
     root = fresh(spark, "profiles")
     day = lambda n: dt.date(2024, 4, n)
-    frame = lambda rows: spark.createDataFrame(rows, "day date, text string, x double").repartition(3)
+    # Every second row is delivered twice.
+    frame = lambda rows: spark.createDataFrame([(str(r), *r) for r in rows + rows[::2]], "key string, day date, text string, x double").repartition(3)
     first = [(day(1), "a", 1e9), (day(1), "b", 1e9 + 1), (day(9), "", float("nan")), (day(2), "0", -0.0)]
-    renew = lambda rows: day_profiles.renew_day_profiles(frame(rows), root, "day", ["text", "x"])
+    renew = lambda rows: day_profiles.renew_day_profiles(frame(rows), root, "day", "key", ["text", "x"])
     profile = lambda where: {r.feature: r for r in day_profiles.profile_of_spans(spark, where, F.lit(1), "all").collect()}
     assert renew(first) == [day(1), day(2), day(9)]
     assert renew(first[:2][::-1]) == [] and renew(first) == []
@@ -79,10 +80,10 @@ def test_only_changed_days_are_profiled(spark):
     rows = first[:3] + late + [(day(5), None, None)]
     other = fresh(spark, "profiles")
     for d in (5, 9, 1, 2):
-        day_profiles.renew_day_profiles(frame([r for r in rows if r[0] == day(d)]), other, "day", ["text", "x"])
+        day_profiles.renew_day_profiles(frame([r for r in rows if r[0] == day(d)]), other, "day", "key", ["text", "x"])
     assert profile(other) == got
     near = fresh(spark, "profiles")
-    day_profiles.renew_day_profiles(frame(first[:2] + late[1:]), near, "day", ["text", "x"])
+    day_profiles.renew_day_profiles(frame(first[:2] + late[1:]), near, "day", "key", ["text", "x"])
     assert profile(near)["x"]["std"] == pytest.approx(1, rel=1e-9)
 
 
