@@ -8,8 +8,6 @@ spans; the language with most of the letters is the text's.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,16 +28,18 @@ SCRIPT_RANGES = [
     ("Hangul", 0x1100, 0x11FF), ("Latin", 0x1E00, 0x1EFF), ("Greek", 0x1F00, 0x1FFF), ("Kana", 0x3040, 0x30FF),
     ("Han", 0x3400, 0x4DBF), ("Han", 0x4E00, 0x9FFF), ("Hangul", 0xAC00, 0xD7AF),
 ]
-SCRIPTS = list(dict.fromkeys(name for name, _, _ in SCRIPT_RANGES))
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters outside all ranges form a script of their own.
+SCRIPTS = [*dict.fromkeys(name for name, _, _ in SCRIPT_RANGES), "other"]
+#: Code points from here on hold no letters.
+_PLANES = 0x40000
 
 
 def _script_table() -> np.ndarray:
-    """Script number (0: none) by code point, for the basic plane."""
-    table = np.zeros(1 << 16, np.uint8)
+    """Script number by code point (0: no letter)."""
+    table = np.full(_PLANES, len(SCRIPTS), np.uint8)
     for name, first, last in SCRIPT_RANGES:
         table[first:last + 1] = SCRIPTS.index(name) + 1
-    letters = np.array([chr(c).isalpha() for c in range(1 << 16)])
+    letters = np.array([chr(c).isalpha() for c in range(_PLANES)])
     return np.where(letters, table, 0).astype(np.uint8)
 
 
@@ -56,7 +56,7 @@ class WordFeatures:
         spaces = np.where(points < 256, points, 255).astype(np.uint8)
         self.first, self.last = word_spans(spaces, np.array([0, len(spaces)]))
         self.ends = np.searchsorted(self.first, starts + 1)
-        script = _SCRIPT[np.minimum(points, 0xFFFF)]
+        script = _SCRIPT[np.minimum(points, _PLANES - 1)]
         letters = np.concatenate([[0], np.cumsum(script > 0)])
         self.letters = letters[self.last] - letters[self.first]
         # The script of a word is that of its first letter.
@@ -134,7 +134,8 @@ def learn_languages(docs: DataFrame, text: str, lang: str) -> tuple[list[str], n
 def identify_languages(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """(id_col, lang_pred, score, spans) of every document, learned from the labelled texts of ``known``.
 
-    score is the share of the text's letters that lie in spans of lang_pred.  A
+    score is the share of the text's letters that lie in spans of lang_pred and in a
+    script that it uses.  A
     span is (lang, words).  A null text, or one without a letter, gets "und",
     score 0 and no spans; so does every text if ``known`` has no labelled text.
     Of equally strong languages the first by name wins.  Rows that repeat are
@@ -157,14 +158,16 @@ def identify_languages(docs: DataFrame, known: DataFrame, id_col: str = "doc_id"
                 scores[barred] = np.minimum(scores[barred], -4 * SWITCH_PENALTY)
                 scores[words.letters == 0] = 0
                 path = best_paths(scores, words.ends)
+                claimed = words.letters * allowed[np.arange(len(path)), path]
             for value, a, b in zip(texts, words.ends, words.ends[1:]):
-                if not languages or not value or not _LETTER.search(value):
+                if not languages or not words.letters[a:b].any():
                     rows.append(("und", 0.0, []))
                     continue
-                own, letters = path[a:b], np.maximum(words.letters[a:b], 1e-9)
+                own, letters = path[a:b], words.letters[a:b]
                 share = np.bincount(own, letters, len(languages)) / letters.sum()
+                known = claimed[a:b][own == share.argmax()].sum() / letters.sum()
                 cuts = np.concatenate([[0], np.flatnonzero(own[1:] != own[:-1]) + 1, [b - a]])
-                rows.append((languages[share.argmax()], min(float(share.max()), 1.0),
+                rows.append((languages[share.argmax()], min(float(known), 1.0),
                              [{"lang": languages[own[i]], "words": int(j - i)} for i, j in zip(cuts, cuts[1:])]))
             lang_pred, score, spans = zip(*rows)
             yield pa.record_batch([batch.column(0), pa.array(lang_pred), pa.array(score, pa.float64()), pa.array(spans, span)],

@@ -22,11 +22,16 @@ from sightline.llm.components import connected_components
 from sightline.llm.stored import stored
 
 THRESHOLD = 0.93
+#: Trees for vectors that spread evenly; crowded labels need more.
 TREES = 8
+#: Share of linked pairs that may part in all trees.
+LOST = 0.002
 LEAF = 1000
 #: Share of a node on each side of its middle that goes to both children.
 SPILL = 0.08
 MAX_LEVELS = 40
+#: Beyond this, vectors crowd so much that links form long chains, and no single one matters.
+MAX_TREES = 64
 SEED = 11
 
 NODE = ["tree", "label", "dims", "node"]
@@ -44,21 +49,62 @@ def usable_vectors(df: DataFrame, id_col: str, vector: str, label: str) -> DataF
             .withColumn("copy", F.struct(F.xxhash64("unit"), F.xxhash64(F.lit(1), "unit"))))
 
 
-def _projected(vectors: DataFrame, levels: int) -> DataFrame:
+def parting_chance(spread: float, threshold: float) -> float:
+    """Chance that a split parts two vectors whose cosine is just ``threshold``.
+
+    Along a random direction their distance is normal with the deviation of their
+    distance in space, and the node's vectors are about normal with ``spread``.  The pair
+    parts if it reaches across the band around the middle that goes to both sides.
+    """
+    distance = math.sqrt(2 - 2 * threshold)
+    density = 1 / (spread * math.sqrt(2 * math.pi))
+    band = 2 * SPILL / density / distance
+    beyond = 2 * (math.exp(-band * band / 2) / math.sqrt(2 * math.pi) - band * (1 - math.erf(band / math.sqrt(2))) / 2)
+    return min(density * distance * beyond, 0.9)
+
+
+def trees_needed(vectors: DataFrame, leaf: int, threshold: float) -> int:
+    """Trees that let at most LOST of the linked pairs part in all of them, in the label that needs most.
+
+    The more a label's vectors crowd together and the more levels it has, the more often a pair parts.
+    """
+    probes = _projected(vectors, 8, 1).select("label", "dims", F.posexplode("projections").alias("probe", "p"))
+    deviations = probes.groupBy("label", "dims", "probe").agg(F.count("*").alias("n"), F.stddev("p").alias("spread"))
+    # A node deep in the tree is narrower than its label in the directions that led to it.
+    labels = deviations.groupBy("label", "dims").agg(F.max("n").alias("n"), F.min("spread").alias("spread")).filter(F.col("n") > leaf)
+
+    def count(batches):
+        for batch in batches:
+            trees = []
+            for n, spread in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                together = (1 - parting_chance(max(spread, 1e-3), threshold)) ** _levels(n, leaf)
+                trees.append(math.ceil(math.log(LOST) / math.log(1 - together)))
+            yield pa.record_batch([pa.array(trees, pa.int64())], ["trees"])
+
+    most = labels.select("n", "spread").mapInArrow(count, "trees long").agg(F.max("trees")).first()[0]
+    return min(max(TREES, most or 0), MAX_TREES)
+
+
+def _levels(n: int, leaf: int) -> int:
+    """Levels of splits that bring ``n`` vectors down to leaves of about ``leaf``."""
+    return min(MAX_LEVELS, max(0, math.ceil(math.log2(max(n, 1) / leaf) / math.log2(1 / (0.5 + SPILL)))))
+
+
+def _projected(vectors: DataFrame, levels: int, trees: int) -> DataFrame:
     """One row per vector and tree with the vector's projections, one for each level of the tree."""
     kind = vectors.schema["label"].dataType.simpleString()
 
     def project(batches):
         for batch in batches:
             units = batch.column(3).to_pylist()
-            parts = [np.zeros((len(units), levels), np.float32) for _ in range(TREES)]
+            parts = [np.zeros((len(units), levels), np.float32) for _ in range(trees)]
             dims = np.array([len(u) for u in units])
             for d in np.unique(dims):
                 own = np.flatnonzero(dims == d)
                 x = np.array([units[i] for i in own])
-                for tree in range(TREES):
+                for tree in range(trees):
                     parts[tree][own] = x @ np.random.default_rng([SEED, tree, int(d)]).standard_normal((int(d), levels))
-            for tree in range(TREES):
+            for tree in range(trees):
                 yield pa.record_batch([pa.array(np.full(len(units), tree, np.int32)), *batch.columns[:3],
                                        pa.array(list(parts[tree]), pa.list_(pa.float32()))],
                                       ["tree", "id", "label", "dims", "projections"])
@@ -67,12 +113,11 @@ def _projected(vectors: DataFrame, levels: int) -> DataFrame:
             .mapInArrow(project, f"tree int, id long, label {kind}, dims int, projections array<float>"))
 
 
-def forest_leaves(vectors: DataFrame, leaf: int = LEAF) -> DataFrame:
+def forest_leaves(vectors: DataFrame, leaf: int = LEAF, threshold: float = THRESHOLD) -> DataFrame:
     """(tree, label, dims, node, id): the leaves of all trees, of at most about ``leaf`` vectors each."""
     largest = vectors.groupBy("label", "dims").count().agg(F.max("count")).first()[0] or 0
-    shrink = math.log2(1 / (0.5 + SPILL))
-    levels = min(MAX_LEVELS, max(0, math.ceil(math.log2(max(largest, 1) / leaf) / shrink)))
-    rows = _projected(vectors, levels).withColumn("node", F.lit(1).cast("long"))
+    levels = _levels(largest, leaf)
+    rows = _projected(vectors, levels, trees_needed(vectors, leaf, threshold)).withColumn("node", F.lit(1).cast("long"))
     for level in range(levels):
         rows = stored(rows, "forest-level").withColumn("p", F.get("projections", F.lit(level)))
         cuts = (rows.groupBy(*NODE).agg(F.count("*").alias("n"), F.percentile_approx("p", [0.5 - SPILL, 0.5 + SPILL], 1000).alias("cut"))
@@ -144,7 +189,7 @@ def near_duplicate_vectors(df: DataFrame, id_col: str = "vec_id", vector: str =
     vectors = stored(usable_vectors(df, id_col, vector, label), "unit-vectors")
     distinct = stored(vectors.groupBy("label", "dims", "copy").agg(F.min("id").alias("id"), F.count("*").alias("times"), F.first("unit").alias("unit")),
                       "distinct-vectors")
-    leaves = forest_leaves(distinct, leaf).join(distinct.select("id", "unit"), "id")
+    leaves = forest_leaves(distinct, leaf, threshold).join(distinct.select("id", "unit"), "id")
     united = connected_components(leaves.groupBy(*NODE).applyInArrow(_leaf_links(threshold), "a long, b long"))
     counts = _link_counts(distinct.select("id", "unit", "times"), united, threshold)
     found = (distinct.select("label", "dims", "copy", "times", F.col("id").alias("first_id"))

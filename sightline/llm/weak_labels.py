@@ -1,7 +1,7 @@
 """Quality classifier trained on the votes of heuristic labellers.
 
-Eight rules vote on every document: good, bad or no opinion.  A text that abuses
-its readers is bad whatever the others say.  The other votes overlap and err.  Expectation-maximisation over the counts of all vote patterns (at most
+Eight rules vote on every document: good, bad or no opinion.  A text that piles up
+insults is bad whatever the others say.  The other votes overlap and err.  Expectation-maximisation over the counts of all vote patterns (at most
 3^8, whatever the size of the corpus) estimates how each rule votes on good and on
 bad documents, and with that how likely a pattern is good.  These posteriors are
 the labels for a linear scorer over hashed character trigrams and text measures,
@@ -10,6 +10,8 @@ which then judges every document.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,13 +27,16 @@ SAMPLE = 6000
 TRIGRAM_SLOTS = 4096
 LEVELS = 8
 #: Insults in English, German, French and Spanish; endings of inflected forms may follow.
-ABUSIVE_WORDS = (
-    "idiot|moron|imbecile|stupid|dumbass|scum|scumbag|loser|clown|trash|pathetic|worthless|disgusting|asshole|bastard|bitch|retard|"
-    "fuck|fucking|fucker|motherfucker|shithead|dickhead|cunt|whore|slut|"
+INSULTS = (
+    "idiot|moron|imbecile|dumbass|scum|scumbag|asshole|bastard|bitch|retard|fuck|fucking|fucker|motherfucker|shithead|dickhead|cunt|whore|slut|"
     "arschloch|vollidiot|trottel|schwachkopf|dummkopf|abschaum|wichser|hurensohn|schlampe|fotze|missgeburt|drecksau|"
-    "connard|connasse|salaud|salope|encul[ée]|abruti|cr[ée]tin|imb[ée]cile|ordure|pute|putain|"
-    "idiota|imb[ée]cil|est[úu]pido|est[úu]pida|gilipollas|cabr[óo]n|pendejo|escoria|puta|hijueputa|malparido")
-_ABUSE = rf"(?i)\b(?:{ABUSIVE_WORDS})(?:e?s|en|e)?\b"
+    "connard|connasse|salaud|salope|encul[ée]|abruti|cr[ée]tin|imb[ée]cile|pute|putain|"
+    "idiota|imb[ée]cil|gilipollas|cabr[óo]n|pendejo|escoria|puta|hijueputa|malparido")
+#: Words that are insults only in company.
+SLIGHTS = "stupid|loser|clown|trash|pathetic|worthless|disgusting|ordure|est[úu]pid[oa]"
+_INSULT, _SLIGHT = (re.compile(rf"\b(?:{words})(?:e?s|en|e)?\b", re.IGNORECASE) for words in (INSULTS, SLIGHTS))
+#: Different words that make a text abusive, insults counted twice: a text may be about a clown, or quote an insult.
+PILE = 3
 #: Share of abusive words from which a text is abuse; below, it may only quote or mention them.
 ABUSE_SHARE = 0.01
 _N = len(LABELLERS)
@@ -39,6 +44,12 @@ _EDGES = np.array([0.01, 0.05, 0.1, 0.2, 0.4, 0.7, 1.0])
 _COMMON = np.unique(hashed_words(pa.array(sorted({w for ws in COMMON_WORDS.values() for w in ws})))[0])
 
 
+def abusive_words(text: str) -> int:
+    """Number of abusive words of a text that piles up different ones; 0 for any other."""
+    insults, slights = ([w.lower() for w in pattern.findall(text)] for pattern in (_INSULT, _SLIGHT))
+    return len(insults) + len(slights) if 2 * len(set(insults)) + len(set(slights)) >= PILE else 0
+
+
 def text_measures(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(number of words, measures) of each text; one measure per labeller, as a share or a rate per word."""
     data, ends = text_buffers(column)
@@ -61,7 +72,9 @@ def text_measures(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             rows = [r for r in text.split("\n") if r]
             lines[i] = 1 - len(set(rows)) / max(len(rows), 1)
     common = np.diff(np.concatenate([[0], np.cumsum(np.isin(words, _COMMON))])[word_ends])
-    abuse = pc.fill_null(pc.count_substring_regex(column, _ABUSE), 0).to_numpy(zero_copy_only=False)
+    abuse = np.zeros(len(n))
+    for i in np.flatnonzero(pc.fill_null(pc.match_substring_regex(column, f"(?i){INSULTS}|{SLIGHTS}"), False)):
+        abuse[i] = abusive_words(column[int(i)].as_py())
     return n, np.stack([count("#*$%&|<>") / per_word, upper / letters, count("!") / per_word, phrases, lines,
                         count(".,;:?") / per_word, common / per_word, abuse / per_word], axis=1)
 
