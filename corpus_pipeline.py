@@ -6,6 +6,8 @@ columns of ``documents``; the last one returns their token ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,31 +17,43 @@ from sightline.llm.stored import stored
 from sightline.sources.tables import read_table
 
 
-def _kept(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents whose id has a positive verdict; one row of each id."""
-    kept = verdicts.filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a stored number for each row, and the name of its column.
+
+    Ids may be null or repeat, so verdicts are matched by row.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+
+
+def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
+    """The documents that ``judge`` keeps, whatever their ids."""
+    rows, number = _numbered(docs)
+    return rows.join(judge(rows, id_col=number).filter("kept").select(number), number, "left_semi").select(docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat themselves or stray from the usual text of their language."""
-    return _kept(docs, divergence_rules.quality_rules(docs))
+    return _kept(docs, divergence_rules.quality_rules)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the trained scorer holds for bad text."""
-    return _kept(docs, weak_labels.classify_quality(docs))
+    return _kept(docs, weak_labels.classify_quality)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near-duplicates."""
-    return _kept(docs, weighted_minhash.near_duplicates(docs))
+    return _kept(docs, weighted_minhash.near_duplicates)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until the sources have their target weights."""
-    copies = source_mixing.mix_sources(docs, SOURCE_WEIGHTS).filter("copies > 0").select("doc_id", "copies")
-    return (docs.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1L, copies)")))
+    rows, number = _numbered(docs)
+    copies = source_mixing.mix_sources(rows, SOURCE_WEIGHTS, id_col=number).filter("copies > 0").select(number, "copies")
+    return (rows.join(copies.select(number, F.explode(F.expr("sequence(1L, copies)"))), number)
             .select(docs.columns))
 
 
