@@ -18,14 +18,15 @@ from sightline.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a stored number for each row, and the name of its column.
+    """The documents with a number for each row, and the name of its column.
 
-    Ids may be null or repeat, so verdicts are matched by row.
+    Ids may be null or repeat, so verdicts are matched by row.  A stored table, as
+    each stage gets, numbers its rows alike whenever it is read.
     """
     name = "row"
     while name in docs.columns:
         name += "_"
-    return stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents"), name
+    return docs.withColumn(name, F.monotonically_increasing_id()), name
 
 
 def _kept(docs: DataFrame, judge: Callable[..., DataFrame]) -> DataFrame:
