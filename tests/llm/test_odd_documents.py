@@ -10,6 +10,7 @@ import pyarrow as pa
 
 import corpus_pipeline
 from sightline.llm import language_spans, projection_forest, weak_labels
+from sightline.llm.stored import stored
 
 
 def test_linked_vectors_of_a_crowded_label_are_found(spark):
@@ -59,9 +60,10 @@ def test_documents_are_kept_whatever_their_ids(spark):
     texts = [prose() for _ in range(40)]
     rows = [(None if i % 4 == 0 else 5 if i % 4 == 1 else i, t, "en", "s", i) for i, t in enumerate(texts)] + [(5, "bad", "en", "s", 99)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, row int").repartition(3)
+    docs = stored(docs, "odd-documents")
     numbered = docs.withColumn("doc_id", docs["row"].cast("long"))
     for name, stage in corpus_pipeline.STAGES[:3]:
-        docs, numbered = stage(spark, docs, ""), stage(spark, numbered, "")
+        docs, numbered = (stored(stage(spark, d, ""), "odd-documents") for d in (docs, numbered))
         left = sorted(r.row for r in docs.collect())
         assert left == sorted(r.row for r in numbered.collect()) and 30 < len(left) <= 40, name
     mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
