@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -77,3 +77,30 @@ def trailing_totals(daily: DataFrame, key: str, day: str, measures: list[str],
         frames.append(daily.select(F.lit(name).alias("duration"), key, day,
                                    *[F.sum(m).over(w).alias(m) for m in measures]))
     return reduce(DataFrame.unionByName, frames)
+
+
+def trailing_months(daily: DataFrame, key: str, day: str, measures: list[str], months: list[int]) -> DataFrame:
+    """Sums of daily measures over the trailing calendar months of each key and day, and over the same span before.
+
+    m months before a day is the day of the same number in that month, or the
+    month's last day if it has none (one month before 31 March is 28 or 29
+    February).  The span of m months starts after that day and ends with the
+    row's own; the one before starts after the day 2·m months back.  ``daily``
+    holds one row per (key, day), so a hot key has at most one row a day in its
+    window.  All spans share one shuffle and sort.  Output: months, key, day,
+    from_day, each measure and prev_<measure>, 0 where a span has no rows.
+    """
+    # Days numbered with 32 to a month: m months back is 32·m less, and a day that a month lacks falls behind its last.
+    number = (F.year(day) * 12 + F.month(day)) * 32 + F.dayofmonth(day)
+
+    def total(measure: str, start: int, end: int) -> Column:
+        return F.coalesce(F.sum(measure).over(Window.partitionBy(key).orderBy(number).rangeBetween(start, end)), F.lit(0))
+
+    spans = []
+    for m in map(int, months):
+        sums = [total(x, 1 - 32 * m, 0).alias(x) for x in measures]
+        earlier = [total(x, 1 - 64 * m, -32 * m).alias(f"prev_{x}") for x in measures]
+        spans.append(F.struct(F.lit(m).alias("months"), F.add_months(day, -m).alias("from_day"), *sums, *earlier).alias(f"_m{m}"))
+    wide = daily.select(key, day, *spans)
+    long = wide.select(key, day, F.explode(F.array(*[f"_m{int(m)}" for m in months])).alias("_s"))
+    return long.select("_s.months", key, day, "_s.from_day", *[f"_s.{x}" for x in measures], *[f"_s.prev_{x}" for x in measures])

@@ -13,7 +13,9 @@
 from __future__ import annotations
 
 import math
+from statistics import NormalDist
 
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -28,7 +30,8 @@ from pyspark.sql.window import Window
 
 from sightline.functions.columns import NUMERIC_TYPES, clean
 from sightline.operators.categorical import top_values
-from sightline.operators.ranking import auc_per_class
+from sightline.operators.numeric import nice_histogram
+from sightline.operators.ranking import auc_per_class, row_numbers
 from sightline.session import checkpoint_dir
 
 SEED = 212
@@ -359,6 +362,27 @@ def normal_quantile(p: float) -> float:
            (((((b[0] * r + b[1]) * r + b[2]) * r + b[3]) * r + b[4]) * r + 1)
 
 
+def residual_charts(resid: DataFrame, col: str = "residuals", max_bins: int = 50) -> DataFrame:
+    """Q-Q points of all residuals against N(0, 1) and their histogram on nice bins.
+
+    'qq' has one row per residual: position i in ascending order, x the normal quantile
+    at i / (n + 1), y the residual.  'histogram' has one row per bin, empty ones
+    included: x its lower edge, y its count.  Null residuals are left out.
+    """
+    values = resid.select(F.col(col).cast("double").alias("y")).filter(F.col("y").isNotNull())
+    ranked = row_numbers(values, {"_value": F.col("y")}, "position")
+
+    @F.pandas_udf("double")
+    def quantile(p: pd.Series) -> pd.Series:
+        return p.map(NormalDist().inv_cdf)
+
+    n = F.broadcast(ranked.agg(F.count(F.lit(1)).alias("_n")))
+    qq = ranked.crossJoin(n).select(F.lit("qq").alias("chart"), "position", quantile(F.col("position") / (F.col("_n") + 1)).alias("x"), "y")
+    bins = nice_histogram(ranked, F.col("y"), max_bins=max_bins)
+    return qq.unionByName(bins.select(F.lit("histogram").alias("chart"), F.col("bin").cast("bigint").alias("position"),
+                                      F.col("lo").alias("x"), F.col("count").cast("double").alias("y")))
+
+
 def qq_points(resid: DataFrame, col: str = "residuals", n_points: int = 99) -> DataFrame:
     """Normal Q-Q points: sample quantiles of a column (one sketch pass) against N(0, 1) quantiles."""
     probs = [(i + 1) / (n_points + 1) for i in range(n_points)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.session import checkpoint_dir
@@ -31,6 +31,16 @@ def running_totals(df: DataFrame, order: list[str], values: list[str], groups: t
             .select(*[totals[c] for c in df.columns], *[(F.col(f"_before_{v}") + F.col(f"_within_{v}")).alias(f"{v}_before") for v in values]))
 
 
+def row_numbers(df: DataFrame, order: dict[str, Column], name: str, groups: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``name``: 1, 2, … in ascending order of the named expressions, nulls first, within ``groups``.
+
+    Rows that tie in all of them are numbered in any order.
+    """
+    keyed = df.select("*", *[c.alias(k) for k, c in order.items()], F.lit(1).alias("_one"))
+    ranked = running_totals(keyed, list(order), ["_one"], groups)
+    return ranked.select(*df.columns, (F.col("_one_before") + 1).cast("bigint").alias(name))
+
+
 def auc_per_class(scores: DataFrame) -> DataFrame:
     """(class, auc) from (class, score, is_member): how often a member outscores another row, ties half.
 

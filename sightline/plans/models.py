@@ -90,6 +90,12 @@ def spend_ols_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return M.residual_diagnostics(resid)
 
 
+def spend_ols_residual_charts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Q-Q points of all residuals of the spend regression and their histogram."""
+    _, resid = _ols(spark, sf_dir)
+    return M.residual_charts(resid)
+
+
 def platform_logits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One-vs-rest logistic fit of each platform on age, spend and churn."""
     df = _subs(spark, sf_dir)

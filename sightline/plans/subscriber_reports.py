@@ -19,6 +19,7 @@ from sightline.operators import crosstab as X
 from sightline.operators import drift as D
 from sightline.operators import numeric as N
 from sightline.operators import profile as P
+from sightline.operators.ranking import row_numbers
 from sightline.sources.tables import read_table
 
 
@@ -276,11 +277,11 @@ def model_encodings(spark: SparkSession, sf_dir: str) -> DataFrame:
     p = norm(F.col("platform"))
     with_p = df.withColumn("_p", F.when(p != "", p))
     levels = with_p.filter(F.col("_p").isNotNull()).groupBy("_p").agg(F.lit(1).alias("_x"))
-    from pyspark.sql.window import Window
-    codes = levels.select("_p", (F.row_number().over(Window.orderBy("_p")) - 1).cast("int").alias("platform_code"))
+    codes = row_numbers(levels, {"_name": F.col("_p")}, "_i").select("_p", (F.col("_i") - 1).cast("int").alias("platform_code"))
     dev_counts = df.filter(F.col("device_name").isNotNull()).groupBy(F.col("device_name").alias("_d")).agg(
         F.count(F.lit(1)).alias("_n"))
-    dev_rank = dev_counts.select("_d", (F.row_number().over(Window.orderBy(F.desc("_n"), "_d")) - 1).cast("int").alias("device_rank"))
+    dev_rank = (row_numbers(dev_counts, {"_fewer": -F.col("_n"), "_name": F.col("_d")}, "_i")
+                .select("_d", (F.col("_i") - 1).cast("int").alias("device_rank")))
     out = (with_p.join(codes, "_p", "left")
            .join(dev_rank, with_p["device_name"] == dev_rank["_d"], "left"))
     flags = {f"platform_{v}": F.when(F.col("_p") == v, 1).otherwise(0).cast("int") for v in ("android", "ios", "web")}
