@@ -1,7 +1,8 @@
 """The table behind every pair of columns: cross-tab, description per category or two-way histogram.
 
-All pairs of one kind are computed together: every row is turned into its pairs
-inside the task and aggregated there before the shuffle.
+All pairs of one kind are computed together.  Pairs of texts come from one
+aggregate over all texts; for the others every row is turned into its pairs inside
+the task and aggregated there before the shuffle.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from sightline.functions import bins as B
 from sightline.functions.columns import clean, role_of
 from sightline.functions.dates import date_at
 from sightline.operators.quantiles import grouped_quantiles
+from sightline.operators.rollup import pair_cells
 
 PAIR = ["feature_1", "feature_2"]
 COLUMNS = ["cell_1", "cell_2", "count", "mean", "std", "min", "p25", "p50", "p75", "max"]
@@ -55,9 +57,10 @@ def _pairs(df: DataFrame, pairs: list[tuple[str, str]], x: str, y: str) -> DataF
     return long.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
 
 
-def _text_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
-    return (_pairs(df, pairs, "cell_1", "cell_2").groupBy(*PAIR, "cell_1", "cell_2")
-            .agg(F.count(F.lit(1)).alias("count")).withColumn("kind", F.lit("text")))
+def _text_pairs(df: DataFrame, texts: list[str]) -> DataFrame:
+    return pair_cells(df, texts).select(
+        F.col("category_1").alias("feature_1"), F.col("category_2").alias("feature_2"), F.lit("text").alias("kind"),
+        F.col("value_1").alias("cell_1"), F.col("value_2").alias("cell_2"), F.col("rows").alias("count"))
 
 
 def _mixed_pairs(df: DataFrame, pairs: list[tuple[str, str]], texts: list[str]) -> DataFrame:
@@ -115,8 +118,8 @@ def pair_tables(df: DataFrame, columns: list[str] | None = None, keep: int = 20,
     kinds = {0: [], 1: [], 2: []}
     for pair in combinations(columns, 2):
         kinds[sum(c in texts for c in pair)].append(pair)
-    parts = [(_number_pairs, (kinds[0], max_bins)), (_mixed_pairs, (kinds[1], texts)), (_text_pairs, (kinds[2],))]
-    tables = [make(data, *args) for make, args in parts if args[0]]
+    parts = [(_number_pairs, (kinds[0], max_bins)), (_mixed_pairs, (kinds[1], texts)), (_text_pairs, (texts,))]
+    tables = [make(data, *args) for (make, args), pairs in zip(parts, kinds.values()) if pairs]
     out = tables[0]
     for table in tables[1:]:
         out = out.unionByName(table, allowMissingColumns=True)

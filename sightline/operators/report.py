@@ -25,6 +25,7 @@ from sightline.functions.stats import kurt_g2, skew_g1
 from sightline.operators import association as A
 from sightline.operators.pairs import compact_columns
 from sightline.operators.profile import distinct_and_mode, overview_lite, value_counts_long
+from sightline.operators.rollup import aggregate_named, by_measure, pair_cells
 
 ACCURACY = 10000
 REPORT_PERCENTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -184,17 +185,16 @@ def report_2d(df: DataFrame, columns: list[str] | None = None, max_columns: int
 
 
 def report_3d(df: DataFrame, measures: list[str], dims: dict[str, Column], period: str | None = None,
-              top_n: int = 10) -> DataFrame:
-    """For every (measure, x, colour) triple: the measure summed by x and colour, the share
-    within x and, when x is the period column, the change from the previous period.
+              top_n: int = 10, aggregate: str = "sum") -> DataFrame:
+    """For every (measure, x, colour) triple: an aggregate of the measure by x and colour, its
+    share within x and, when x is the period column, the change from the previous period.
 
-    Dimensions are capped to their top values (+ 'Others') first; all triples
-    are computed in one pass by exploding each row into its triples inside the
-    task and partially aggregating before the shuffle.
+    Dimensions are capped to their top values (+ 'Others') first.  ``aggregate``
+    is sum, mean, min, max or count; a sum over no values is 0.
     """
     dim_names = list(dims)
-    base = df.select(*[clean(df, m).cast("double").alias(m) for m in measures],
-                     *[F.coalesce(v.cast("string"), F.lit("nan")).alias(k) for k, v in dims.items()])
+    base = df.select(*measures, *[F.coalesce(v.cast("string"), F.lit("nan")).alias(f"_{k}") for k, v in dims.items()])
+    base = base.select(*measures, *[F.col(f"_{k}").alias(k) for k in dim_names])
     capped = [k for k in dim_names if k != period]
     if capped:
         # Top values of every capped dimension from one long-form job; the
@@ -207,16 +207,16 @@ def report_3d(df: DataFrame, measures: list[str], dims: dict[str, Column], perio
         keep = {k: [r["v"] for r in top if r["dim"] == k] for k in capped}
         base = base.withColumns({k: F.when(F.col(k).isin(*keep[k]), F.col(k)).otherwise(F.lit("Others"))
                                  for k in capped})
-    triples = [(m, x, c) for m in measures for x, c in combinations(dim_names, 2)]
-    triples += [(m, c, x) for m in measures for x, c in combinations(dim_names, 2)]
-    exploded = base.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("measure"), F.lit(x).alias("x"), F.lit(c).alias("colour"),
-                 F.col(x).alias("x_value"), F.col(c).alias("colour_value"), F.col(m).alias("v"))
-        for m, x, c in triples])).alias("t")).select("t.*")
-    agg = (exploded.groupBy("measure", "x", "colour", "x_value", "colour_value")
-           .agg(F.coalesce(F.sum("v"), F.lit(0.0)).alias("value")))
+    cells = by_measure(pair_cells(base, dim_names, measures), measures)
+    value = aggregate_named(aggregate)
+    # Each cell is read from either side.
+    sides = [F.struct(*[F.col(f"{part}_{i}").alias(name) for part, i, name in
+                        (("category", x, "x"), ("category", c, "colour"), ("value", x, "x_value"), ("value", c, "colour_value"))])
+             for x, c in ((1, 2), (2, 1))]
+    agg = cells.select("measure", (F.coalesce(value, F.lit(0.0)) if aggregate == "sum" else value).alias("value"), F.inline(F.array(*sides)))
     in_x = Window.partitionBy("measure", "x", "colour", "x_value")
-    out = agg.withColumn("share_in_x", F.try_divide(F.col("value"), F.sum("value").over(in_x)))
+    out = agg.select("measure", "x", "colour", "x_value", "colour_value", "value",
+                     F.try_divide(F.col("value"), F.sum("value").over(in_x)).alias("share_in_x"))
     series = Window.partitionBy("measure", "x", "colour", "colour_value").orderBy("x_value")
     prev = F.when(F.col("x") == F.lit(period), F.lag("value").over(series)) if period else F.lit(None).cast("double")
     return (out.withColumn("prev_value", prev)

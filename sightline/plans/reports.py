@@ -11,6 +11,7 @@ from sightline.functions.bins import nice_width_sql
 from sightline.functions.columns import norm
 from sightline.operators import report as R
 from sightline.operators.pairs import pair_tables
+from sightline.operators.rollup import triple_tables
 from sightline.sources.tables import one_copy_per_key, read_table
 
 
@@ -34,6 +35,32 @@ def triple_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return R.report_3d(df, ["amount", "session_seconds"], dims, period="folder_date")
 
 
+LOG_MEASURES = ["amount", "session_seconds"]
+LOG_CATEGORIES = ["folder_date", "source", "action", "package_code", "platform", "device_name", "app_version", "props"]
+
+
+def action_triple_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Paid amount and session length by every pair of the action log's categories, with shares and daily change."""
+    df = one_copy_per_key(read_table(spark, sf_dir, "app_actions"))
+    return triple_tables(df.withColumn("folder_date", F.col("folder_date").cast("string")), LOG_MEASURES, LOG_CATEGORIES, period="folder_date")
+
+
+def _triple_tables_sql() -> str:
+    parts = [f"""SELECT '{m}' AS measure, '{a}' AS category_1, '{b}' AS category_2, {a}::VARCHAR AS value_1, {b} AS value_2, count(*) AS count,
+       sum({m})::DOUBLE AS sum, avg({m}) AS mean, min({m})::DOUBLE AS min, max({m})::DOUBLE AS max
+FROM d WHERE {a} IS NOT NULL AND {b} IS NOT NULL AND {m} IS NOT NULL AND NOT isnan({m}::DOUBLE) GROUP BY {a}, {b}"""
+             for m in LOG_MEASURES for a, b in combinations(LOG_CATEGORIES, 2)]
+    return "WITH d AS (SELECT DISTINCT ON (action_id) * FROM app_actions), t AS (\n" + "\nUNION ALL\n".join(parts) + """),
+p AS (SELECT *, CASE WHEN category_1 = 'folder_date' THEN lag(sum) OVER (PARTITION BY measure, category_1, category_2, value_2 ORDER BY value_1) END AS prev,
+             sum(sum) OVER (PARTITION BY measure, category_1, category_2, value_1) AS t1,
+             sum(sum) OVER (PARTITION BY measure, category_1, category_2, value_2) AS t2 FROM t)
+SELECT measure, category_1, category_2, value_1, value_2, count, sum, mean, min, max, sum / nullif(t1, 0) AS share_1, sum / nullif(t2, 0) AS share_2,
+       sum - prev AS change, 100 * (sum - prev) / nullif(prev, 0) AS pct_change FROM p"""
+
+
+ACTION_TRIPLE_TABLES_SQL = _triple_tables_sql()
+
+
 def churn_target_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every subscriber column against churn, dispatched by predictor and target roles."""
     return R.report_on_target(read_table(spark, sf_dir, "subscribers"), "is_churned")
