@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from sightline.functions.columns import clean
+from sightline.session import checkpoint_dir
 
 CELL = ["category_1", "category_2", "value_1", "value_2"]
 AGGREGATES = ("sum", "mean", "min", "max", "count")
@@ -61,7 +62,10 @@ def triple_tables(df: DataFrame, measures: list[str], categories: list[str], per
     same value_2.  Shares use joins with totals, as one value may hold most
     cells; a window holds at most the periods of one value.
     """
-    table = by_measure(pair_cells(df, categories, measures), measures).filter(F.col("count") > 0).withColumn("_x", aggregate_named(aggregate))
+    checkpoint_dir(df.sparkSession)
+    # Stored, as the shares and the change read the cells again.
+    cells = pair_cells(df, categories, measures).checkpoint()
+    table = by_measure(cells, measures).filter(F.col("count") > 0).withColumn("_x", aggregate_named(aggregate))
     out = table
     for i in (1, 2):
         keys = ["measure", "category_1", "category_2", f"value_{i}"]
