@@ -47,3 +47,15 @@ def strip_accents_py(text: str) -> str:
 def normalize_text(c: Column) -> Column:
     """Trim, lower-case and drop punctuation (Unicode aware)."""
     return F.trim(F.regexp_replace(F.lower(F.trim(c)), r"(?U)[^\w\s]", ""))
+
+
+# (pattern, replacement): a closing part in round brackets goes.
+LABEL_RULES = ((r"\s*\([^()]*\)\s*$", ""),)
+
+
+def clean_label(c: Column, rules: tuple[tuple[str, str], ...] = LABEL_RULES) -> Column:
+    """A label after all replacement rules in turn: trimmed, first character in upper case, the rest in lower case."""
+    for pattern, replacement in rules:
+        c = F.regexp_replace(c, pattern, replacement)
+    c = F.trim(c)
+    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substr(c, F.lit(2))))

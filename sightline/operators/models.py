@@ -47,29 +47,24 @@ def exact_split(df: DataFrame, key: list[str], frac: float = 0.8, seed: int = SE
     """Add ``split`` ('train'/'valid'): exactly floor(frac × n_c) train rows per stratum.
 
     Rows are ordered by (seeded hash, key).  A histogram of the top ``bits``
-    hash bits per stratum (at most 2^bits rows per stratum) locates the bucket
-    holding each cut; rows below it are train, above it valid, and only the
-    rows of that single bucket are ranked by a window.
+    hash bits per stratum (at most 2^bits rows per stratum) tells which buckets
+    are train and which valid; only the rows of the bucket that holds the cut are
+    ranked.  Rows meet their bucket's verdict on stratum and bucket, so a large
+    stratum is spread evenly.  Rows of a null stratum are valid.
     """
-    g = F.col(strata) if strata else F.lit(0)
     h = seeded_hash(key, seed)
-    base = df.withColumn("_g", g).withColumn("_h", h).withColumn("_b", F.shiftrightunsigned(h, 64 - bits))
+    base = df.withColumns({"_g": F.col(strata) if strata else F.lit(0), "_h": h, "_b": F.shiftrightunsigned(h, 64 - bits)})
     hist = base.groupBy("_g", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy("_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    cum = hist.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    totals = hist.groupBy("_g").agg(F.sum("_n").alias("_tot"))
-    cuts = (cum.join(totals, "_g")
-            .withColumn("_k", F.floor(F.col("_tot") * frac).cast("bigint"))
-            .filter((F.col("_before") < F.col("_k")) & (F.col("_before") + F.col("_n") >= F.col("_k")))
-            .select("_g", F.col("_b").alias("_cut_b"), F.col("_before").alias("_cut_before"), "_k"))
-    j = base.join(cuts, "_g", "left")
-    in_cut = F.col("_b") == F.col("_cut_b")
-    edge = j.filter(in_cut)
+    whole = Window.partitionBy("_g")
+    before = F.sum("_n").over(whole.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    # How many of the bucket's rows, in order, are train.
+    buckets = hist.select("_g", "_b", "_n", (F.floor(F.sum("_n").over(whole) * frac) - before).alias("_train"))
+    j = base.join(buckets, ["_g", "_b"], "left")
+    in_cut = F.coalesce((F.col("_train") > 0) & (F.col("_train") < F.col("_n")), F.lit(False))
     rank = F.row_number().over(Window.partitionBy("_g", "_b").orderBy("_h", *key))
-    edge = edge.withColumn("split", F.when(F.col("_cut_before") + rank <= F.col("_k"), "train").otherwise("valid"))
-    rest = j.filter(~in_cut | F.col("_cut_b").isNull()).withColumn(
-        "split", F.when(F.col("_cut_b").isNotNull() & (F.col("_b") < F.col("_cut_b")), "train").otherwise("valid"))
-    return edge.unionByName(rest).drop("_g", "_h", "_b", "_cut_b", "_cut_before", "_k")
+    edge = j.filter(in_cut).withColumn("split", F.when(rank <= F.col("_train"), "train").otherwise("valid"))
+    rest = j.filter(~in_cut).withColumn("split", F.when(F.col("_train") > 0, "train").otherwise("valid"))
+    return edge.unionByName(rest).select(*df.columns, "split")
 
 
 def _is_numeric(df: DataFrame, c: str) -> bool:

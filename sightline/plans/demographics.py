@@ -10,8 +10,10 @@ from pyspark.sql.window import Window
 
 from sightline.functions.columns import blank_to, clean, nan_free, norm
 from sightline.functions.dates import date_at
+from sightline.functions.text import clean_label
 from sightline.operators import crosstab as X
 from sightline.operators import enrich as E
+from sightline.operators.audience import audience_profile
 from sightline.operators.drift import psi_term
 from sightline.session import checkpoint_dir
 from sightline.sources.tables import read_table
@@ -248,3 +250,40 @@ SELECT code, CASE WHEN count(*) OVER (PARTITION BY label) > 1 THEN label || ' ('
        CASE WHEN old_count > 0 AND new_count > 0 THEN (old_count / ob - new_count / nb) * ln((old_count / ob) / (new_count / nb)) END AS psi_part
 FROM l, t
 """
+
+
+AGE_BANDS = ["<18", "18-24", "25-34", "35-44", "45-54", "55-65", ">65"]
+
+
+def package_audiences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the buyers of each package differ from all subscribers in age, phone brand, operator, region and occupation."""
+    subs = _subs(spark, sf_dir)
+    profile = enrich_subscribers(subs, read_table(spark, sf_dir, "phone_prefixes"), read_table(spark, sf_dir, "area_lookup"))
+    jobs = E.occupation_levels(subs.select("user_id", "occupation_id"), read_table(spark, sf_dir, "occupation_names"))
+    people = profile.join(jobs.select("user_id", clean_label(F.col("lv0_name")).alias("occupation")), "user_id")
+    buyers = read_table(spark, sf_dir, "app_actions").filter(
+        norm(F.col("action")).isin("subscribe", "renew") & F.col("package_code").isNotNull()).select("user_id", "package_code")
+    return audience_profile(people, buyers, "user_id", "package_code", ["age_band", "phone_brand", "operator", "region_name", "occupation"],
+                            {"age_band": AGE_BANDS})
+
+
+PACKAGE_AUDIENCES_SQL = _LEVELS_SQL + f""",
+e AS ({SUBSCRIBER_ENRICHMENT_SQL}),
+o AS (SELECT user_id, trim(regexp_replace(lv0_name, '\\s*\\([^()]*\\)\\s*$', '')) AS o FROM lv),
+f AS (UNPIVOT (SELECT user_id, coalesce(age_band, 'nan') AS age_band, coalesce(phone_brand, 'nan') AS phone_brand, coalesce(operator, 'nan') AS operator,
+                      coalesce(region_name, 'nan') AS region_name, coalesce(upper(left(o, 1)) || lower(substr(o, 2)), 'nan') AS occupation
+               FROM e JOIN o USING (user_id))
+      ON age_band, phone_brand, operator, region_name, occupation INTO NAME feature VALUE value),
+b AS (SELECT DISTINCT user_id, package_code FROM app_actions JOIN subscribers USING (user_id)
+      WHERE lower(trim(action)) IN ('subscribe', 'renew') AND package_code IS NOT NULL
+      UNION ALL SELECT user_id, 'ALL' FROM subscribers),
+z AS (SELECT package_code, count(*) AS size FROM b GROUP BY 1),
+c AS (SELECT package_code, feature, value, count(*) AS users FROM b JOIN f USING (user_id) GROUP BY ALL),
+a AS (SELECT feature, value, users AS all_users, users / size AS all_share,
+             row_number() OVER (PARTITION BY feature ORDER BY value = 'nan', CASE WHEN feature = 'age_band' THEN
+                 list_position(['<18', '18-24', '25-34', '35-44', '45-54', '55-65', '>65'], value) END, users DESC, value) AS position
+      FROM c JOIN z USING (package_code) WHERE package_code = 'ALL')
+SELECT z.package_code, a.feature, a.value, coalesce(users, 0) AS users, coalesce(users, 0) / size AS share,
+       coalesce(users, 0) / size / all_share AS lift, position
+FROM z CROSS JOIN a LEFT JOIN c ON c.package_code = z.package_code AND c.feature = a.feature AND c.value = a.value
+"""
