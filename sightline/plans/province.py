@@ -7,7 +7,7 @@ Exact duplicate rows of the indicator table count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -342,3 +342,50 @@ s AS (SELECT feature, count(x) FILTER (has_budget_deficit) AS n_deficit, count(x
       FROM l GROUP BY feature HAVING count(*) - count(x) <= 0.9 * count(*))
 SELECT *, row_number() OVER (ORDER BY abs(effect) DESC NULLS LAST, feature)::INT AS rank FROM s
 """
+
+
+def income_change_explained(spark: SparkSession, sf_dir: str, before: int = 2021, after: int = 2022) -> DataFrame:
+    """Why average income in each province changed between two years: per activity, its change of pay and of weight.
+
+    Activities weigh by their workers and count where both years have them.  The pay and mix
+    effects of a province's activities add up to the change of its income.
+    """
+    valid = F.col("average_income").isNotNull() & (F.col("labor_size") > 0)
+    rows = indicators(spark, sf_dir).filter(F.col("nam").isin(before, after) & valid)
+    activity = F.concat("nganh_kinh_te_lv1", F.lit("|"), "nganh_kinh_te_lv2").alias("activity")
+
+    def in_year(value: Column, year: int) -> Column:
+        return F.sum(F.when(F.col("nam") == year, value))
+
+    pay = F.col("average_income") * F.col("labor_size")
+    years = {"before": before, "after": after}
+    pairs = rows.groupBy("province", activity).agg(
+        *[in_year(F.col("labor_size"), y).alias(f"workers_{k}") for k, y in years.items()],
+        *[in_year(pay, y).alias(f"pay_{k}") for k, y in years.items()]).dropna(subset=["workers_before", "workers_after"])
+    whole = Window.partitionBy("province")  # a province has as many rows as activities
+    parts = pairs.select("province", "activity",
+                         *[(F.col(f"pay_{k}") / F.col(f"workers_{k}")).alias(f"income_{k}") for k in years],
+                         *[(F.col(f"workers_{k}") / F.sum(f"workers_{k}").over(whole)).alias(f"weight_{k}") for k in years],
+                         *[(F.sum(f"pay_{k}").over(whole) / F.sum(f"workers_{k}").over(whole)).alias(f"province_{k}") for k in years])
+    effects = parts.withColumns({
+        "pay_effect": F.col("weight_before") * (F.col("income_after") - F.col("income_before")),
+        "mix_effect": (F.col("weight_after") - F.col("weight_before")) * (F.col("income_after") - F.col("province_before")),
+        "province_change": F.col("province_after") - F.col("province_before")})
+    by_effect = whole.orderBy(F.col("pay_effect") + F.col("mix_effect"), "activity")
+    return effects.select("province", "activity", *[F.col(f"{m}_{k}").alias(f"{m}_{y}") for m in ("income", "weight") for k, y in years.items()],
+                          "pay_effect", "mix_effect", "province_change", F.row_number().over(by_effect).alias("rank"))
+
+
+INCOME_CHANGE_EXPLAINED_SQL = f"""
+WITH {IND_SQL},
+y AS (SELECT nam, province, nganh_kinh_te_lv1 || '|' || nganh_kinh_te_lv2 AS activity, sum(labor_size) AS w,
+             sum(average_income * labor_size) / sum(labor_size) AS income
+      FROM ind WHERE nam IN (2021, 2022) AND average_income IS NOT NULL AND NOT isnan(average_income::DOUBLE)
+                 AND labor_size > 0 AND NOT isnan(labor_size::DOUBLE) GROUP BY ALL),
+b AS (SELECT province, activity, a.income AS i1, b.income AS i2, a.w / sum(a.w) OVER p AS w1, b.w / sum(b.w) OVER p AS w2
+      FROM (FROM y WHERE nam = 2021) a JOIN (FROM y WHERE nam = 2022) b USING (province, activity) WINDOW p AS (PARTITION BY province)),
+t AS (SELECT province, sum(w1 * i1) AS p1, sum(w2 * i2) AS p2 FROM b GROUP BY 1),
+e AS (SELECT *, w1 * (i2 - i1) AS pay_effect, (w2 - w1) * (i2 - p1) AS mix_effect FROM b JOIN t USING (province))
+SELECT province, activity, i1 AS income_2021, i2 AS income_2022, w1 AS weight_2021, w2 AS weight_2022, pay_effect, mix_effect,
+       p2 - p1 AS province_change, row_number() OVER (PARTITION BY province ORDER BY pay_effect + mix_effect, activity) AS rank FROM e
+"""
