@@ -40,8 +40,8 @@ def strip_accents(c: Column) -> Column:
 
 
 def strip_accents_py(text: str) -> str:
-    """Python twin of :func:`strip_accents` for driver-side names (file names)."""
-    return text.translate(str.maketrans(ACCENTED, UNACCENTED))
+    """Python twin of :func:`strip_accents` for driver-side names (file names), which may hold decomposed letters."""
+    return unicodedata.normalize("NFC", text).translate(str.maketrans(ACCENTED, UNACCENTED))
 
 
 def normalize_text(c: Column) -> Column:

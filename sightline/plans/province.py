@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from sightline.functions.columns import nan_free
 from sightline.operators import enrich as E
 from sightline.operators.merge import all_features, check_keys, drop_sparse
+from sightline.sources.catalog import tables_keyed_by
 from sightline.sources.tables import read_table
 
 MEASURES = ("grdp", "average_income", "labor_size", "budget_expenses", "budget_revenue")
@@ -273,20 +274,11 @@ SELECT *, row_number() OVER (PARTITION BY criterion ORDER BY per_capita DESC, pr
 """
 
 
-# Key columns of the province tables; a table keyed by year and province offers factors to deficit_factors.
-TABLE_KEYS = {
-    "province_indicators": ("nam", "tinh", "nganh_kinh_te_lv1", "nganh_kinh_te_lv2"),
-    "province_budget": ("nam", "tinh", "loai_chi_ngan_sach_lv1", "loai_chi_ngan_sach_lv2", "loai_chi_ngan_sach_lv3"),
-    "province_population": ("nam", "tinh"),
-    "province_labour": ("nam", "tinh"),
-}
-
-
-def deficit_factors(spark: SparkSession, sf_dir: str, table_keys: dict[str, tuple[str, ...]] = TABLE_KEYS) -> DataFrame:
+def deficit_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Features by which provinces with a budget deficit differ from those without.
 
-    Every column of every table keyed by exactly year and province is compared,
-    next to the indicators.  The effect is the difference of the group means in
+    Every column of every table in the folder that is keyed by exactly year and
+    province is compared, next to the indicators.  The effect is the difference of the group means in
     standard deviations of all units.
     """
     unit = ["nam", "province"]
@@ -295,13 +287,13 @@ def deficit_factors(spark: SparkSession, sf_dir: str, table_keys: dict[str, tupl
     own = indicators(spark, sf_dir).groupBy(*unit).agg(
         F.sum("grdp").alias("grdp"), F.sum("labor_size").alias("labor_size"), F.avg("average_income").alias("average_income"))
     tables = {"deficit": (flags, unit), "indicators": (own, unit)}
-    for name, keys in table_keys.items():
-        if set(keys) == {"nam", "tinh"}:
-            df = read_table(spark, sf_dir, name)
-            check_keys({name: df}, list(keys))
-            values = [c for c in df.columns if c not in keys]
-            tables[name] = (E.unify_province(df, areas).groupBy(*unit)
-                            .agg(*[F.avg(nan_free(F.col(c).cast("double"))).alias(c) for c in values]), unit)
+    keys = ["nam", "tinh"]
+    factor_tables = tables_keyed_by(spark, sf_dir, keys)
+    check_keys(factor_tables, keys)
+    for name, df in factor_tables.items():
+        values = [c for c in df.columns if c not in keys]
+        tables[name] = (E.unify_province(df, areas).groupBy(*unit)
+                        .agg(*[F.avg(nan_free(F.col(c).cast("double"))).alias(c) for c in values]), unit)
     merged = drop_sparse(all_features(tables, unit, first="deficit"), [*unit, "has_budget_deficit"])
     features = [c for c in merged.columns if c not in (*unit, "has_budget_deficit")]
     long = merged.select("has_budget_deficit", F.inline(F.array(*[

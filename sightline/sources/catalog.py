@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sightline.functions.columns import role_of
 from sightline.functions.text import strip_accents_py
 
 
@@ -59,3 +60,22 @@ def load_database(spark: SparkSession, root: str, table_names: list[str]) -> tup
         rows.append((t, True, df.count(), len(df.columns)))
     report = spark.createDataFrame(rows, "table_name string, found boolean, row_count bigint, column_count int")
     return tables, report
+
+
+def tables_keyed_by(spark: SparkSession, root: str, keys: list[str]) -> dict[str, DataFrame]:
+    """The tables directly under root whose key is exactly ``keys``, by name.
+
+    Such a table has all of these columns and else only numbers: any further text or
+    day would tell several rows of one key apart.  Only schemas are read.
+    """
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(root)
+    names = sorted(f.getPath().getName() for f in base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(base))
+    found = {}
+    for name in names:
+        if name.endswith(".parquet") and not name.startswith((".", "_")):
+            df = spark.read.parquet(f"{root.rstrip('/')}/{name}")
+            values = [f.dataType for f in df.schema if f.name not in keys]
+            if set(keys) <= set(df.columns) and values and all(role_of(v) == "numeric" for v in values):
+                found[_stem(name)] = df
+    return found
