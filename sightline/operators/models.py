@@ -119,6 +119,14 @@ def feature_frame(df: DataFrame, target: Column, predictors: list[str], text_top
     return out, stages, names
 
 
+def keep_spread(frame: DataFrame, rows_per_piece: int = 50_000) -> DataFrame:
+    """Keep rows in memory in even pieces, as every step of a fit reads a whole piece in one task.
+
+    Otherwise the pieces would follow the files, and a large file may come as a single piece.
+    """
+    return frame.repartition(frame.count() // rows_per_piece + 1, *frame.columns).persist()
+
+
 def _ckpt(spark) -> int:
     checkpoint_dir(spark)
     return 10
@@ -142,7 +150,7 @@ def gbt_importance(df: DataFrame, target: str, predictors: list[str], binary: bo
     est_cls = GBTClassifier if binary else GBTRegressor
     est = est_cls(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,
                   maxBins=64, checkpointInterval=_ckpt(spark))
-    frame = frame.persist()
+    frame = keep_spread(frame)
     try:
         model = Pipeline(stages=stages + [est]).fit(frame)
     finally:
@@ -165,7 +173,7 @@ def gbt_importance_multiclass(df: DataFrame, target: Column, predictors: list[st
     ovr = OneVsRest(classifier=GBTClassifier(maxIter=max_iter, maxDepth=depth, seed=SEED, maxBins=64,
                                              checkpointInterval=_ckpt(spark)),
                     featuresCol="features", labelCol="label")
-    frame = frame.persist()
+    frame = keep_spread(frame)
     try:
         model = Pipeline(stages=stages + [indexer, ovr]).fit(frame)
     finally:
@@ -193,7 +201,7 @@ def gbt_validation_auc(df: DataFrame, target: str, key: list[str], predictors: l
     frame, stages, _ = feature_frame(split, F.col(target).cast("double"), predictors, carry=("split",))
     est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,
                         maxBins=64, checkpointInterval=_ckpt(spark))
-    frame = frame.persist()
+    frame = keep_spread(frame)
     try:
         model = Pipeline(stages=stages + [est]).fit(frame.filter(F.col("split") == "train"))
         scored = model.transform(frame.filter(F.col("split") == "valid")).select("label", "rawPrediction")
@@ -253,7 +261,7 @@ def gbt_regression_metrics(df: DataFrame, target: str, key: list[str], predictor
     frame, stages, _ = feature_frame(split, F.col("_y"), predictors, carry=("split",))
     est = GBTRegressor(featuresCol="features", labelCol="label", maxIter=max_iter, maxDepth=depth, seed=SEED,
                        maxBins=64, checkpointInterval=_ckpt(spark))
-    frame = frame.persist()
+    frame = keep_spread(frame)
     try:
         model = Pipeline(stages=stages + [est]).fit(frame.filter(F.col("split") == "train"))
         train_mean = F.broadcast(frame.filter(F.col("split") == "train").agg(F.avg("label").alias("_m")))
@@ -450,7 +458,7 @@ def permutation_importance(model, frame: DataFrame, features: list[str], key: li
         err = F.col("label") - F.col("prediction")
         return -pred.agg(F.sqrt(F.avg(err * err))).first()[0]
 
-    frame = frame.persist()
+    frame = keep_spread(frame)
     try:
         base = score(frame)
         rows = [(f, float(base - score(bucket_permute(frame, f, key)))) for f in features]

@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sightline.operators.models import keep_spread
 from sightline.operators.predictive_power import predictive_power, range_leaves
 
 
@@ -43,3 +45,10 @@ def test_power_of_a_column_equals_trees_grown_on_the_rows(spark):
 def test_power_without_rows(spark, classification):
     none = spark.createDataFrame([], "id long, x double, t string, y int")
     assert [tuple(r) for r in predictive_power(none, "y", ["x", "t"], classification, ["id"]).collect()] == [("x", 0.0), ("t", 0.0)]
+
+
+def test_a_fit_reads_rows_in_small_pieces_even_from_one_file(spark):
+    kept = keep_spread(spark.range(1000).coalesce(1), rows_per_piece=100)
+    pieces = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    kept.unpersist()
+    assert sum(pieces) == 1000 and max(pieces) < 250
