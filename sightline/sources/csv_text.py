@@ -15,9 +15,12 @@ _INTEGER = r"^(?:0|-?[1-9]\d{0,17})$"
 _NUMBER = r"^(?:-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?|NaN|-?Infinity)$"
 
 
-def write_csv_text(df: DataFrame, path: str) -> None:
-    """Write a table as CSV text; null and empty text become the same."""
-    df.write.options(**_QUOTING).csv(path)
+def write_csv_text(df: DataFrame, path: str, rows_per_file: int = 250_000) -> None:
+    """Write a table as CSV text; null and empty text become the same.
+
+    A larger table gets more files, not larger ones, as one task reads a whole file.
+    """
+    df.write.options(**_QUOTING, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:

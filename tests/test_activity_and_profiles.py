@@ -120,3 +120,10 @@ def test_auc_of_each_class(spark):
     z = 40.5 / 41
     assert got["x"] == got["y"] == (80, 20, 1.0) and got["z"] == (80, 20, pytest.approx(z))
     assert got["rare"] == (0, 1, 0.5) and got["ALL"] == (240, 61, pytest.approx((2.5 + z) / 4))
+
+
+def test_a_larger_table_gets_more_csv_files(spark, tmp_path):
+    path = str(tmp_path / "csv")
+    csv_text.write_csv_text(spark.range(35).coalesce(1), path, rows_per_file=10)
+    assert len(list((tmp_path / "csv").glob("part-*.csv"))) == 4
+    assert csv_text.read_csv_text(spark, path).distinct().count() == 35
