@@ -99,21 +99,28 @@ def value_counts_long(df: DataFrame, columns: list[str] | None = None, by: tuple
     ``by`` columns profile each group of rows separately in the same job
     (for example both sides of a comparison).
     """
-    long = unpivot_values(df, columns, by)
-    counts = (long.groupBy(*by, "feature", "position", "kind", "text", "num", "exact")
-              .agg(F.count(F.lit(1)).alias("count")))
-    return counts.select(*by, "feature", "position", "kind",
-                         _render(F.col("kind"), F.col("text"), F.col("num"), F.col("exact")).alias("value"),
-                         F.col("num").alias("sort_num"), "count")
+    columns = [c for c in (columns or df.columns) if c not in by]
+    kinds = [_kind(_field(df, c)) for c in columns]
+    hashable = [c for c, kind in zip(columns, kinds) if kind != "other"]
+    if len(hashable) > 1:
+        # Every cell may be a new value, so a task counts even pieces of the table, however large its files are.
+        df = df.select(*by, *columns).hint("rebalance", *hashable)
+    # Names follow from the position, so the counted keys do without them.
+    counts = unpivot_values(df, columns, by).groupBy(*by, "position", "text", "num", "exact").agg(F.count(F.lit(1)).alias("count"))
+    named = counts.withColumns({name: F.get(F.array(*map(F.lit, values)), F.col("position"))
+                                for name, values in (("feature", columns), ("kind", kinds))})
+    return named.select(*by, "feature", "position", "kind",
+                        _render(F.col("kind"), F.col("text"), F.col("num"), F.col("exact")).alias("value"),
+                        F.col("num").alias("sort_num"), "count")
 
 
 def column_counts(df: DataFrame, columns: list[str] | None = None,
-                  zero_text: bool = True) -> DataFrame:
+                  zero_text: bool = True, variance: bool = True) -> DataFrame:
     """Per-column counts and ranges of a table (see :func:`counts_from_values`)."""
-    return counts_from_values(value_counts_long(df, columns), zero_text)
+    return counts_from_values(value_counts_long(df, columns), zero_text, variance=variance)
 
 
-def counts_from_values(vc: DataFrame, zero_text: bool = True, by: tuple[str, ...] = ()) -> DataFrame:
+def counts_from_values(vc: DataFrame, zero_text: bool = True, by: tuple[str, ...] = (), variance: bool = True) -> DataFrame:
     """Per-column counts and ranges, derived from the long value counts.
 
     Output columns: feature, role, position, total, n_null, n_zero,
@@ -121,7 +128,8 @@ def counts_from_values(vc: DataFrame, zero_text: bool = True, by: tuple[str, ...
     time_max.  The aggregate has the same few expressions whatever the number
     of columns, and it reads the value-count shuffle that distinct counts and
     modes use as well.  Variance is a second pass over the value counts
-    (Σ count·(x − mean)²), which is numerically stable.
+    (Σ count·(x − mean)²), which is numerically stable; without ``variance``
+    it is left out, and std and var_pop are null.
     """
     x = F.col("sort_num")
     n = F.col("count")
@@ -139,9 +147,13 @@ def counts_from_values(vc: DataFrame, zero_text: bool = True, by: tuple[str, ...
                   F.sum(F.when(x.isNotNull(), n)).alias("_nx"), F.sum(x * n).alias("_sx")))
     keys = [*by, "feature"]
     means = first.select(*keys, (F.col("_sx") / F.col("_nx")).alias("_m"))
-    second = (vc.filter(num & x.isNotNull()).join(means, keys)
-              .groupBy(*keys).agg(F.sum(n * F.pow(x - F.col("_m"), 2)).alias("_ss")))
-    j = first.join(second, keys, "left")
+    if variance:
+        # One mean per column: values stay where they are instead of meeting by column.
+        second = (vc.filter(num & x.isNotNull()).join(F.broadcast(means), keys)
+                  .groupBy(*keys).agg(F.sum(n * F.pow(x - F.col("_m"), 2)).alias("_ss")))
+        j = first.join(second, keys, "left")
+    else:
+        j = first.withColumn("_ss", F.lit(None).cast("double"))
     is_num = F.col("kind") == "numeric"
     role = F.when(is_num, "numeric").when(F.col("kind").isin("date", "timestamp"), "datetime").otherwise("categorical")
     as_time = (F.when(F.col("kind") == "date", F.timestamp_seconds(F.col("_min") * 86400))
@@ -192,7 +204,7 @@ def data_overview(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def overview_lite(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Lite overview: totals, unique, duplicate, zero, empty, missing and hit rate (%)."""
     columns = list(columns or df.columns)
-    counts = column_counts(df, columns, zero_text=False)
+    counts = column_counts(df, columns, zero_text=False, variance=False)
     modes = distinct_and_mode(value_counts_long(df, columns))
     t = F.col("total")
     missing_pct = 100 * safe_div(F.col("n_null"), t)
