@@ -17,6 +17,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from sightline.functions import bins as B
@@ -94,28 +95,30 @@ def categorical_block(df: DataFrame, columns: list[str], top_n: int = 9,
                       count_probs=(0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)) -> DataFrame:
     """Collapsed value counts (top 9, Others, 'nan' last) of all categorical columns, plus
     percentiles of the per-value counts for columns with more than ``top_n`` values."""
+    # Blank text is null before anything is counted, so each value is counted once and in one place.
+    texts = [c for c in columns if isinstance(df.schema[c].dataType, (T.StringType, T.BinaryType))]
+    df = df.withColumns({c: F.when(F.col(c).cast("string") != "", F.col(c)) for c in texts})
     vc = value_counts_long(df, columns).select("feature", "value", "count")
-    vc = vc.withColumn("value", F.when(F.col("value") != "", F.col("value")))
-    vc = vc.groupBy("feature", "value").agg(F.sum("count").alias("count"))
+    known = F.col("value").isNotNull()
+    probs = F.array(*[F.lit(float(p)) for p in count_probs])
+    # A column's values are summed where they are; only its few most frequent ones and these sums meet.
+    totals = vc.groupBy("feature").agg(
+        F.sum("count").alias("_t"), F.count("value").alias("_nv"), F.sum(F.when(known, F.col("count"))).alias("_known"),
+        F.percentile(F.when(known, F.col("count")), probs).alias("q"))
     w = Window.partitionBy("feature").orderBy(F.desc("count"), F.asc("value"))
-    top = (vc.filter(F.col("value").isNotNull()).withColumn("rk", F.row_number().over(w))
-           .filter(F.col("rk") <= top_n).select("feature", "value", "rk"))
-    labelled = (vc.join(top, ["feature", "value"], "left")
-                .select("feature", F.when(F.col("value").isNull(), "nan").when(F.col("rk").isNotNull(), F.col("value"))
-                        .otherwise("Others").alias("item"),
-                        F.when(F.col("value").isNull(), 1000).when(F.col("rk").isNotNull(), F.col("rk"))
-                        .otherwise(999).alias("pos"), "count"))
+    top = vc.filter(known).withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= top_n)
+    in_top = top.groupBy("feature").agg(F.sum("count").alias("_top"))
+    rest = totals.join(in_top, "feature", "left").select("feature", F.inline(F.array(
+        F.struct(F.lit("Others").alias("item"), F.when(F.col("_nv") > top_n, F.col("_known") - F.col("_top")).alias("count"), F.lit(999).alias("pos")),
+        F.struct(F.lit("nan").alias("item"), (F.col("_t") - F.coalesce("_known", F.lit(0))).alias("count"), F.lit(1000).alias("pos")))))
+    labelled = top.select("feature", F.col("value").alias("item"), "count", "pos").unionByName(rest.filter(F.col("count") > 0))
     merged = labelled.groupBy("feature", "item").agg(F.sum("count").alias("count"), F.min("pos").alias("pos"))
-    totals = vc.groupBy("feature").agg(F.sum("count").alias("_t"), F.count("value").alias("_nv"))
     counts = (merged.join(totals, "feature")
               .select("feature", F.lit("value_counts").alias("block"), "item",
                       (F.col("count") / F.col("_t")).alias("value"), F.col("count").cast("bigint").alias("count"),
                       F.col("pos").cast("double").alias("lo"), F.lit(None).cast("double").alias("hi")))
-    wide = (vc.filter(F.col("value").isNotNull()).join(totals.filter(F.col("_nv") > top_n), "feature")
-            .groupBy("feature")
-            .agg(F.percentile(F.col("count"), F.array(*[F.lit(float(p)) for p in count_probs])).alias("q")))
-    pct = wide.select("feature", F.inline(F.arrays_zip(F.array(*[F.lit(float(p)) for p in count_probs]).alias("p"),
-                                                       F.col("q").alias("v")))).select(
+    wide = totals.filter(F.col("_nv") > top_n)
+    pct = wide.select("feature", F.inline(F.arrays_zip(probs.alias("p"), F.col("q").alias("v")))).select(
         "feature", F.lit("count_percentiles").alias("block"), F.col("p").cast("string").alias("item"),
         F.col("v").alias("value"), F.lit(None).cast("bigint").alias("count"), F.lit(None).cast("double").alias("lo"),
         F.lit(None).cast("double").alias("hi"))
