@@ -21,6 +21,7 @@ from sightline.functions.dates import date_at
 from sightline.sources.day_folders import day_folder_glob
 
 PAYING = ("subscribe", "renew")
+USED = ("action_id", "user_id", "folder_date", "action_ts", "action", "amount", "platform", "device_name", "package_code")
 LATEST = ("last_platform", "last_device", "last_package")
 LATEST_TYPE = "struct<ts: timestamp, action_id: long, value: string>"
 STATE = ("user_id long, first_action_ts timestamp, last_action_ts timestamp, days array<date>, actions long, paid double, "
@@ -54,20 +55,37 @@ def users_of(states: DataFrame) -> DataFrame:
                          "actions", "paid", *[F.col(f"{name}.value").alias(name) for name in LATEST])
 
 
+def add_states(states: DataFrame, new: DataFrame) -> DataFrame:
+    """Merge two tables that each hold one state per user; only their keys are sorted, nothing is grouped again."""
+    old, new = states.alias("old"), new.alias("new")
+
+    def both(merge, name: str) -> Column:
+        return merge(F.col(f"old.{name}"), F.col(f"new.{name}")).alias(name)
+
+    def total(kind: str):
+        zero = F.lit(0).cast(kind)
+        return lambda a, b: F.coalesce(a, zero) + F.coalesce(b, zero)
+
+    return old.join(new, F.col("old.user_id").eqNullSafe(F.col("new.user_id")), "full").select(
+        both(F.coalesce, "user_id"), both(F.least, "first_action_ts"), both(F.greatest, "last_action_ts"),
+        both(lambda a, b: F.coalesce(F.array_union(a, b), a, b), "days"), both(total("long"), "actions"),
+        both(total("double"), "paid"), *[both(F.greatest, name) for name in LATEST])
+
+
 def _add_actions(out_path: str):
     """Merge a micro-batch's new actions into the states of the batch before."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.select("action_id", "folder_date").distinct().write.mode("overwrite").partitionBy("folder_date").parquet(
+        batch.select("action_id", "folder_date").write.mode("overwrite").partitionBy("folder_date").parquet(
             f"{out_path}/ids/batch={batch_id}")
         ids = spark.read.schema("action_id long, folder_date date, batch long").parquet(f"{out_path}/ids")
         days = [r[0] for r in ids.filter(F.col("batch") == batch_id).select("folder_date").distinct().collect()]
         known = ids.filter((F.col("batch") < batch_id) & F.col("folder_date").isin(days)).select("action_id")
         new = batch.dropDuplicates(["action_id"]).join(known, "action_id", "left_anti")
-        states = action_states(new)
+        states = merge_states(action_states(new))
         if batch_id > 0:
-            states = states.unionByName(spark.read.schema(STATE).parquet(f"{out_path}/users/batch={batch_id - 1}"))
-        merge_states(states).write.mode("overwrite").parquet(f"{out_path}/users/batch={batch_id}")
+            states = add_states(spark.read.schema(STATE).parquet(f"{out_path}/users/batch={batch_id - 1}"), states)
+        states.write.mode("overwrite").parquet(f"{out_path}/users/batch={batch_id}")
     return write
 
 
@@ -87,7 +105,7 @@ def refresh_user_state(spark: SparkSession, root: str, schema, out_path: str, ch
     The table is written again after every ``files_per_trigger`` files; copies of an
     action share its delivery day.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(day_folder_glob(root))
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(day_folder_glob(root)).select(*USED)
     query = (stream.writeStream.foreachBatch(_add_actions(out_path.rstrip("/"))).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).queryName("user_state").start())
     query.awaitTermination()

@@ -37,3 +37,19 @@ def test_users_after_late_days_repeats_and_a_restart(spark, tmp_path):
     US._add_actions(out)(log(spark, [2]), last)
     again = US.current_users(spark, out).toPandas().sort_values("user_id").reset_index(drop=True)
     pd.testing.assert_frame_equal(again, want)
+
+
+def test_only_the_columns_of_a_state_are_read(spark, tmp_path):
+    # Made-up fault: the files hold numbers in a text column, which fails as soon as it is read.
+    schema = log(spark, [1]).withColumn("props", F.lit("x")).schema
+    log(spark, [1]).withColumn("props", F.lit(0.5)).coalesce(1).write.parquet(str(tmp_path / "in/2001/01/01"))
+    got = US.refresh_user_state(spark, str(tmp_path / "in"), schema, str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    assert [(r["user_id"], r["actions"]) for r in got.collect()] == [(7, 2)]
+
+
+def test_adding_states_equals_merging_them_all(spark):
+    parts = [US.merge_states(US.action_states(log(spark, days))) for days in ([1, 3], [2])]
+    added, merged = US.add_states(*parts), US.merge_states(parts[0].unionByName(parts[1]))
+    assert added.columns == merged.columns
+    got, want = (US.users_of(x).toPandas().sort_values("user_id").reset_index(drop=True) for x in (added, merged))
+    pd.testing.assert_frame_equal(got, want)
