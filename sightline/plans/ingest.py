@@ -28,7 +28,7 @@ from sightline.sources.tables import one_copy_per_key, read_table
 # Action names accepted by the clean table.
 VALID_ACTIONS = ("get_home", "preview", "subscribe", "renew", "cancel", "play")
 PAYING = ("subscribe", "renew")
-DAY_IN_PATH = r"/(\d{4})/(\d{2})/(\d{2})/[^/]+$"
+ROWS_PER_PIECE = 1_000_000
 
 
 def is_valid_action() -> F.Column:
@@ -49,28 +49,49 @@ def _write(df: DataFrame, path: str) -> None:
      .partitionBy("folder_date").parquet(path))
 
 
+def _day_of_file() -> F.Column:
+    """The day of a row's folder, from the last parts of its file's path (YYYY/MM/DD/file)."""
+    tail = F.substring_index(F.input_file_name(), "/", -4)
+    return F.translate(F.substring(tail, 1, 10), "/", "-").cast("date")
+
+
+def _one_copy_per_day(rows: DataFrame, pieces: int) -> DataFrame:
+    """One row per (folder_date, action_id), each day held by at most ``pieces`` tasks.
+
+    Rows are sent and sorted once: the order that removes the copies is also the
+    one in which a table partitioned by day is written.
+    """
+    return (rows.withColumn("_piece", F.pmod(F.hash("action_id"), F.lit(pieces))).repartition("folder_date", "_piece")
+            .dropDuplicates(["folder_date", "_piece", "action_id"]).drop("_piece"))
+
+
 def ingest_days(spark: SparkSession, root: str, out_root: str, start: dt.date, end: dt.date,
                 schema: T.StructType) -> DataFrame:
-    """Ingest every pending day folder of [start, end]; return the per-day counts of all finished days."""
+    """Ingest every pending day folder of [start, end]; return the per-day counts of all finished days.
+
+    Copies of an action are whole copies, so all of them are valid or none is:
+    good and bad rows are parted first, and copies are removed once from each.
+    """
     out_root = out_root.rstrip("/")
-    pending = [p for day, p in existing_day_paths(spark, root, start, end)
-               if not _exists(spark, f"{out_root}/counts/folder_date={day.isoformat()}")]
+    pending = {day: p for day, p in existing_day_paths(spark, root, start, end)
+               if not _exists(spark, f"{out_root}/counts/folder_date={day.isoformat()}")}
     if pending:
-        f = F.input_file_name()
-        day = F.make_date(F.regexp_extract(f, DAY_IN_PATH, 1).cast("int"),
-                          F.regexp_extract(f, DAY_IN_PATH, 2).cast("int"),
-                          F.regexp_extract(f, DAY_IN_PATH, 3).cast("int"))
-        raw = spark.read.schema(schema).parquet(*pending).withColumn("folder_date", day)
-        once = raw.dropDuplicates(["folder_date", "action_id"]).withColumn("_ok", is_valid_action())
-        _write(once.filter(F.col("_ok")).drop("_ok"), f"{out_root}/clean")
-        _write(once.filter(~F.col("_ok")).drop("_ok"), f"{out_root}/quarantine")
-        read = raw.groupBy("folder_date").agg(F.count(F.lit(1)).alias("rows_read"))
-        kept = once.groupBy("folder_date").agg(F.count(F.lit(1)).alias("_d"),
-                                               F.count_if(~F.col("_ok")).alias("rows_quarantined"),
-                                               F.count_if(F.col("_ok")).alias("rows_written"))
-        counts = (read.join(kept, "folder_date")
-                  .select("folder_date", "rows_read", (F.col("rows_read") - F.col("_d")).alias("duplicates_dropped"),
-                          "rows_quarantined", "rows_written"))
+        raw = spark.read.schema(schema).parquet(*pending.values()).withColumn("folder_date", _day_of_file())
+        read = raw.groupBy("folder_date").agg(F.count(F.lit(1)).alias("rows_read")).collect()
+        pieces = 1 + max((r["rows_read"] for r in read), default=0) // ROWS_PER_PIECE
+        _write(_one_copy_per_day(raw.filter(is_valid_action()), pieces), f"{out_root}/clean")
+        _write(_one_copy_per_day(raw.filter(~is_valid_action()), pieces), f"{out_root}/quarantine")
+
+        def written(table: str, name: str) -> DataFrame:
+            stored = spark.read.schema(raw.schema).parquet(f"{out_root}/{table}").filter(F.col("folder_date").isin(list(pending)))
+            return stored.groupBy("folder_date").agg(F.count(F.lit(1)).alias(name))
+
+        bad, good = (F.coalesce(F.col(c), F.lit(0)) for c in ("rows_quarantined", "rows_written"))
+        counts = (spark.createDataFrame(read, "folder_date date, rows_read bigint")
+                  .join(written("quarantine", "rows_quarantined"), "folder_date", "left")
+                  .join(written("clean", "rows_written"), "folder_date", "left")
+                  .select("folder_date", "rows_read", (F.col("rows_read") - bad - good).alias("duplicates_dropped"),
+                          bad.alias("rows_quarantined"), good.alias("rows_written")))
         _write(counts.coalesce(1), f"{out_root}/counts")
     if not _exists(spark, f"{out_root}/counts"):
         return spark.createDataFrame([], "folder_date date, rows_read bigint, duplicates_dropped bigint, "

@@ -67,6 +67,26 @@ def test_ingest_counts_rerun_and_resume(spark, tmp_path):
     assert clean.groupBy("action_id").count().filter("count > 1").count() == 0
 
 
+def test_ingest_sends_and_sorts_rows_once(spark, tmp_path):
+    df = actions(spark)
+    once = IN._one_copy_per_day(df, 3)
+    assert once.count() == df.select("folder_date", "action_id").distinct().count()
+    plan = once._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1), plan
+
+
+def test_ingest_of_days_without_bad_or_without_good_rows(spark, tmp_path):
+    df = actions(spark)
+    days = all_days(df)[:2]
+    # Made-up days: all actions of the first are valid, none of the second.
+    action = F.when(F.col("folder_date") == F.lit(days[0]), "play").otherwise("unknown")
+    for last in days:
+        write_days(df.withColumn("action", action), str(tmp_path / "in"), [last])
+        got = frame(IN.ingest_days(spark, str(tmp_path / "in"), str(tmp_path / "out"), days[0], last, df.schema), ["folder_date"])
+    ids = [df.filter(F.col("folder_date") == F.lit(d)).select("action_id").distinct().count() for d in days]
+    assert got[["rows_quarantined", "rows_written"]].values.tolist() == [[0, ids[0]], [ids[1], 0]]
+
+
 def test_stream_funnel_equals_batch_after_restart(spark, tmp_path):
     df = actions(spark)
     days = all_days(df)
