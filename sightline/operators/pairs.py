@@ -64,23 +64,20 @@ def _text_pairs(df: DataFrame, texts: list[str]) -> DataFrame:
 
 
 def _mixed_pairs(df: DataFrame, pairs: list[tuple[str, str]], texts: list[str]) -> DataFrame:
-    cells = [(F.struct(F.lit(a).alias("feature_1"), F.lit(b).alias("feature_2"),
-                       F.when(F.lit(a in texts), F.col(a if a in texts else b)).alias("cell_1"),
-                       F.when(F.lit(b in texts), F.col(b if b in texts else a)).cast("string").alias("cell_2"),
-                       F.col(b if a in texts else a).alias("x"))) for a, b in pairs]
-    cells = [c.cast("struct<feature_1:string,feature_2:string,cell_1:string,cell_2:string,x:double>") for c in cells]
-    long = df.select(F.inline(F.array(*cells))).filter(F.col("x").isNotNull())
-    # Each group has one text cell; a group key without nulls lets both results join plainly.
-    long = long.withColumn("cell", F.coalesce("cell_1", "cell_2"))
+    # Each group has one text cell; which side it is on follows from the names, so only the numbers are aggregated.
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("feature_1"), F.lit(b).alias("feature_2"), F.col(a if a in texts else b).alias("cell"),
+                 F.col(b if a in texts else a).alias("x")) for a, b in pairs]))).filter(F.col("x").isNotNull())
     keys = [*PAIR, "cell"]
     # Large ids leave few digits for their spread, so that is taken of the distance from the group's smallest.
     least = F.broadcast(long.groupBy(*keys).agg(F.min("x").alias("least")))  # a few rows per pair of columns
     stats = long.join(least, keys).groupBy(*keys).agg(
-        F.first("cell_1").alias("cell_1"), F.first("cell_2").alias("cell_2"), F.count("x").alias("count"), F.avg("x").alias("mean"),
-        F.stddev_samp(F.col("x") - F.col("least")).alias("std"), F.min("x").alias("min"), F.max("x").alias("max"))
+        F.count("x").alias("count"), F.avg("x").alias("mean"), F.stddev_samp(F.col("x") - F.col("least")).alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
     quartiles = grouped_quantiles(long, keys, "x", [0.25, 0.5, 0.75])
     return stats.join(quartiles, keys).select(
-        *PAIR, F.lit("mixed").alias("kind"), "cell_1", "cell_2", "count", "mean", "std", "min", "max",
+        *PAIR, F.lit("mixed").alias("kind"), *[F.when(F.col(f"feature_{i}").isin(texts), F.col("cell")).alias(f"cell_{i}") for i in (1, 2)],
+        "count", "mean", "std", "min", "max",
         *[F.col("quantiles")[i].alias(p) for i, p in enumerate(("p25", "p50", "p75"))])
 
 

@@ -2,43 +2,43 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+BINS = 4_000
 ACCURACY = 10_000
 
 
 def grouped_quantiles(df: DataFrame, keys: list[str], x: str, probs: list[float]) -> DataFrame:
     """(keys, quantiles): exact quantiles with linear interpolation, in the order of ``probs``.
 
-    A sketch brackets every quantile between two values a few ten-thousandths of
-    the ranks apart.  Only the values within a bracket are ranked; those below are
-    counted.  So a group's values never meet in one task or one buffer.  There
-    must be few groups, as their brackets are broadcast.  Keys are not null.
+    The values of all groups together are cut into bins of about equal size.  Counts
+    per group and bin tell which bins hold the wanted ranks, and only the values in
+    these are ranked.  So a task holds counts, neither its rows nor a sketch per
+    group.  At most ``BINS`` cuts come to the driver.  There must be few groups, as
+    their wanted bins are broadcast.  Keys are not null.
     """
     values = df.select(*keys, F.col(x).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    margin = 4 / ACCURACY
-    ends = [min(max(p + d, 0.0), 1.0) for p in probs for d in (-margin, margin)]
-    sketch = values.groupBy(*keys).agg(F.percentile_approx("x", F.array(*map(F.lit, ends)), ACCURACY).alias("_ends"),
-                                       F.count(F.lit(1)).alias("n"))
-    # A small group is ranked whole, as one rank may be wider there than a bracket.
-    large = F.col("n") > ACCURACY
-    found = values.join(F.broadcast(sketch), keys).select(*keys, "n", "x", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(float(p)).alias("p"),
-                 F.when(large, F.col("_ends")[2 * i]).otherwise(float("-inf")).alias("lo"),
-                 F.when(large, F.col("_ends")[2 * i + 1]).otherwise(float("inf")).alias("hi")) for i, p in enumerate(probs)])))
-    counts = (found.filter(F.col("x") <= F.col("hi"))
-              .groupBy(*keys, "n", "i", "p", F.when(F.col("x") >= F.col("lo"), F.col("x")).alias("v"))
-              .agg(F.count(F.lit(1)).alias("rows")))
-    # The null value stands for all rows below the bracket and comes first.
-    so_far = F.sum("rows").over(Window.partitionBy(*keys, "i").orderBy(F.asc_nulls_first("v")))
-    rank = F.col("p") * (F.col("n") - 1)
-    ranked = counts.withColumn("so_far", so_far)
-    at = lambda r: F.min(F.when(F.col("so_far") > r, F.col("v")))
-    picked = ranked.groupBy(*keys, "i").agg(
-        at(F.floor(rank)).alias("below"), at(F.ceil(rank)).alias("above"), F.first(rank - F.floor(rank)).alias("part"),
-        F.coalesce(F.max(F.when(F.col("v").isNull(), F.col("so_far") > F.floor(rank))), F.lit(False)).alias("missed"))
-    value = F.when(F.col("missed") | F.col("above").isNull(), F.raise_error(F.lit("a quantile lies outside its bracket"))).otherwise(
-        F.col("below") + (F.col("above") - F.col("below")) * F.col("part"))
-    return picked.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("i", value.alias("q")))), lambda s: s["q"]).alias("quantiles"))
+    cuts = values.agg(F.percentile_approx("x", [i / BINS for i in range(1, BINS)], ACCURACY)).first()[0] or []
+    splits = sorted({float("-inf"), 0.0, float("inf"), *(c for c in cuts if c == c)})
+    binned = Bucketizer(splits=splits, inputCol="x", outputCol="bin", handleInvalid="keep").transform(values)
+
+    group = Window.partitionBy(*keys)
+    counts = (binned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("rows"))
+              .withColumns({"n": F.sum("rows").over(group), "before": F.sum("rows").over(group.orderBy("bin")) - F.col("rows")}))
+    ranks = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    holds = [(F.col("before") <= r) & (r < F.col("before") + F.col("rows")) for rank in ranks for r in (F.floor(rank), F.ceil(rank))]
+    wanted = counts.filter(reduce(or_, holds)).drop("rows")
+
+    found = binned.join(F.broadcast(wanted), [*keys, "bin"]).groupBy(*keys, "bin", "n", "before", "x").agg(F.count(F.lit(1)).alias("rows"))
+    so_far = F.col("before") + F.sum("rows").over(Window.partitionBy(*keys, "bin").orderBy("x"))
+    at = lambda r: F.min(F.when(F.col("so_far") > r, F.col("x")))
+    picked = found.withColumn("so_far", so_far).groupBy(*keys, "n").agg(*[
+        at(r).alias(f"{end}_{i}") for i, rank in enumerate(ranks) for end, r in (("below", F.floor(rank)), ("above", F.ceil(rank)))])
+    between = [F.col(f"below_{i}") + (F.col(f"above_{i}") - F.col(f"below_{i}")) * (rank - F.floor(rank)) for i, rank in enumerate(ranks)]
+    return picked.select(*keys, F.array(*between).alias("quantiles"))

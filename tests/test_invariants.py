@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dirs, data_root
 from sightline.operators import compare as CP
+from sightline.operators.pairs import pair_tables
 from sightline.operators.quantiles import grouped_quantiles
 from sightline.plans import action_log as AL
 from sightline.plans import drift_reports as DR
@@ -254,6 +255,27 @@ def test_grouped_quantiles_of_large_and_small_groups(spark):
         np.testing.assert_allclose(got[g], np.quantile(x, probs), rtol=1e-12)
 
 
+def test_grouped_quantiles_of_odd_values(spark):
+    groups = {"negative": [-5.0, -0.0, 0.0, -7.5, 2.0], "copies": [3.0] * 7, "one infinite": [1.0, 2.0, 3.0, 4.0, float("inf")], "nulls": [None, 4.0, None, 8.0]}
+    rows = [(g, v) for g, x in groups.items() for v in x] + [("only nulls", None)]
+    got = {r[0]: r[1] for r in grouped_quantiles(spark.createDataFrame(rows, "g string, x double"), ["g"], "x", [0.25, 0.5]).collect()}
+    assert set(got) == set(groups)  # a group without values has no quantiles
+    for g, x in groups.items():
+        np.testing.assert_allclose(got[g], np.quantile([v for v in x if v is not None], [0.25, 0.5]))
+    assert grouped_quantiles(spark.createDataFrame([], "g string, x double"), ["g"], "x", [0.5]).count() == 0
+
+
+def test_texts_are_paired_with_numbers_without_sorting_rows(spark):
+    # Aggregates that keep objects or texts sort the rows once there are many groups, and large tables then spill.
+    df = spark.createDataFrame([("a", 1.0, None), ("a", 3.0, "u"), (None, 5.0, "u"), ("b", float("nan"), "v")], "t string, x double, s string")
+    out = pair_tables(df, ["t", "x"]).unionByName(pair_tables(df, ["x", "s"]))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    got = {(r["feature_1"], r["feature_2"], r["cell_1"], r["cell_2"]): (r["count"], r["min"], r["p50"], r["max"]) for r in out.collect()}
+    assert got == {("t", "x", "a", None): (2, 1.0, 2.0, 3.0), ("t", "x", "nan", None): (1, 5.0, 5.0, 5.0),
+                   ("x", "s", None, "nan"): (1, 1.0, 1.0, 1.0), ("x", "s", None, "u"): (2, 3.0, 4.0, 5.0)}
+
+
 def test_numeric_stats_severity_rule(spark):
     left = spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "x double")
     right = spark.createDataFrame([(1.0,), (2.0,), (30.0,)], "x double")
