csv_export_activity: count every frequency from one reading of the log

Symptom: The hourly counts per user were cached and scanned eight times, and each of the four frequencies grouped and shuffled them again to count its distinct users.
Evidence: Over 3 million actions the plans held 8 scans of the cached table, 34 exchanges and 58 hash aggregates.
Fix: A window marks where a user is new to an hour, day, week or month, so the users of every bucket are plain sums of one small table per hour; empty buckets come from the gap to the next one instead of joins.
Effect: at 1 GB of input CPU 1491 -> 1192 s, shuffle 4.33 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 15.12 -> 9.64 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7459 -> 6314 s, shuffle 26.21 -> 21.67 GB, spill 1.20 -> 0.00 GB, read 90.93 -> 57.82 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1288 -> 1195 s, shuffle 4.09 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 14.23 -> 9.63 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -7,6 +7,7 @@ from math import gcd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
 #: Buckets of the calendar: the start of a date's bucket, and the step to the next one.
@@ -53,24 +54,31 @@ def activity_by_frequency(df: DataFrame, time: str, user: str, amount: str,
 
     A frequency is 'week' (from Monday), 'month', 'quarter' or 'year', or a number of
     seconds, minutes, hours or days, which is counted from 1970; all are in UTC.  Rows
-    are counted once per user in buckets that fit into those of all frequencies, and
-    the wider buckets are summed from these.  Rows without a time are left out; a null
-    user is no user; null and NaN amounts add nothing.
+    are counted once per user in slots that fit into the buckets of all frequencies.
+    A user is new to a bucket in the first of its slots that has them, so the users of
+    any bucket are the sum of those new in its slots, and the table is read once.  Rows
+    without a time are left out; a null user is no user; null and NaN amounts add nothing.
     """
     finest = gcd(*[fixed_width(f) or SECONDS["day"] for f in frequencies])
     slot = bucket_start(F.unix_seconds(F.col(time)), f"{finest} seconds")
     value = F.col(amount).cast("double")
-    fine = (df.filter(F.col(time).isNotNull()).groupBy(slot.alias("slot"), F.col(user).alias("user"))
-            .agg(F.count("*").alias("actions"), F.sum(F.when(~F.isnan(value), value)).alias("revenue")).persist())
-    span = fine.agg(F.min("slot").alias("first"), F.max("slot").alias("last")).filter("first is not null")
-    found = None
-    for frequency in frequencies:
-        start = bucket_start(F.col("slot"), frequency)
-        counted = (fine.groupBy(start.alias("start"), "user").agg(F.sum("actions").alias("actions"), F.sum("revenue").alias("revenue"))
-                   .groupBy("start").agg(F.sum("actions").alias("actions"), F.count("user").alias("users"), F.sum("revenue").alias("revenue")))
-        grid = span.select(F.explode(all_buckets(bucket_start(F.col("first"), frequency), bucket_start(F.col("last"), frequency), frequency)).alias("start"))
-        own = grid.join(counted, "start", "left").select(
-            F.lit(frequency).alias("frequency"), F.timestamp_seconds("start").alias("bucket_start"),
-            F.coalesce("actions", F.lit(0)).alias("actions"), F.coalesce("users", F.lit(0)).alias("users"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))
-        found = own if found is None else found.union(own)
-    return found
+    seen = (df.filter(F.col(time).isNotNull()).groupBy(slot.alias("slot"), F.col(user).alias("user"))
+            .agg(F.count("*").alias("actions"), F.sum(F.when(~F.isnan(value), value)).alias("revenue"))
+            .withColumn("before", F.lag("slot").over(Window.partitionBy("user").orderBy("slot"))))
+
+    def is_new(frequency: str) -> Column:
+        return F.col("user").isNotNull() & ~bucket_start(F.col("before"), frequency).eqNullSafe(bucket_start(F.col("slot"), frequency))
+
+    slots = seen.groupBy("slot").agg(F.sum("actions").alias("actions"), F.sum("revenue").alias("revenue"),
+                                     *[F.count_if(is_new(f)).alias(f"new_{i}") for i, f in enumerate(frequencies)])
+    counted = (slots.select("actions", "revenue", F.inline(F.array(*[
+        F.struct(F.lit(i).alias("i"), bucket_start(F.col("slot"), f).alias("start"), F.col(f"new_{i}").alias("users")) for i, f in enumerate(frequencies)])))
+        .groupBy("i", "start").agg(*[F.sum(c).alias(c) for c in ("actions", "users", "revenue")]))
+
+    # Each bucket brings along the empty ones up to the next.
+    following = counted.withColumn("next", F.lead("start").over(Window.partitionBy("i").orderBy("start")))
+    until_next = F.coalesce(*[F.when(F.col("i") == i, all_buckets(F.col("start"), F.coalesce("next", "start"), f)) for i, f in enumerate(frequencies)])
+    own = F.col("bucket") == F.col("start")
+    return (following.withColumn("bucket", F.explode(until_next)).filter(own | (F.col("bucket") < F.col("next")))
+            .select(F.array(*map(F.lit, frequencies))[F.col("i")].alias("frequency"), F.timestamp_seconds("bucket").alias("bucket_start"),
+                    *[F.coalesce(F.when(own, F.col(c)), F.lit(0).cast(kind)).alias(c) for c, kind in (("actions", "long"), ("users", "long"), ("revenue", "double"))]))

@@ -62,6 +62,19 @@ def test_buckets_of_any_frequency(spark):
         activity.fixed_width("fortnight")
 
 
+def test_activity_reads_its_rows_once(spark, tmp_path):
+    hours = [("u", 0), ("u", 0), ("u", 30), (None, 30), ("v", 24 * 40), ("v", None)]
+    df = spark.createDataFrame(hours, "user string, h long").select("user", F.timestamp_seconds(F.col("h") * 3600).alias("at"), F.lit(None).cast("double").alias("amount"))
+    df.write.parquet(str(tmp_path / "log"))
+    out = activity.activity_by_frequency(spark.read.parquet(str(tmp_path / "log")), "at", "user", "amount", ("day", "month"))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "InMemoryTableScan" not in plan
+    found = {(r["frequency"], r["bucket_start"].timestamp() // 86400): (r["actions"], r["users"], r["revenue"]) for r in out.collect()}
+    assert {k: v for k, v in found.items() if v[0]} == {("day", 0): (2, 1, 0.0), ("day", 1): (2, 1, 0.0), ("day", 40): (1, 1, 0.0),
+                                                         ("month", 0): (4, 1, 0.0), ("month", 31): (1, 1, 0.0)}
+    assert len(found) == 43 and found["day", 2] == (0, 0, 0.0)
+
+
 def test_only_changed_days_are_profiled(spark):
     root = fresh(spark, "profiles")
     day = lambda n: dt.date(2024, 4, n)
