@@ -72,16 +72,33 @@ def add_states(states: DataFrame, new: DataFrame) -> DataFrame:
         both(total("double"), "paid"), *[both(F.greatest, name) for name in LATEST])
 
 
+def _folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [f.getPath().toString() for f in found or []]
+
+
+def _batch_of(path: str) -> int:
+    """Number of the micro-batch whose folder holds a path directly."""
+    return int(path.split("/")[-2].split("=")[1])
+
+
+def _known_ids(spark: SparkSession, ids_path: str, batch_id: int) -> list[str]:
+    """Folders in which earlier batches left the ids of this batch's delivery days; a missing day matches none."""
+    days = [path.split("/")[-1] for path in _folders(spark, f"{ids_path}/batch={batch_id}/folder_date=*-*-*")]
+    return [path for day in days for path in _folders(spark, f"{ids_path}/batch=*/{day}") if _batch_of(path) < batch_id]
+
+
 def _add_actions(out_path: str):
     """Merge a micro-batch's new actions into the states of the batch before."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.select("action_id", "folder_date").write.mode("overwrite").partitionBy("folder_date").parquet(
             f"{out_path}/ids/batch={batch_id}")
-        ids = spark.read.schema("action_id long, folder_date date, batch long").parquet(f"{out_path}/ids")
-        days = [r[0] for r in ids.filter(F.col("batch") == batch_id).select("folder_date").distinct().collect()]
-        known = ids.filter((F.col("batch") < batch_id) & F.col("folder_date").isin(days)).select("action_id")
-        new = batch.dropDuplicates(["action_id"]).join(known, "action_id", "left_anti")
+        new = batch.dropDuplicates(["action_id"])
+        if known := _known_ids(spark, f"{out_path}/ids", batch_id):
+            new = new.join(spark.read.schema("action_id long").parquet(*known), "action_id", "left_anti")
         states = merge_states(action_states(new))
         if batch_id > 0:
             states = add_states(spark.read.schema(STATE).parquet(f"{out_path}/users/batch={batch_id - 1}"), states)
@@ -91,9 +108,7 @@ def _add_actions(out_path: str):
 
 def current_users(spark: SparkSession, out_path: str) -> DataFrame:
     """The users as the last finished micro-batch left them."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{out_path.rstrip('/')}/users/batch=*/_SUCCESS")
-    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(folder)
-    batches = [int(f.getPath().getParent().getName().split("=")[1]) for f in found]
+    batches = [_batch_of(path) for path in _folders(spark, f"{out_path.rstrip('/')}/users/batch=*/_SUCCESS")]
     if not batches:
         return users_of(spark.createDataFrame([], STATE))
     return users_of(spark.read.schema(STATE).parquet(f"{out_path.rstrip('/')}/users/batch={max(batches)}"))

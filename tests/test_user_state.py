@@ -39,6 +39,17 @@ def test_users_after_late_days_repeats_and_a_restart(spark, tmp_path):
     pd.testing.assert_frame_equal(again, want)
 
 
+def test_only_ids_of_the_same_days_are_read_again(spark, tmp_path):
+    out = str(tmp_path)
+    undated = log(spark, [2]).withColumn("folder_date", F.lit(None).cast("date"))
+    for batch, rows in enumerate((log(spark, [1, 3]), log(spark, [2]), log(spark, [3]), undated, undated)):
+        US._add_actions(out)(rows, batch)
+    known = [[p.split("/ids/")[1] for p in US._known_ids(spark, f"{out}/ids", batch)] for batch in range(5)]
+    assert known == [[], [], ["batch=0/folder_date=2001-01-03"], [], []]
+    # Actions without a delivery day can't be told from those of earlier batches, so they count each time.
+    assert {r["user_id"]: r["actions"] for r in US.current_users(spark, out).collect()} == {7: 7, 8: 3}
+
+
 def test_only_the_columns_of_a_state_are_read(spark, tmp_path):
     # Made-up fault: the files hold numbers in a text column, which fails as soon as it is read.
     schema = log(spark, [1]).withColumn("props", F.lit("x")).schema
